@@ -8,11 +8,16 @@ not depend on the clock.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.operators import arrivals, quality, reports
+from platewise.operators import arrivals, dimensions, quality, reports, staging
+from platewise.plans import reporting
 from platewise.plans import warehouse as wh_plan
-from platewise.sources.feed import read_order_feed, read_seeds
+from platewise.session import checkpoint_dir
+from platewise.sources import csv_lines
+from platewise.sources.feed import read_order_feed, read_prior_customers, read_seeds, read_table
 
 
 def _star(spark: SparkSession, folder: str) -> wh_plan.Warehouse:
@@ -120,3 +125,106 @@ def post_load_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def seeds_of(spark: SparkSession, folder: str):
     return read_seeds(spark, folder)
+
+
+def normalize_order_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.normalize_order_dates(read_order_feed(spark, folder))
+
+
+def required_field_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.required_field_nulls(read_order_feed(spark, folder))
+
+
+def duplicate_order_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return arrivals.duplicate_order_ids(read_order_feed(spark, folder))
+
+
+def unmatched_lookup_values(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unmatched_lookup_values(read_order_feed(spark, folder), read_seeds(spark, folder))
+
+
+def column_bound_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.column_bound_violations(read_order_feed(spark, folder))
+
+
+def customer_version_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.customer_version_conflicts(read_order_feed(spark, folder))
+
+
+def product_category_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.product_category_conflicts(read_order_feed(spark, folder), read_seeds(spark, folder))
+
+
+def late_order_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_order_arrivals(read_order_feed(spark, folder))
+
+
+def order_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return arrivals.order_revisions(read_order_feed(spark, folder))
+
+
+def load_batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    return quality.load_batch_reconciliation(read_order_feed(spark, folder), star.fact_orders, star.quarantine)
+
+
+def stage_order_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.stage_order_feed(read_order_feed(spark, folder))
+
+
+def dim_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    feed = read_order_feed(spark, folder)
+    return dimensions.dim_customer(feed, read_prior_customers(spark, folder), wh_plan.DEFAULT_AS_OF)
+
+
+def assign_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return dimensions.assign_customer_keys(read_prior_customers(spark, folder), read_order_feed(spark, folder))
+
+
+# ---- uploaded CSV files ----------------------------------------------------------------
+
+
+def ingest_order_csv(spark: SparkSession, folder: str) -> DataFrame:
+    accepted, _ = csv_lines.ingest_csv_lines(read_table(spark, folder, "feed_csv_lines"))
+    return accepted
+
+
+def rejected_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    _, rejected = csv_lines.ingest_csv_lines(read_table(spark, folder, "feed_csv_lines"))
+    return rejected
+
+
+# ---- stored warehouse ------------------------------------------------------------------
+
+
+def scratch_warehouse_root(spark: SparkSession) -> str:
+    """A new warehouse folder under the shared checkpoint folder, one per call."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/warehouse-{uuid.uuid4().hex}"
+
+
+def warehouse_entry(spark: SparkSession, folder: str) -> DataFrame:
+    return reporting.warehouse_entry(spark, folder)
+
+
+def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    return wh_plan.build_star_schema(spark, folder, scratch_warehouse_root(spark))
+
+
+def report_suite(spark: SparkSession, folder: str) -> DataFrame:
+    return reporting.report_suite(spark, folder, scratch_warehouse_root(spark))
+
+
+def report_revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return reporting.report_revenue_reconciliation(_star(spark, folder))
+
+
+def star_orphan_check(spark: SparkSession, folder: str) -> DataFrame:
+    return reporting.star_orphan_check(spark, folder, scratch_warehouse_root(spark))
+
+
+def create_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return reporting.create_warehouse_tables(spark, scratch_warehouse_root(spark))
+
+
+def write_fact_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return wh_plan.write_fact_by_month(spark, _star(spark, folder), scratch_warehouse_root(spark))

@@ -226,3 +226,20 @@ def upsert_customers(prior: DataFrame | None, versions: DataFrame, as_of: dt.dat
 def dim_customer(feed: DataFrame, prior: DataFrame | None, as_of: dt.datetime) -> DataFrame:
     """Customer dimension after applying the feed's customers to ``prior``."""
     return upsert_customers(prior, customer_versions(feed), as_of)
+
+
+def assign_customer_keys(prior: DataFrame, feed: DataFrame) -> DataFrame:
+    """Keys for every customer id of the prior dimension or the feed.
+
+    Stored customers keep their key; feed-only ids get keys above every stored key, in
+    customer-id order, so the values do not depend on partitioning or row order.
+    """
+    stored = prior.select("customer_id", "customer_sk", F.lit(False).alias("is_new"))
+    fresh = (
+        feed.filter(F.col("customer_id").isNotNull())
+        .select("customer_id")
+        .distinct()
+        .join(prior.select("customer_id"), "customer_id", "left_anti")
+    )
+    keyed = assign_surrogate_keys(fresh, ["customer_id"], "customer_sk", max_key(prior, "customer_sk"))
+    return stored.unionByName(keyed.select("customer_id", "customer_sk", F.lit(True).alias("is_new")))

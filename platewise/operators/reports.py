@@ -19,6 +19,11 @@ from platewise.operators.joins import bounded_broadcast
 FACT = "fact_orders"
 
 
+def _day_of_key(col: str) -> F.Column:
+    """Calendar day of a yyyymmdd key."""
+    return F.to_date(F.col(col).cast("string"), "yyyyMMdd")
+
+
 def _n(name: str = "n") -> F.Column:
     return F.count(F.lit(1)).alias(name)
 
@@ -96,7 +101,7 @@ def _segment_measures() -> list[F.Column]:
         r2_ratio(F.sum("spent"), F.sum("totals")).cast(MONEY).alias("avg_order_value"),
         F.sum("orders").cast("bigint").alias("total_orders"),
         r2_ratio(F.sum("rating_sum"), F.sum("rated")).cast(MONEY).alias("avg_rating"),
-        F.sum("low").cast("bigint").alias("low_ratings_count"),
+        F.coalesce(F.sum("low"), F.lit(0)).cast("bigint").alias("low_ratings_count"),
     ]
 
 
@@ -205,10 +210,11 @@ def customer_lifetime_value(wh) -> DataFrame:
         _n("total_orders"),
         money_sum("order_total").alias("total_spent"),
         mean2("order_total").alias("avg_order_value"),
-        F.min("order_day").alias("first_order_date"),
-        F.max("order_day").alias("last_order_date"),
+        F.min("date_sk").alias("_first_sk"),
+        F.max("date_sk").alias("_last_sk"),
         mean2("rating").alias("avg_rating"),
     )
+    per = per.withColumn("first_order_date", _day_of_key("_first_sk")).withColumn("last_order_date", _day_of_key("_last_sk"))
     c = wh.dim_customer.select("customer_sk", "customer_id", "city", "age_category", "current_loyalty_points", "churn_status")
     return (
         per.join(c, "customer_sk")

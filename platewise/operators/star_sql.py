@@ -431,3 +431,48 @@ SELECT CAST(product_sk AS BIGINT) AS product_sk, dish_name, category, CAST(resta
 FROM dim_product
 """
 )
+
+# The customer version a Type 1 load applies: latest file, then most rows, then smallest.
+_CUSTOMER_VERSIONS = """
+cust_counts AS (
+    SELECT customer_id, loaded_at, gender, age_category, city, loyalty_points, churned, count(*) AS n
+    FROM order_feed WHERE customer_id IS NOT NULL GROUP BY ALL
+),
+cv AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY customer_id
+            ORDER BY loaded_at DESC, n DESC, gender ASC NULLS FIRST, age_category ASC NULLS FIRST,
+                     city ASC NULLS FIRST, loyalty_points ASC NULLS FIRST, churned ASC NULLS FIRST) AS rn
+        FROM cust_counts
+    ) WHERE rn = 1
+)
+"""
+
+DIM_CUSTOMER_UPSERT_SQL = f"""
+WITH {_CUSTOMER_VERSIONS}
+SELECT p.customer_sk, p.customer_id,
+       CASE WHEN v.customer_id IS NULL THEN p.gender ELSE v.gender END AS gender,
+       CASE WHEN v.customer_id IS NULL THEN p.age_category ELSE v.age_category END AS age_category,
+       CASE WHEN v.customer_id IS NULL THEN p.city ELSE v.city END AS city,
+       CASE WHEN v.customer_id IS NULL THEN p.current_loyalty_points ELSE v.loyalty_points END AS current_loyalty_points,
+       CASE WHEN v.customer_id IS NULL THEN p.churn_status ELSE v.churned END AS churn_status,
+       p.is_active, p.effective_date, p.end_date, CAST(p.created_at AS TIMESTAMP) AS created_at,
+       CASE WHEN v.customer_id IS NULL THEN CAST(p.updated_at AS TIMESTAMP) ELSE TIMESTAMP '2026-01-01 00:00:00' END AS updated_at
+FROM customer_dim_prior p LEFT JOIN cv v ON p.customer_id = v.customer_id
+UNION ALL
+SELECT CAST((SELECT coalesce(max(customer_sk), 0) FROM customer_dim_prior) + row_number() OVER (ORDER BY v.customer_id) AS BIGINT),
+       v.customer_id, v.gender, v.age_category, v.city, v.loyalty_points, v.churned,
+       true, DATE '2026-01-01', DATE '9999-12-31', TIMESTAMP '2026-01-01 00:00:00', TIMESTAMP '2026-01-01 00:00:00'
+FROM cv v WHERE v.customer_id NOT IN (SELECT customer_id FROM customer_dim_prior)
+"""
+
+ASSIGN_CUSTOMER_KEYS_SQL = """
+SELECT customer_id, customer_sk, false AS is_new FROM customer_dim_prior
+UNION ALL
+SELECT customer_id,
+       CAST((SELECT coalesce(max(customer_sk), 0) FROM customer_dim_prior) + row_number() OVER (ORDER BY customer_id) AS BIGINT),
+       true
+FROM (SELECT DISTINCT customer_id FROM order_feed WHERE customer_id IS NOT NULL)
+WHERE customer_id NOT IN (SELECT customer_id FROM customer_dim_prior)
+"""

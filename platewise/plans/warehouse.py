@@ -24,7 +24,10 @@ from platewise.operators.dimensions import (
     dim_restaurant,
 )
 from platewise.operators.facts import Lookups, load_facts
+from platewise.operators.joins import bounded_broadcast
 from platewise.operators.keys import assign_surrogate_keys
+from platewise.operators.quality import post_load_audit, staging_quality, validate_facts
+from platewise.plans.store import TableStore
 from platewise.schema import FACT_SCHEMA
 from platewise.session import materialize
 from platewise.sources.feed import Seeds, read_order_feed, read_prior_customers, read_seeds
@@ -159,3 +162,100 @@ def table_sizes(wh: Warehouse) -> DataFrame:
 
 def count_col(name: str) -> F.Column:
     return F.count(F.lit(1)).alias(name)
+
+
+# ---- stored warehouse --------------------------------------------------------------------
+
+DIMENSION_WRITE_ORDER = [
+    "dim_restaurant",
+    "dim_payment_method",
+    "dim_delivery_status",
+    "dim_date",
+    "dim_product",
+    "dim_customer",
+]
+
+REQUIRED_FACT_COLUMNS = [
+    "order_id",
+    "customer_sk",
+    "restaurant_sk",
+    "product_sk",
+    "date_sk",
+    "payment_sk",
+    "delivery_sk",
+    "quantity",
+    "unit_price",
+    "order_total",
+]
+
+
+class LoadRejected(RuntimeError):
+    """A fact batch broke a not-null, unique-key or reference rule; nothing was written."""
+
+
+def check_fact_batch(wh: Warehouse) -> dict[str, int]:
+    """Rule violations of the fact batch against its dimensions; raises before any fact is written."""
+    problems = {k: v for k, v in validate_facts(wh.fact_orders, wh.tables(), REQUIRED_FACT_COLUMNS).items() if v}
+    if problems:
+        raise LoadRejected(f"fact batch rejected: {problems}")
+    return problems
+
+
+def write_star(store: TableStore, wh: Warehouse) -> None:
+    """Write the dimensions, then the facts and the quarantine, each as a committed snapshot."""
+    check_fact_batch(wh)
+    for name in DIMENSION_WRITE_ORDER:
+        store.write_snapshot(name, getattr(wh, name))
+    store.write_snapshot("fact_orders", wh.stored_fact())
+    store.write_snapshot("quarantine", wh.quarantine)
+
+
+def read_star(store: TableStore) -> Warehouse:
+    """The warehouse as stored under a store root, for reports and checks."""
+    tables = {name: store.read(name) for name in DIMENSION_WRITE_ORDER + ["fact_orders", "quarantine"]}
+    return Warehouse(**tables)
+
+
+def build_star_schema(
+    spark: SparkSession,
+    feed_folder: str,
+    warehouse_root: str,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Whole first load: build the star from the staged feed, check it, write it, audit it.
+
+    Returns one row per written table with its row count as read back. The staging
+    quality counts and the post-load audit of the same data are stored next to the
+    tables in ``load_checks``.
+    """
+    store = TableStore(spark, warehouse_root)
+    feed = read_order_feed(spark, feed_folder)
+    wh = build_star(spark, feed, read_seeds(spark, feed_folder), as_of)
+    write_star(store, wh)
+    stored = read_star(store)
+    checks = staging_quality(feed).select(F.lit("staging_quality").alias("check"), F.col("issue_type").alias("item"), F.col("row_count").alias("count"))
+    audit = post_load_audit(stored).select(F.lit("post_load_audit").alias("check"), F.col("check_type").alias("item"), F.col("issues").alias("count"))
+    store.write_snapshot("load_checks", checks.unionByName(audit))
+    return table_sizes(stored)
+
+
+def write_fact_by_month(spark: SparkSession, wh: Warehouse, warehouse_root: str) -> DataFrame:
+    """Store the fact split by order month (date_sk div 100) and read it back.
+
+    Inside each month the rows are range-partitioned and sorted by customer and date,
+    so Parquet row-group statistics narrow customer-and-date lookups; restaurant-and-date
+    lookups prune by month folder and the date_sk statistics of each row group.
+    """
+    store = TableStore(spark, warehouse_root)
+    fact = wh.stored_fact().withColumn("order_month", (F.col("date_sk") / 100).cast("int"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = fact.repartitionByRange(parts, "order_month", "customer_sk").sortWithinPartitions(
+        "customer_sk", "date_sk", "restaurant_sk"
+    )
+    store.write_snapshot("fact_orders_by_month", laid_out, partition_by=["order_month"])
+    back = store.read("fact_orders_by_month")
+    names = bounded_broadcast(wh.dim_restaurant.select("restaurant_sk", "restaurant_name"))
+    customers = wh.dim_customer.select("customer_sk", "customer_id")
+    return back.join(names, "restaurant_sk").join(customers, "customer_sk").select(
+        "order_id", "order_month", "date_sk", "customer_id", "restaurant_name", "order_total"
+    )

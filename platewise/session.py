@@ -36,17 +36,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     The folder is also registered with the SparkContext so that
-    ``DataFrame.checkpoint()`` writes there.
+    ``DataFrame.checkpoint()`` writes there. Without that setting the folder
+    ``_checkpoints`` inside ``spark.sql.warehouse.dir`` is used.
     """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder (for example on HDFS or object storage)"
-        )
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(path)
-    return path
+        # no folder named: fall back to one inside the session's warehouse folder,
+        # which a cluster keeps on shared storage like the tables themselves
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir() or path
 
 
 def materialize(df: DataFrame) -> DataFrame:
