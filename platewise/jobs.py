@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.operators import arrivals, dimensions, quality, reports, staging
+from platewise.operators import analytics, arrivals, dimensions, quality, reports, staging
 from platewise.plans import reporting
 from platewise.plans import warehouse as wh_plan
 from platewise.session import checkpoint_dir
@@ -228,3 +228,35 @@ def create_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_fact_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return wh_plan.write_fact_by_month(spark, _star(spark, folder), scratch_warehouse_root(spark))
+
+
+# ---- analytics -----------------------------------------------------------------------
+
+
+def approx_unique_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_unique_customers_monthly(_star(spark, folder))
+
+
+def approx_daily_unique_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_daily_unique_customers(_star(spark, folder))
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_order_value_quantiles(_star(spark, folder))
+
+
+def monthly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.monthly_cohort_retention(_star(spark, folder))
+
+
+def customer_rfm_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_rfm_clusters(_star(spark, folder))
+
+
+def churn_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_warehouse_root(spark)
+    scores, auc = analytics.train_churn_classifier(_star(spark, folder), model_path=f"{root}/models/churn")
+    spark.createDataFrame([("held_out_auc", float(auc))], "metric string, value double").write.parquet(
+        f"{root}/models/churn_metrics"
+    )
+    return scores

@@ -476,3 +476,25 @@ SELECT customer_id,
 FROM (SELECT DISTINCT customer_id FROM order_feed WHERE customer_id IS NOT NULL)
 WHERE customer_id NOT IN (SELECT customer_id FROM customer_dim_prior)
 """
+
+MONTHLY_COHORT_RETENTION_SQL = with_star(
+    f"""
+, cm AS (SELECT DISTINCT customer_sk, CAST(date_trunc('month', order_day) AS DATE) AS month FROM fact),
+coh AS (SELECT customer_sk, min(month) AS cohort_month FROM cm GROUP BY customer_sk),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM coh GROUP BY cohort_month),
+grid AS (
+    SELECT cohort_month, cohort_size,
+           unnest(generate_series(0, datediff('month', cohort_month, (SELECT max(month) FROM cm)))) AS months_since
+    FROM sizes
+),
+act AS (
+    SELECT c.cohort_month, datediff('month', c.cohort_month, cm.month) AS months_since, count(*) AS active
+    FROM cm JOIN coh c ON cm.customer_sk = c.customer_sk
+    GROUP BY ALL
+)
+SELECT g.cohort_month, CAST(g.months_since AS INTEGER) AS months_since, CAST(g.cohort_size AS BIGINT) AS cohort_size,
+       CAST(coalesce(a.active, 0) AS BIGINT) AS active_customers,
+       {pct_sql("coalesce(a.active, 0)", "g.cohort_size")} AS retention_pct
+FROM grid g LEFT JOIN act a ON g.cohort_month = a.cohort_month AND g.months_since = a.months_since
+"""
+).replace("\n\n, cm AS", ",\ncm AS")
