@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.operators import analytics, arrivals, dimensions, quality, reports, staging
-from platewise.plans import reporting
+from platewise.plans import incremental, reporting
 from platewise.plans import warehouse as wh_plan
 from platewise.session import checkpoint_dir
 from platewise.sources import csv_lines
@@ -260,3 +260,25 @@ def churn_classifier(spark: SparkSession, folder: str) -> DataFrame:
         f"{root}/models/churn_metrics"
     )
     return scores
+
+
+# ---- file-by-file loads ----------------------------------------------------------------
+
+FILES_PER_COMMIT = 128
+
+
+def incremental_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    loader = incremental.IncrementalLoader(
+        spark, scratch_warehouse_root(spark), read_seeds(spark, folder), read_prior_customers(spark, folder)
+    )
+    loader.run(read_order_feed(spark, folder), files_per_commit=FILES_PER_COMMIT)
+    return incremental.incremental_fact_view(loader.facts())
+
+
+def incremental_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    loader = incremental.IncrementalLoader(
+        spark, scratch_warehouse_root(spark), read_seeds(spark, folder), read_prior_customers(spark, folder)
+    )
+    report = incremental.MonthlyRevenueMaintainer(loader)
+    loader.run(read_order_feed(spark, folder), files_per_commit=FILES_PER_COMMIT, on_commit=report.refresh)
+    return report.current()

@@ -93,6 +93,9 @@ class TableStore:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
+        if len(paths) > 1:
+            # appended batches are folders batch=<id> under the table folder
+            reader = reader.option("basePath", self.location(table))
         return reader.parquet(*paths)
 
     def write_snapshot(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
@@ -114,7 +117,7 @@ class TableStore:
             return False
         version = len(records) + 1
         # a fresh folder per attempt: an attempt that died before its commit is never read or reused
-        path = f"{self.location(table)}/b{version:08d}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.location(table)}/batch={version:08d}-{uuid.uuid4().hex[:12]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
