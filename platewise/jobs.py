@@ -16,6 +16,7 @@ from platewise.operators import analytics, arrivals, dimensions, quality, report
 from platewise.plans import incremental, reporting
 from platewise.plans import warehouse as wh_plan
 from platewise.session import checkpoint_dir
+from platewise.streaming import feed_stream
 from platewise.sources import csv_lines
 from platewise.sources.feed import read_order_feed, read_prior_customers, read_seeds, read_table
 
@@ -282,3 +283,57 @@ def incremental_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     report = incremental.MonthlyRevenueMaintainer(loader)
     loader.run(read_order_feed(spark, folder), files_per_commit=FILES_PER_COMMIT, on_commit=report.refresh)
     return report.current()
+
+
+# ---- streams ---------------------------------------------------------------------------
+
+
+def _stream_of(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_stream.read_feed_stream(spark, feed_stream.feed_source_path(folder))
+
+
+def streaming_feed_staging(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_warehouse_root(spark)
+    sink = f"{root}/staging/stg_orders"
+    query = feed_stream.start_feed_staging(_stream_of(spark, folder), sink, f"{root}/_streams/staging")
+    feed_stream.run_to_end(query)
+    return feed_stream.read_staged(spark, sink).select(
+        "order_id", "customer_id", "order_date", "source_file", "loaded_at", "row_hash"
+    )
+
+
+def streaming_first_arrival_orders(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_warehouse_root(spark)
+    job = feed_stream.FirstArrivalStream(spark, root)
+    feed_stream.run_to_end(job.start(_stream_of(spark, folder), f"{root}/_streams/first_arrivals"))
+    return job.result().select(*[c for c in arrivals.FIRST_ARRIVAL_COLUMNS if c != "copies"])
+
+
+def streaming_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_warehouse_root(spark)
+    job = feed_stream.QualityMonitorStream(spark, root)
+    feed_stream.run_to_end(job.start(_stream_of(spark, folder), f"{root}/_streams/quality"))
+    return job.result()
+
+
+def streaming_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_warehouse_root(spark)
+    job = feed_stream.CustomerUpsertStream(spark, root, read_prior_customers(spark, folder))
+    feed_stream.run_to_end(job.start(_stream_of(spark, folder), f"{root}/_streams/customers"))
+    return job.result()
+
+
+def _warehouse_stream(spark: SparkSession, folder: str) -> feed_stream.WarehouseStream:
+    root = scratch_warehouse_root(spark)
+    loader = incremental.IncrementalLoader(spark, root, read_seeds(spark, folder), read_prior_customers(spark, folder))
+    job = feed_stream.WarehouseStream(spark, root, loader)
+    feed_stream.run_to_end(job.start(_stream_of(spark, folder), f"{root}/_streams/warehouse"))
+    return job
+
+
+def streaming_daily_restaurant_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return _warehouse_stream(spark, folder).daily_revenue()
+
+
+def streaming_watermarked_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return _warehouse_stream(spark, folder).watermarked_revenue()

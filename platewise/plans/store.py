@@ -66,6 +66,19 @@ class TableStore:
         row = (table, version, kind, path, batch_id, dt.datetime.now().replace(microsecond=0))
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
+    def latest_note(self, table: str) -> str | None:
+        """The note of the table's latest snapshot commit, if any."""
+        notes = [r["batch_id"] for r in self._records(table) if r["kind"] == "snapshot"]
+        return notes[-1] if notes else None
+
+    def batches(self, table: str) -> list[tuple[int, str, str]]:
+        """(version, batch_id, path) of every appended batch, oldest first."""
+        return [(r["version"], r["batch_id"], r["path"]) for r in self._records(table) if r["kind"] == "append"]
+
+    def read_paths(self, table: str, paths: list[str]) -> DataFrame:
+        """Read only some committed batch folders of an appended table."""
+        return self.spark.read.option("basePath", self.location(table)).parquet(*paths)
+
     def committed_batches(self, table: str) -> set[str]:
         return {r["batch_id"] for r in self._records(table) if r["batch_id"] is not None}
 
@@ -98,15 +111,21 @@ class TableStore:
             reader = reader.option("basePath", self.location(table))
         return reader.parquet(*paths)
 
-    def write_snapshot(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as a new snapshot folder, then commit it as the table's content."""
+    def write_snapshot(
+        self, table: str, df: DataFrame, partition_by: list[str] | None = None, note: str | None = None
+    ) -> str:
+        """Write ``df`` as a new snapshot folder, then commit it as the table's content.
+
+        ``note`` is kept in the commit record (for example how far the snapshot has
+        absorbed another table), so it changes together with the content.
+        """
         version = len(self._records(table)) + 1
         path = f"{self.location(table)}/v{version:08d}-{uuid.uuid4().hex[:12]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._commit(table, version, "snapshot", path, None)
+        self._commit(table, version, "snapshot", path, note)
         self._point_catalog(table)
         return path
 
