@@ -76,7 +76,7 @@ def restaurant_delivery_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_arrival_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return arrivals.first_arrival_orders(read_order_feed(spark, folder))
+    return arrivals.first_arrival_orders(wh_plan.counted_feed(spark, folder))
 
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +109,7 @@ def dim_product(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staging_quality(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.staging_quality(read_order_feed(spark, folder))
+    return quality.staging_quality(wh_plan.counted_feed(spark, folder))
 
 
 def dimension_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,36 +137,36 @@ def required_field_nulls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_order_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return arrivals.duplicate_order_ids(read_order_feed(spark, folder))
+    return arrivals.duplicate_order_ids(wh_plan.counted_feed(spark, folder))
 
 
 def unmatched_lookup_values(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.unmatched_lookup_values(read_order_feed(spark, folder), read_seeds(spark, folder))
+    return quality.unmatched_lookup_values(wh_plan.counted_feed(spark, folder), read_seeds(spark, folder))
 
 
 def column_bound_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.column_bound_violations(read_order_feed(spark, folder))
+    return quality.column_bound_violations(wh_plan.counted_feed(spark, folder))
 
 
 def customer_version_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.customer_version_conflicts(read_order_feed(spark, folder))
+    return quality.customer_version_conflicts(wh_plan.counted_feed(spark, folder))
 
 
 def product_category_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.product_category_conflicts(read_order_feed(spark, folder), read_seeds(spark, folder))
+    return quality.product_category_conflicts(wh_plan.counted_feed(spark, folder), read_seeds(spark, folder))
 
 
 def late_order_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.late_order_arrivals(read_order_feed(spark, folder))
+    return quality.late_order_arrivals(wh_plan.counted_feed(spark, folder))
 
 
 def order_revisions(spark: SparkSession, folder: str) -> DataFrame:
-    return arrivals.order_revisions(read_order_feed(spark, folder))
+    return arrivals.order_revisions(wh_plan.counted_feed(spark, folder))
 
 
 def load_batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     star = _star(spark, folder)
-    return quality.load_batch_reconciliation(read_order_feed(spark, folder), star.fact_orders, star.quarantine)
+    return quality.load_batch_reconciliation(wh_plan.counted_feed(spark, folder), star.fact_orders, star.quarantine)
 
 
 def stage_order_feed(spark: SparkSession, folder: str) -> DataFrame:

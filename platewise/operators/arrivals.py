@@ -22,16 +22,29 @@ def load_order_key(loaded_at: str = "loaded_at") -> Column:
     return -F.unix_micros(F.col(loaded_at).cast("timestamp"))
 
 
+def feed_rows(feed: DataFrame) -> DataFrame:
+    """Distinct feed rows with ``n`` = how often each occurs: one row per
+    (source_file, loaded_at, 19 feed columns). Nulls compare equal inside the grouping.
+
+    A feed that is already counted (has ``n``) is returned unchanged, so every job can
+    take either the raw feed or this table.
+    """
+    if "n" in feed.columns:
+        return feed
+    return feed.groupBy("order_id", "source_file", "loaded_at", *CONTENT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+
+
+def row_weight(df: DataFrame) -> Column:
+    """Number of feed rows a row stands for: ``n`` in a counted feed, else 1."""
+    return F.col("n") if "n" in df.columns else F.lit(1)
+
+
 def order_versions(feed: DataFrame) -> DataFrame:
     """One row per (order_id, source_file, loaded_at, content) with ``n`` = its rows.
 
-    Rows without an order id are left out; nulls compare equal inside the grouping.
+    Rows without an order id are left out.
     """
-    return (
-        feed.filter(F.col("order_id").isNotNull())
-        .groupBy("order_id", "source_file", "loaded_at", *CONTENT_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    return feed_rows(feed).filter(F.col("order_id").isNotNull())
 
 
 def first_arrivals(versions: DataFrame) -> DataFrame:

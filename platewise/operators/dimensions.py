@@ -15,7 +15,7 @@ from platewise.functions.dates import (
     padded_day_name,
     padded_month_name,
 )
-from platewise.operators.arrivals import load_order_key
+from platewise.operators.arrivals import load_order_key, row_weight
 from platewise.operators.joins import bounded_broadcast
 from platewise.operators.keys import assign_surrogate_keys, max_key
 from platewise.operators.merge import insert_missing
@@ -153,7 +153,7 @@ def customer_versions(feed: DataFrame, per_file: bool = False) -> DataFrame:
     counted = (
         feed.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id", "source_file", "loaded_at", *CUSTOMER_VERSION_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum(row_weight(feed)).alias("n"))
     )
     keys = ["customer_id", "source_file", "loaded_at"] if per_file else ["customer_id"]
     pick = F.min(

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.dates import CALENDAR_END, CALENDAR_START, date_key, in_calendar, parse_mdy
-from platewise.operators.arrivals import CONTENT_COLUMNS, first_arrivals, order_versions
+from platewise.operators.arrivals import feed_rows, first_arrivals
+from platewise.operators.keys import dense_keys
 from platewise.operators.joins import bounded_broadcast
 
 # Reasons a feed row does not become a fact, in the order they are tested.
@@ -95,10 +96,11 @@ def resolve_orders(orders: DataFrame, lookups: Lookups, seed_limit: int = 10_000
 
 
 def fact_columns(resolved: DataFrame, load_time: dt.datetime | None = None) -> DataFrame:
-    """The fact row of each resolved order (without ``order_sk``)."""
+    """The fact row of each resolved order."""
     total = F.round(F.col("quantity") * F.col("price"), 2).cast("decimal(12,2)")
     created = F.lit(load_time).cast("timestamp_ntz") if load_time else F.lit(None).cast("timestamp_ntz")
     return resolved.filter(F.col("reason").isNull()).select(
+        "order_sk",
         "order_id",
         "customer_sk",
         "restaurant_sk",
@@ -171,14 +173,17 @@ def load_facts(
     it; 'conflicting versions' for the remaining first-file rows of an order with two
     or more versions; otherwise the first lookup or value that fails.
 
-    ``persist`` is applied to the order versions and to the resolved orders, which
-    both feed two outputs; a load that writes both passes a checkpoint here so the
-    shuffles behind them run once.
+    ``feed`` may be the raw feed or the counted feed (``feed_rows``). ``persist`` is
+    applied to the resolved orders, which feed both outputs; a load that writes both
+    passes ``materialize`` so the joins behind them run once. Fact keys (``order_sk``)
+    number the resolved orders in their materialized layout.
     """
-    versions = persist(order_versions(feed).select("order_id", "source_file", "loaded_at", *CONTENT_COLUMNS, "n"))
+    rows = feed_rows(feed)
+    versions = rows.filter(F.col("order_id").isNotNull())
     arrivals = first_arrivals(versions)
-    resolved = persist(resolve_orders(arrivals, lookups))
-    facts = fact_columns(resolved, load_time)
+    resolved = persist(resolve_orders(arrivals, lookups).withColumn("_pos", F.monotonically_increasing_id()))
+    # order keys follow the materialized layout: unique, and the same for every reader
+    facts = fact_columns(dense_keys(resolved, "order_sk"), load_time)
 
     summary = resolved.select("order_id", F.col("loaded_at").alias("_first_loaded"), "reason")
     marked = versions.select("order_id", "source_file", "loaded_at", "n").join(summary, "order_id")
@@ -191,8 +196,11 @@ def load_facts(
     )
     repeats = replicate(repeat_rows, F.col("_r")).drop("_r")
     kept_row = marked.filter(in_first & F.col("reason").isNotNull()).select("source_file", "order_id", "reason")
-    no_id = feed.filter(F.col("order_id").isNull()).select(
-        "source_file", "order_id", F.lit("null order_id").alias("reason")
-    )
+    no_id = replicate(
+        rows.filter(F.col("order_id").isNull()).select(
+            "source_file", "order_id", F.lit("null order_id").alias("reason"), F.col("n").alias("_r")
+        ),
+        F.col("_r"),
+    ).drop("_r")
     quarantine = no_id.unionByName(repeats).unionByName(kept_row)
     return FactLoad(facts=facts, quarantine=quarantine, arrivals=arrivals)

@@ -34,22 +34,29 @@ def assign_surrogate_keys(
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols)
-    stable = materialize(ordered)
-    positioned = stable.withColumn("_pos", F.monotonically_increasing_id())
+    ordered = (
+        df.repartitionByRange(parts, *order_cols)
+        .sortWithinPartitions(*order_cols)
+        .withColumn("_pos", F.monotonically_increasing_id())
+    )
+    return dense_keys(materialize(ordered), sk_col, start_after)
+
+
+def dense_keys(positioned: DataFrame, sk_col: str, start_after: int = 0) -> DataFrame:
+    """Turn a materialized ``_pos`` column (partition in the high bits, position in the low
+    bits) into keys ``start_after + 1 ...`` that follow partition order, then position."""
     counts = (
-        positioned.groupBy(F.shiftright("_pos", _LOCAL_BITS).alias("_pid"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .collect()
+        positioned.groupBy(F.shiftright("_pos", _LOCAL_BITS).alias("_pid")).agg(F.count(F.lit(1)).alias("_n")).collect()
     )
     if not counts:
-        return stable.withColumn(sk_col, F.lit(None).cast("bigint"))
+        return positioned.withColumn(sk_col, F.lit(None).cast("bigint")).drop("_pos")
     sizes = {row["_pid"]: row["_n"] for row in counts}
     offsets, running = [], 0
     for pid in range(max(sizes) + 1):
         offsets.append(running)
         running += sizes.get(pid, 0)
-    offset_of: Column = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.shiftright("_pos", _LOCAL_BITS).cast("int") + 1)
+    pid = F.shiftright("_pos", _LOCAL_BITS).cast("int")
+    offset_of: Column = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), pid + 1)
     local: Column = F.col("_pos").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     return positioned.withColumn(sk_col, F.lit(int(start_after)).cast("bigint") + offset_of + local + 1).drop("_pos")
 

@@ -12,11 +12,22 @@ from pyspark.sql import functions as F
 
 from platewise.functions.dates import CALENDAR_END, CALENDAR_START, in_calendar, mdy_shape_ok, parse_mdy
 from platewise.functions.measures import MONEY, mean2
+from platewise.operators.arrivals import row_weight
+from platewise.operators.facts import replicate
 from platewise.operators.joins import bounded_broadcast
 from platewise.schema import CUSTOMER_VERSION_COLUMNS, FEED_WIDTHS, REQUIRED_FEED_FIELDS, STAR_REFERENCES
 from platewise.sources.feed import Seeds
 
 
+def _rows_where(feed: DataFrame, cond: Column) -> Column:
+    """Feed rows meeting ``cond`` (a counted feed contributes its multiplicity)."""
+    return F.coalesce(F.sum(F.when(cond, row_weight(feed))), F.lit(0))
+
+
+def _rows(feed: DataFrame) -> Column:
+    return F.coalesce(F.sum(row_weight(feed)), F.lit(0))
+
+
 def _labelled(df: DataFrame, label_col: str, value_col: str, items: list[tuple[str, Column]]) -> DataFrame:
     """Turn one aggregated row into one row per (label, value)."""
     pairs = F.array(*[F.struct(F.lit(label).alias("l"), value.cast("bigint").alias("v")) for label, value in items])
@@ -32,10 +43,10 @@ def staging_quality(feed: DataFrame) -> DataFrame:
     """
     date = F.col("order_date")
     agg = feed.agg(
-        F.count_if(F.col("customer_id").isNull()).alias("a"),
-        F.count_if(F.col("order_id").isNull()).alias("b"),
-        (F.count(F.lit(1)) - F.countDistinct("order_id")).alias("c"),
-        F.count_if(date.isNotNull() & ~mdy_shape_ok(date)).alias("d"),
+        _rows_where(feed, F.col("customer_id").isNull()).alias("a"),
+        _rows_where(feed, F.col("order_id").isNull()).alias("b"),
+        (_rows(feed) - F.countDistinct("order_id")).alias("c"),
+        _rows_where(feed, date.isNotNull() & ~mdy_shape_ok(date)).alias("d"),
     )
     return _labelled(
         agg,
@@ -116,7 +127,8 @@ def required_field_nulls(feed: DataFrame) -> DataFrame:
     missing = F.filter(
         F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_FEED_FIELDS]), lambda x: x.isNotNull()
     )
-    return feed.select("source_file", "order_id", F.explode(missing).alias("column_name"))
+    found = feed.select("source_file", "order_id", F.explode(missing).alias("column_name"), row_weight(feed).alias("_r"))
+    return replicate(found, F.col("_r")).drop("_r")
 
 
 def unmatched_lookup_values(feed: DataFrame, seeds: Seeds) -> DataFrame:
@@ -128,14 +140,18 @@ def unmatched_lookup_values(feed: DataFrame, seeds: Seeds) -> DataFrame:
         ("delivery_status", "delivery_status", seeds.delivery_statuses.select("delivery_status")),
     ]
     for lookup, col, known in lookups:
-        counts = feed.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+        counts = (
+            feed.filter(F.col(col).isNotNull())
+            .groupBy(F.col(col).alias("value"))
+            .agg(F.sum(row_weight(feed)).cast("bigint").alias("rows"))
+        )
         known_values = bounded_broadcast(known.select(F.col(col).alias("value")), 10_000)
         parts.append(counts.join(known_values, "value", "left_anti").select(F.lit(lookup).alias("lookup"), "value", "rows"))
     day = parse_mdy(F.col("order_date"))
     outside = (
         feed.filter(day.isNotNull() & ~in_calendar(day, CALENDAR_START, CALENDAR_END))
         .groupBy(F.col("order_date").alias("value"))
-        .agg(F.count(F.lit(1)).alias("rows"))
+        .agg(F.sum(row_weight(feed)).cast("bigint").alias("rows"))
         .select(F.lit("calendar").alias("lookup"), "value", "rows")
     )
     parts.append(outside)
@@ -150,7 +166,7 @@ def column_bound_violations(feed: DataFrame, widths: dict[str, int] = FEED_WIDTH
     aggs = []
     for col, width in widths.items():
         length = F.char_length(F.col(col))
-        aggs.append(F.count_if(length > width).alias(f"{col}__n"))
+        aggs.append(_rows_where(feed, length > width).alias(f"{col}__n"))
         aggs.append(F.max(length).alias(f"{col}__max"))
     agg = feed.agg(*aggs)
     rows = F.array(
@@ -172,7 +188,7 @@ def customer_version_conflicts(feed: DataFrame) -> DataFrame:
     versions = (
         feed.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id", "source_file", *CUSTOMER_VERSION_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum(row_weight(feed)).alias("n"))
     )
     return (
         versions.groupBy("customer_id", "source_file")
@@ -188,7 +204,7 @@ def product_category_conflicts(feed: DataFrame, seeds: Seeds) -> DataFrame:
         feed.filter(F.col("dish_name").isNotNull() & F.col("category").isNotNull())
         .join(names, "restaurant_name", "left_semi")
         .groupBy("dish_name", "restaurant_name", "category")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum(row_weight(feed)).alias("n"))
     )
     return (
         per_category.groupBy("dish_name", "restaurant_name")
@@ -203,7 +219,7 @@ def product_category_conflicts(feed: DataFrame, seeds: Seeds) -> DataFrame:
 
 def load_batch_reconciliation(feed: DataFrame, facts: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Per feed file: staged rows against loaded orders, repeats and other rejected rows."""
-    staged = feed.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("staged_rows"))
+    staged = feed.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"), _rows(feed).alias("staged_rows"))
     loaded = facts.groupBy("source_file").agg(F.count(F.lit(1)).alias("loaded_orders"))
     dropped = quarantine.groupBy("source_file").agg(
         F.count_if(F.col("reason") == "repeat").alias("repeats"),
@@ -226,13 +242,13 @@ def load_batch_reconciliation(feed: DataFrame, facts: DataFrame, quarantine: Dat
 def late_order_arrivals(feed: DataFrame) -> DataFrame:
     """Per load day: rows with a valid order date, rows more than a week late, and the worst delay."""
     day = parse_mdy(F.col("order_date"))
-    rows = feed.select(F.to_date("loaded_at").alias("load_date"), day.alias("order_day")).filter(
-        F.col("order_day").isNotNull()
-    )
+    rows = feed.select(
+        F.to_date("loaded_at").alias("load_date"), day.alias("order_day"), row_weight(feed).alias("n")
+    ).filter(F.col("order_day").isNotNull())
     lateness = F.datediff("load_date", "order_day")
     return rows.groupBy("load_date").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(lateness > 7).alias("late_rows"),
+        _rows(rows).cast("bigint").alias("rows"),
+        _rows_where(rows, lateness > 7).cast("bigint").alias("late_rows"),
         F.max(lateness).cast("int").alias("max_lateness_days"),
     )
 

@@ -23,9 +23,9 @@ from platewise.operators.dimensions import (
     dim_product,
     dim_restaurant,
 )
+from platewise.operators.arrivals import feed_rows
 from platewise.operators.facts import Lookups, load_facts
 from platewise.operators.joins import bounded_broadcast
-from platewise.operators.keys import assign_surrogate_keys
 from platewise.operators.quality import post_load_audit, staging_quality, validate_facts
 from platewise.plans.store import TableStore
 from platewise.schema import FACT_SCHEMA
@@ -80,18 +80,22 @@ def build_star(
 
     Seeds and the calendar become small dimensions; products and customers come from
     the feed; every first-arrived order either becomes a fact or is quarantined with
-    the first reason it fails. Fact keys rank orders by id.
+    the first reason it fails. ``feed`` may be raw or already counted (``feed_rows``).
     """
-    restaurants = materialize(dim_restaurant(seeds, as_of))
-    payments = materialize(dim_payment_method(seeds, as_of))
-    deliveries = materialize(dim_delivery_status(seeds, as_of))
-    dates = materialize(dim_date(spark, as_of, *calendar))
-    products = dim_product(feed, restaurants, as_of)
-    customers = materialize(dim_customer(feed, prior_customers, as_of))
+    restaurants = dim_restaurant(seeds, as_of)
+    payments = dim_payment_method(seeds, as_of)
+    deliveries = dim_delivery_status(seeds, as_of)
+    dates = dim_date(spark, as_of, *calendar)
+    # the one pass over the raw feed: distinct rows with their multiplicity, written once
+    rows = feed if "n" in feed.columns else materialize(feed_rows(feed))
+    products = dim_product(rows, restaurants, as_of)
+    customers = dim_customer(rows, prior_customers, as_of)
+    if prior_customers is not None:
+        customers = materialize(customers)
     lookups = Lookups(customers, restaurants, products, payments, deliveries, *calendar)
-    load = load_facts(feed, lookups, as_of, persist=materialize)
-    facts = assign_surrogate_keys(load.facts, ["order_id"], "order_sk")
-    quarantine = materialize(load.quarantine)
+    load = load_facts(rows, lookups, as_of, persist=materialize)
+    facts = load.facts
+    quarantine = load.quarantine
     return Warehouse(
         dim_customer=customers,
         dim_restaurant=restaurants,
@@ -105,6 +109,18 @@ def build_star(
 
 
 _STAR_CACHE: dict[tuple, Warehouse] = {}
+_ROWS_CACHE: dict[tuple, DataFrame] = {}
+
+
+def counted_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed of ``folder`` as distinct rows with multiplicity ``n``, written once per session.
+
+    Checks that only count rows read this table instead of re-aggregating the raw feed.
+    """
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    if key not in _ROWS_CACHE:
+        _ROWS_CACHE[key] = materialize(feed_rows(read_order_feed(spark, folder)))
+    return _ROWS_CACHE[key]
 
 
 def star_from_folder(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> Warehouse:
@@ -115,7 +131,7 @@ def star_from_folder(spark: SparkSession, folder: str, as_of: dt.datetime = DEFA
     """
     key = (spark.sparkContext.applicationId, folder.rstrip("/"), as_of)
     if key not in _STAR_CACHE:
-        _STAR_CACHE[key] = build_star(spark, read_order_feed(spark, folder), read_seeds(spark, folder), as_of)
+        _STAR_CACHE[key] = build_star(spark, counted_feed(spark, folder), read_seeds(spark, folder), as_of)
     return _STAR_CACHE[key]
 
 

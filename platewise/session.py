@@ -7,6 +7,8 @@ That folder must be on shared storage so a lost executor's work can be re-read.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins and splits skewed
@@ -53,10 +55,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it.
+    """Write ``df`` as Parquet under the shared checkpoint folder and return a DataFrame reading it.
 
-    Used where a plan must not be recomputed differently (sampled range bounds) or
-    where a lineage would otherwise grow with every batch.
+    Used where a result feeds several later steps (so the shuffles behind it run once),
+    where a plan must not be recomputed differently (sampled range bounds), and to cut
+    lineage. The write is one job; ``DataFrame.checkpoint`` would compute the plan twice
+    unless cached. Reading back also gets column pruning and row-group statistics.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
