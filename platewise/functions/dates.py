@@ -43,12 +43,17 @@ def full_year(year_text: Column) -> Column:
 
 
 def parse_mdy(text: Column) -> Column:
-    """Date named by month/day/year text, or null when the shape or the day is invalid."""
-    month = F.regexp_extract(text, MDY_SHAPE, 1)
-    day = F.regexp_extract(text, MDY_SHAPE, 2)
-    year = F.regexp_extract(text, MDY_SHAPE, 3)
+    """Date named by month/day/year text, or null when the shape or the day is invalid.
+
+    One regular-expression test checks the whole shape; the three numbers are then
+    split off at the slashes. Inside a conditional Spark does not share repeated
+    subexpressions, so callers that need the date several times should project it
+    once and refer to the column.
+    """
+    parts = F.split(text, "/")
+    year = parts.getItem(2)
     made = F.try_make_timestamp_ntz(
-        full_year(year), month.cast("int"), day.cast("int"), F.lit(0), F.lit(0), F.lit(0)
+        full_year(year), parts.getItem(0).cast("int"), parts.getItem(1).cast("int"), F.lit(0), F.lit(0), F.lit(0)
     ).cast("date")
     return F.when(mdy_shape_ok(text), made)
 

@@ -15,6 +15,7 @@ from platewise.functions.dates import (
     padded_day_name,
     padded_month_name,
 )
+from platewise.functions.frames import empty_frame
 from platewise.operators.arrivals import load_order_key, row_weight
 from platewise.operators.joins import bounded_broadcast
 from platewise.operators.keys import assign_surrogate_keys, max_key
@@ -183,8 +184,9 @@ def upsert_customers(prior: DataFrame | None, versions: DataFrame, as_of: dt.dat
     absent from the versions are unchanged.
     """
     spark = versions.sparkSession
+    start_after = 0 if prior is None else max_key(prior, "customer_sk")
     if prior is None:
-        prior = spark.createDataFrame([], DIM_CUSTOMER_SCHEMA)
+        prior = empty_frame(spark, DIM_CUSTOMER_SCHEMA)
     v = versions.select(
         "customer_id",
         "gender",
@@ -209,7 +211,7 @@ def upsert_customers(prior: DataFrame | None, versions: DataFrame, as_of: dt.dat
         F.when(hit, stamp).otherwise(F.col("updated_at")).alias("updated_at"),
     )
     fresh = v.join(prior.select("customer_id"), "customer_id", "left_anti")
-    keyed = assign_surrogate_keys(fresh, ["customer_id"], "customer_sk", max_key(prior, "customer_sk"))
+    keyed = assign_surrogate_keys(fresh, ["customer_id"], "customer_sk", start_after)
     new_rows = keyed.select(
         "customer_sk",
         "customer_id",

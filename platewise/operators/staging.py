@@ -12,12 +12,13 @@ from platewise.schema import FEED_NAMES
 
 def normalize_order_dates(feed: DataFrame) -> DataFrame:
     """Every feed row's order_date as a date and a yyyymmdd key, flagging text that does not convert."""
-    day = parse_mdy(F.col("order_date"))
-    return feed.select(
+    parsed = feed.select("source_file", "order_id", "order_date", parse_mdy(F.col("order_date")).alias("order_day"))
+    day = F.col("order_day")
+    return parsed.select(
         "source_file",
         "order_id",
         "order_date",
-        day.alias("order_day"),
+        day,
         date_key(day).cast("int").alias("date_sk"),
         day.isNotNull().alias("date_ok"),
     )

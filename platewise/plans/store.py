@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from platewise.functions.frames import empty_frame, literal_rows
 from platewise.schema import STAGING_TABLES, WAREHOUSE_TABLES
 
 COMMIT_SCHEMA = T.StructType(
@@ -56,7 +57,7 @@ class TableStore:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
         except AnalysisException:
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+            return empty_frame(self.spark, COMMIT_SCHEMA)
 
     def _records(self, table: str) -> list:
         """Commit records of one table (a handful per load), oldest first."""
@@ -64,7 +65,7 @@ class TableStore:
 
     def _commit(self, table: str, version: int, kind: str, path: str, batch_id: str | None) -> None:
         row = (table, version, kind, path, batch_id, dt.datetime.now().replace(microsecond=0))
-        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        literal_rows(self.spark, [row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
     def latest_note(self, table: str) -> str | None:
         """The note of the table's latest snapshot commit, if any."""
@@ -102,7 +103,7 @@ class TableStore:
         if not paths:
             if schema is None:
                 raise KeyError(f"table {table} has no committed data under {self.root}")
-            return self.spark.createDataFrame([], schema)
+            return empty_frame(self.spark, schema)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)

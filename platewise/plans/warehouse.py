@@ -171,9 +171,11 @@ def fact_view(wh: Warehouse) -> DataFrame:
 
 def table_sizes(wh: Warehouse) -> DataFrame:
     """One row per warehouse table with its row count."""
-    spark = wh.fact_orders.sparkSession
-    rows = [(name, df.count()) for name, df in wh.tables().items()]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    out = None
+    for name, df in wh.tables().items():
+        one = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        out = one if out is None else out.unionByName(one)
+    return out
 
 
 def count_col(name: str) -> F.Column:
