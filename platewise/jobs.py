@@ -11,11 +11,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platewise.operators import analytics, arrivals, dimensions, quality, reports, staging
 from platewise.plans import incremental, reporting
 from platewise.plans import warehouse as wh_plan
-from platewise.session import checkpoint_dir
+from platewise.plans.store import TableStore
+from platewise.session import checkpoint_dir, materialize
 from platewise.streaming import feed_stream
 from platewise.sources import csv_lines
 from platewise.sources.feed import read_order_feed, read_prior_customers, read_seeds, read_table
@@ -75,32 +77,44 @@ def restaurant_delivery_mix(spark: SparkSession, folder: str) -> DataFrame:
 # ---- loads ---------------------------------------------------------------------------
 
 
+def _stored(spark: SparkSession, folder: str) -> TableStore:
+    """The star of ``folder`` written (after its checks) to a warehouse folder of this session."""
+    return wh_plan.stored_star_from_folder(spark, folder, scratch_warehouse_root(spark))
+
+
 def first_arrival_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return arrivals.first_arrival_orders(wh_plan.counted_feed(spark, folder))
+    """Insert-or-ignore by order id into a stored table; a rerun of the same feed adds nothing."""
+    store = TableStore(spark, scratch_warehouse_root(spark))
+    arrivals_df = arrivals.first_arrival_orders(wh_plan.counted_feed(spark, folder))
+    for _ in range(2):  # the second run finds its batch committed and skips it
+        store.append_batch("first_arrivals", arrivals_df, f"feed:{folder}")
+    return store.read("first_arrivals").select(*arrivals.FIRST_ARRIVAL_COLUMNS)
 
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts of the stored star: validated, then written after the dimensions."""
+    _stored(spark, folder)
     return wh_plan.fact_view(_star(spark, folder))
 
 
 def dropped_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).quarantine
+    return _stored(spark, folder).read("quarantine")
 
 
 def dim_restaurant(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).dim_restaurant
+    return _stored(spark, folder).read("dim_restaurant")
 
 
 def dim_payment_method(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).dim_payment_method
+    return _stored(spark, folder).read("dim_payment_method")
 
 
 def dim_delivery_status(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).dim_delivery_status
+    return _stored(spark, folder).read("dim_delivery_status")
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).dim_product.select(
+    return _stored(spark, folder).read("dim_product").select(
         "product_sk", "dish_name", "category", "restaurant_sk", "restaurant_name", "is_active"
     )
 
@@ -170,12 +184,19 @@ def load_batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_order_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.stage_order_feed(read_order_feed(spark, folder))
+    """Append the feed with fingerprints to the staging table (earlier batches are never rewritten)."""
+    store = TableStore(spark, scratch_warehouse_root(spark))
+    store.append_batch("stg_orders", staging.stage_order_feed(read_order_feed(spark, folder)), f"feed:{folder}")
+    return store.read("stg_orders").drop("batch")
 
 
 def dim_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    feed = read_order_feed(spark, folder)
-    return dimensions.dim_customer(feed, read_prior_customers(spark, folder), wh_plan.DEFAULT_AS_OF)
+    """Write the upserted customer snapshot, switch readers to it, and read it back."""
+    store = TableStore(spark, scratch_warehouse_root(spark))
+    store.write_snapshot("dim_customer", read_prior_customers(spark, folder))
+    upserted = dimensions.dim_customer(read_order_feed(spark, folder), store.read("dim_customer"), wh_plan.DEFAULT_AS_OF)
+    store.write_snapshot("dim_customer", upserted)
+    return store.read("dim_customer")
 
 
 def assign_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,7 +207,13 @@ def assign_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_order_csv(spark: SparkSession, folder: str) -> DataFrame:
-    accepted, _ = csv_lines.ingest_csv_lines(read_table(spark, folder, "feed_csv_lines"))
+    """Parse uploaded CSV lines, record rejected files, and append accepted rows to staging."""
+    store = TableStore(spark, scratch_warehouse_root(spark))
+    parsed = materialize(csv_lines.parse_feed_lines(read_table(spark, folder, "feed_csv_lines")))
+    store.write_snapshot("rejected_csv_files", csv_lines.rejected_files(parsed))
+    accepted = csv_lines.accepted_rows(parsed)
+    staged = accepted.withColumn("loaded_at", F.lit(wh_plan.DEFAULT_AS_OF).cast("timestamp_ntz"))
+    store.append_batch("stg_orders", staging.stage_order_feed(staged), f"csv:{folder}")
     return accepted
 
 

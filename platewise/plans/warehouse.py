@@ -135,6 +135,19 @@ def star_from_folder(spark: SparkSession, folder: str, as_of: dt.datetime = DEFA
     return _STAR_CACHE[key]
 
 
+_STORED_CACHE: dict[tuple, TableStore] = {}
+
+
+def stored_star_from_folder(spark: SparkSession, folder: str, warehouse_root: str) -> TableStore:
+    """Write the star of ``folder`` (checked first) under ``warehouse_root``, once per session."""
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    if key not in _STORED_CACHE:
+        store = TableStore(spark, warehouse_root)
+        write_star(store, star_from_folder(spark, folder))
+        _STORED_CACHE[key] = store
+    return _STORED_CACHE[key]
+
+
 def star_over_prior(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> Warehouse:
     """The star built on top of the stored customer dimension found in ``folder``."""
     return build_star(
