@@ -292,7 +292,9 @@ def churn_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- file-by-file loads ----------------------------------------------------------------
 
-FILES_PER_COMMIT = 128
+# Files applied per commit: the result is the same for any value; fewer, larger commits
+# spend less time on per-commit bookkeeping jobs.
+FILES_PER_COMMIT = 256
 
 
 def incremental_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:

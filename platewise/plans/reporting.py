@@ -62,7 +62,7 @@ def report_suite(
     Returns one row per report with its row count and stored location.
     """
     build_star_schema(spark, feed_folder, warehouse_root, as_of)
-    store = TableStore(spark, warehouse_root)
+    store = TableStore(spark, warehouse_root, register_catalog=True)
     wh = read_star(store)
     rows = []
     for name, report in reports.REPORTS.items():

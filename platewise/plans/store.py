@@ -46,10 +46,12 @@ def namespace_of(table: str) -> str:
 class TableStore:
     """Tables of one warehouse under ``root``, with their commit log in ``root/_commits``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, register_catalog: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_commits"
+        self.register_catalog = register_catalog
+        self._log: list | None = None
 
     # ---- commit log ---------------------------------------------------------------
 
@@ -59,13 +61,21 @@ class TableStore:
         except AnalysisException:
             return empty_frame(self.spark, COMMIT_SCHEMA)
 
+    def _all_records(self) -> list:
+        """The commit log, read once per store object and then kept current by its own commits
+        (one writer per warehouse root). A new store object sees other writers' commits."""
+        if self._log is None:
+            self._log = [r.asDict() for r in self.commits().collect()]
+        return self._log
+
     def _records(self, table: str) -> list:
-        """Commit records of one table (a handful per load), oldest first."""
-        return self.commits().filter(F.col("table_name") == table).orderBy("version").collect()
+        """Commit records of one table, oldest first."""
+        return sorted((r for r in self._all_records() if r["table_name"] == table), key=lambda r: r["version"])
 
     def _commit(self, table: str, version: int, kind: str, path: str, batch_id: str | None) -> None:
         row = (table, version, kind, path, batch_id, dt.datetime.now().replace(microsecond=0))
         literal_rows(self.spark, [row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._all_records().append(dict(zip(COMMIT_SCHEMA.fieldNames(), row, strict=True)))
 
     def latest_note(self, table: str) -> str | None:
         """The note of the table's latest snapshot commit, if any."""
@@ -150,6 +160,8 @@ class TableStore:
 
     def _point_catalog(self, table: str) -> None:
         """Point the catalog table ``<namespace>.<table>`` at the table's current content."""
+        if not self.register_catalog:
+            return
         paths = self.paths(table)
         ns = namespace_of(table)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")

@@ -259,7 +259,7 @@ def build_star_schema(
     quality counts and the post-load audit of the same data are stored next to the
     tables in ``load_checks``.
     """
-    store = TableStore(spark, warehouse_root)
+    store = TableStore(spark, warehouse_root, register_catalog=True)
     feed = read_order_feed(spark, feed_folder)
     wh = build_star(spark, feed, read_seeds(spark, feed_folder), as_of)
     write_star(store, wh)
