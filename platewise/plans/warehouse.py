@@ -27,6 +27,7 @@ from platewise.operators.arrivals import feed_rows
 from platewise.operators.facts import Lookups, load_facts
 from platewise.operators.joins import bounded_broadcast
 from platewise.operators.quality import post_load_audit, staging_quality, validate_facts
+from platewise.plans.conform import conform
 from platewise.plans.store import TableStore
 from platewise.schema import FACT_SCHEMA
 from platewise.session import materialize
@@ -232,13 +233,13 @@ def check_fact_batch(wh: Warehouse) -> dict[str, int]:
     return problems
 
 
-def write_star(store: TableStore, wh: Warehouse) -> None:
-    """Write the dimensions, then the facts and the quarantine, each as a committed snapshot."""
+def write_star(store: TableStore, wh: Warehouse, load_time: dt.datetime = DEFAULT_AS_OF) -> None:
+    """Check the facts, then write the dimensions, the facts and the quarantine as committed snapshots."""
     check_fact_batch(wh)
     for name in DIMENSION_WRITE_ORDER:
-        store.write_snapshot(name, getattr(wh, name))
-    store.write_snapshot("fact_orders", wh.stored_fact())
-    store.write_snapshot("quarantine", wh.quarantine)
+        store.write_snapshot(name, conform(getattr(wh, name), name, load_time))
+    store.write_snapshot("fact_orders", conform(wh.fact_orders, "fact_orders", load_time))
+    store.write_snapshot("quarantine", conform(wh.quarantine, "quarantine", load_time))
 
 
 def read_star(store: TableStore) -> Warehouse:
@@ -262,7 +263,7 @@ def build_star_schema(
     store = TableStore(spark, warehouse_root, register_catalog=True)
     feed = read_order_feed(spark, feed_folder)
     wh = build_star(spark, feed, read_seeds(spark, feed_folder), as_of)
-    write_star(store, wh)
+    write_star(store, wh, as_of)
     stored = read_star(store)
     checks = staging_quality(feed).select(F.lit("staging_quality").alias("check"), F.col("issue_type").alias("item"), F.col("row_count").alias("count"))
     audit = post_load_audit(stored).select(F.lit("post_load_audit").alias("check"), F.col("check_type").alias("item"), F.col("issues").alias("count"))

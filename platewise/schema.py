@@ -215,3 +215,23 @@ STAR_REFERENCES: list[tuple[str, str, str, str, str]] = [
     ("fact.delivery", "fact_orders", "delivery_sk", "dim_delivery_status", "delivery_sk"),
     ("product.restaurant", "dim_product", "restaurant_sk", "dim_restaurant", "restaurant_sk"),
 ]
+
+# Column defaults of the stored tables, applied when a load leaves a column out.
+# 'load_time' and 'load_date' stand for the load's clock; an explicit null stays null.
+COLUMN_DEFAULTS: dict[str, dict[str, object]] = {
+    "stg_orders": {"loaded_at": "load_time"},
+    "dim_customer": {
+        "current_loyalty_points": 0,
+        "is_active": True,
+        "effective_date": "load_date",
+        "end_date": "9999-12-31",
+        "created_at": "load_time",
+        "updated_at": "load_time",
+    },
+    "dim_restaurant": {"is_active": True, "created_at": "load_time"},
+    "dim_product": {"is_active": True, "created_at": "load_time"},
+    "dim_date": {"is_weekend": False, "is_holiday": False, "created_at": "load_time"},
+    "dim_payment_method": {"is_digital": False, "created_at": "load_time"},
+    "dim_delivery_status": {"is_problem": False, "created_at": "load_time"},
+    "fact_orders": {"loyalty_points_earned": 0, "created_at": "load_time"},
+}

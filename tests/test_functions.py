@@ -63,3 +63,18 @@ def test_replicate_splits_large_groups(spark):
     df = spark.createDataFrame([("a", 3), ("b", 0), ("c", big), ("d", 1)], "k string, n long")
     counts = {r["k"]: r["count"] for r in replicate(df, F.col("n")).groupBy("k").count().collect()}
     assert counts == {"a": 3, "c": big, "d": 1}
+
+
+def test_conform_fills_defaults_only_for_omitted_columns(spark):
+    import datetime as dt
+
+    from platewise.plans.conform import conform
+
+    at = dt.datetime(2026, 1, 1, 6, 30)
+    omitted = spark.createDataFrame([(1, "C1")], "customer_sk bigint, customer_id string")
+    row = conform(omitted, "dim_customer", at).first()
+    assert row["current_loyalty_points"] == 0 and row["is_active"] is True
+    assert row["effective_date"] == dt.date(2026, 1, 1) and row["end_date"] == dt.date(9999, 12, 31)
+    assert row["created_at"] == at and row["gender"] is None
+    explicit = spark.createDataFrame([(1, "C1", None)], "customer_sk bigint, customer_id string, current_loyalty_points int")
+    assert conform(explicit, "dim_customer", at).first()["current_loyalty_points"] is None
