@@ -235,7 +235,7 @@ def warehouse_entry(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
-    return wh_plan.build_star_schema(spark, folder, scratch_warehouse_root(spark))
+    return wh_plan.build_star_schema(spark, folder, scratch_warehouse_root(spark), built=_star(spark, folder))
 
 
 def report_suite(spark: SparkSession, folder: str) -> DataFrame:

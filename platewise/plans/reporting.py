@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +9,7 @@ from platewise.functions.dates import MDY_SHAPE
 from platewise.functions.measures import MONEY
 from platewise.operators import quality, reports
 from platewise.plans.store import NAMESPACES, TableStore
-from platewise.plans.warehouse import DEFAULT_AS_OF, Warehouse, build_star, build_star_schema, read_star
-from platewise.sources.feed import read_order_feed, read_seeds
+from platewise.plans.warehouse import DEFAULT_AS_OF, Warehouse, read_star, star_from_folder, stored_star_from_folder
 
 # Reports whose revenue column must add up to the fact's total revenue.
 REVENUE_COLUMNS: list[tuple[str, str]] = [
@@ -30,11 +27,11 @@ REVENUE_COLUMNS: list[tuple[str, str]] = [
 def warehouse_entry(spark: SparkSession, folder: str) -> DataFrame:
     """From a folder with the feed and seed tables, build the star and return the monthly revenue report.
 
-    Needs no catalog or stored warehouse: the star is built in memory (with
-    checkpoints) exactly as the first load builds it.
+    Needs no catalog or stored warehouse: the star is built (with its intermediate
+    results written to the checkpoint folder) exactly as the first load builds it,
+    once per session and folder.
     """
-    wh = build_star(spark, read_order_feed(spark, folder), read_seeds(spark, folder), DEFAULT_AS_OF)
-    return reports.restaurant_monthly_revenue(wh)
+    return reports.restaurant_monthly_revenue(star_from_folder(spark, folder, DEFAULT_AS_OF))
 
 
 def report_revenue_reconciliation(wh: Warehouse) -> DataFrame:
@@ -51,18 +48,13 @@ def report_revenue_reconciliation(wh: Warehouse) -> DataFrame:
     return sums.select("source", "revenue", F.col("revenue").eqNullSafe(total).alias("matches"))
 
 
-def report_suite(
-    spark: SparkSession,
-    feed_folder: str,
-    warehouse_root: str,
-    as_of: dt.datetime = DEFAULT_AS_OF,
-) -> DataFrame:
-    """Build the stored star once, then write all ten reports from it as report tables.
+def report_suite(spark: SparkSession, feed_folder: str, warehouse_root: str) -> DataFrame:
+    """Load the star once (or reuse this session's load), then write all ten reports from
+    the stored tables as report tables.
 
     Returns one row per report with its row count and stored location.
     """
-    build_star_schema(spark, feed_folder, warehouse_root, as_of)
-    store = TableStore(spark, warehouse_root, register_catalog=True)
+    store = TableStore(spark, stored_star_from_folder(spark, feed_folder, warehouse_root).root, register_catalog=True)
     wh = read_star(store)
     rows = []
     for name, report in reports.REPORTS.items():
@@ -72,9 +64,9 @@ def report_suite(
 
 
 def star_orphan_check(spark: SparkSession, feed_folder: str, warehouse_root: str) -> DataFrame:
-    """Build and store the star, then check its seven references on the stored tables."""
-    build_star_schema(spark, feed_folder, warehouse_root)
-    return quality.star_orphan_check(read_star(TableStore(spark, warehouse_root)).tables())
+    """Check the seven references of the stored star, as stored at check time."""
+    store = stored_star_from_folder(spark, feed_folder, warehouse_root)
+    return quality.star_orphan_check(read_star(TableStore(spark, store.root)).tables())
 
 
 def _ddl(schema) -> str:

@@ -140,12 +140,12 @@ _STORED_CACHE: dict[tuple, TableStore] = {}
 
 
 def stored_star_from_folder(spark: SparkSession, folder: str, warehouse_root: str) -> TableStore:
-    """Write the star of ``folder`` (checked first) under ``warehouse_root``, once per session."""
+    """The first load of ``folder`` (checked, written and audited) under ``warehouse_root``,
+    done once per session; later calls return the same stored warehouse."""
     key = (spark.sparkContext.applicationId, folder.rstrip("/"))
     if key not in _STORED_CACHE:
-        store = TableStore(spark, warehouse_root)
-        write_star(store, star_from_folder(spark, folder))
-        _STORED_CACHE[key] = store
+        build_star_schema(spark, folder, warehouse_root, built=star_from_folder(spark, folder))
+        _STORED_CACHE[key] = TableStore(spark, warehouse_root)
     return _STORED_CACHE[key]
 
 
@@ -253,16 +253,18 @@ def build_star_schema(
     feed_folder: str,
     warehouse_root: str,
     as_of: dt.datetime = DEFAULT_AS_OF,
+    built: Warehouse | None = None,
 ) -> DataFrame:
     """Whole first load: build the star from the staged feed, check it, write it, audit it.
 
     Returns one row per written table with its row count as read back. The staging
     quality counts and the post-load audit of the same data are stored next to the
-    tables in ``load_checks``.
+    tables in ``load_checks``. ``built`` passes a star already built from the same
+    feed and load time (it is checked and written the same way).
     """
     store = TableStore(spark, warehouse_root, register_catalog=True)
     feed = read_order_feed(spark, feed_folder)
-    wh = build_star(spark, feed, read_seeds(spark, feed_folder), as_of)
+    wh = built if built is not None else build_star(spark, feed, read_seeds(spark, feed_folder), as_of)
     write_star(store, wh, as_of)
     stored = read_star(store)
     checks = staging_quality(feed).select(F.lit("staging_quality").alias("check"), F.col("issue_type").alias("item"), F.col("row_count").alias("count"))
