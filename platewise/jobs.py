@@ -366,3 +366,7 @@ def streaming_daily_restaurant_revenue(spark: SparkSession, folder: str) -> Data
 
 def streaming_watermarked_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return _warehouse_stream(spark, folder).watermarked_revenue()
+
+
+def customer_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_repeat_rate(_star(spark, folder))

@@ -19,7 +19,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.measures import PCT, r2_ratio
@@ -273,3 +273,31 @@ def train_churn_classifier(wh, seed: int = 42, model_path: str | None = None) ->
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC").evaluate(held)
     scores = scored.select("customer_id", probability.alias("churn_probability"), "held_out")
     return scores, (auc if not math.isnan(auc) else 0.0)
+
+
+def customer_repeat_rate(wh) -> DataFrame:
+    """Per restaurant and month: ordering customers, how many had ordered there in an earlier
+    month, and that share.
+
+    Facts are first reduced to (restaurant, customer, month) - a map-side-combined
+    aggregation, so a customer with very many orders is one row per month - and each
+    customer's first month at a restaurant comes from a window over those few rows.
+    """
+    months = wh.fact_orders.groupBy(
+        "restaurant_sk", "customer_sk", (F.col("date_sk") / 100).cast("int").alias("month_key")
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    first = F.min("month_key").over(Window.partitionBy("restaurant_sk", "customer_sk"))
+    marked = months.withColumn("returning", F.col("month_key") > first)
+    agg = marked.groupBy("restaurant_sk", "month_key").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if("returning").alias("returning_customers")
+    )
+    names = bounded_broadcast(wh.dim_restaurant.select("restaurant_sk", "restaurant_name"))
+    return agg.join(names, "restaurant_sk").select(
+        "restaurant_name",
+        (F.col("month_key") / 100).cast("int").alias("year"),
+        (F.col("month_key") % 100).cast("int").alias("month"),
+        F.col("customers").cast("bigint"),
+        F.col("returning_customers").cast("bigint"),
+        (F.col("customers") - F.col("returning_customers")).cast("bigint").alias("new_customers"),
+        r2_ratio(F.col("returning_customers") * 100, F.col("customers")).cast(PCT).alias("returning_pct"),
+    )

@@ -498,3 +498,21 @@ SELECT g.cohort_month, CAST(g.months_since AS INTEGER) AS months_since, CAST(g.c
 FROM grid g LEFT JOIN act a ON g.cohort_month = a.cohort_month AND g.months_since = a.months_since
 """
 ).replace("\n\n, cm AS", ",\ncm AS")
+
+CUSTOMER_REPEAT_RATE_SQL = with_star(
+    f"""
+, cm AS (
+    SELECT DISTINCT restaurant_name, customer_sk, CAST(year(order_day) * 100 + month(order_day) AS INTEGER) AS mk FROM fact
+),
+marked AS (
+    SELECT *, mk > min(mk) OVER (PARTITION BY restaurant_name, customer_sk) AS is_returning FROM cm
+)
+SELECT restaurant_name, CAST(mk // 100 AS INTEGER) AS year, CAST(mk % 100 AS INTEGER) AS month,
+       CAST(count(*) AS BIGINT) AS customers,
+       CAST(count(*) FILTER (WHERE is_returning) AS BIGINT) AS returning_customers,
+       CAST(count(*) FILTER (WHERE NOT is_returning) AS BIGINT) AS new_customers,
+       {pct_sql("count(*) FILTER (WHERE is_returning)", "count(*)")} AS returning_pct
+FROM marked
+GROUP BY restaurant_name, mk
+"""
+).replace("\n\n, cm AS", ",\ncm AS")

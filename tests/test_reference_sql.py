@@ -29,6 +29,7 @@ CASES = {
     "rating_distribution": star_sql.RATING_DISTRIBUTION_SQL,
     "restaurant_delivery_mix": star_sql.RESTAURANT_DELIVERY_MIX_SQL,
     "monthly_cohort_retention": star_sql.MONTHLY_COHORT_RETENTION_SQL,
+    "customer_repeat_rate": star_sql.CUSTOMER_REPEAT_RATE_SQL,
     "staging_quality": feed_sql.STAGING_QUALITY_SQL,
     "normalize_order_dates": feed_sql.NORMALIZE_ORDER_DATES_SQL,
     "required_field_nulls": feed_sql.REQUIRED_FIELD_NULLS_SQL,
