@@ -92,3 +92,17 @@ def test_bad_line_rejects_whole_file(spark):
     assert acc[("a.csv", 2)]["last_order_date"] is None
     assert acc[("a.csv", 3)]["gender"] == ""
     assert acc[("a.csv", 3)]["price"] == decimal.Decimal("10.50")
+
+
+def test_csv_files_read_with_declared_schema(spark, tmp_path):
+    from platewise.sources.csv_lines import read_feed_csv_files
+
+    header = ",".join(n for n, _ in FEED_COLUMNS)
+    good = 'C1,F,Adult,"Alton, North",O1,1/5/24,KFC,Burger,Fast Food,2,10.00,Card,3,,100,Active,,,Delivered'
+    bad = "C2,F,Adult,Alton,O2,1/5/24,KFC,Burger,Fast Food,2.5,10.00,Card,3,,100,Active,,,Delivered"
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "ok.csv").write_text("﻿" + header + "\n" + good + "\n" + good + "\n", encoding="utf-8")
+    (tmp_path / "in" / "bad.csv").write_text(header + "\n" + good + "\n" + bad + "\n", encoding="utf-8")
+    rows = read_feed_csv_files(spark, str(tmp_path / "in")).collect()
+    assert {r["source_file"] for r in rows} == {"ok.csv"}
+    assert len(rows) == 2 and rows[0]["city"] == "Alton, North" and rows[0]["quantity"] == 2

@@ -105,3 +105,16 @@ def test_rating_distribution(star):
         (4, 1, D("33.33"), 1, D("10.01"), 1),
         (1, 1, D("33.33"), 1, D("9.00"), 1),
     ]
+
+
+def test_fact_batch_with_dangling_key_is_rejected_before_writing(star, tmp_path):
+    from pyspark.sql import functions as F
+
+    from platewise.plans.store import TableStore
+    from platewise.plans.warehouse import LoadRejected, Warehouse, write_star
+
+    broken = Warehouse(**{**star.tables(), "dim_customer": star.dim_customer.filter(F.col("customer_id") != "C2")})
+    store = TableStore(star.fact_orders.sparkSession, str(tmp_path / "wh"))
+    with pytest.raises(LoadRejected):
+        write_star(store, broken)
+    assert not store.exists("fact_orders") and not store.exists("dim_customer")
