@@ -137,10 +137,6 @@ def post_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     return quality.post_load_audit(_star(spark, folder))
 
 
-def seeds_of(spark: SparkSession, folder: str):
-    return read_seeds(spark, folder)
-
-
 def normalize_order_dates(spark: SparkSession, folder: str) -> DataFrame:
     return staging.normalize_order_dates(read_order_feed(spark, folder))
 

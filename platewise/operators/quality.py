@@ -15,7 +15,7 @@ from platewise.functions.measures import MONEY, mean2
 from platewise.operators.arrivals import row_weight
 from platewise.operators.facts import replicate
 from platewise.operators.joins import bounded_broadcast
-from platewise.schema import CUSTOMER_VERSION_COLUMNS, FEED_WIDTHS, REQUIRED_FEED_FIELDS, STAR_REFERENCES
+from platewise.schema import CUSTOMER_VERSION_COLUMNS, FEED_WIDTHS, NATURAL_KEYS, REQUIRED_FEED_FIELDS, STAR_REFERENCES
 from platewise.sources.feed import Seeds
 
 
@@ -264,12 +264,29 @@ def check_unique(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
 
 
+def natural_key_duplicates(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per stored table, how many natural-key values occur on more than one row."""
+    out = None
+    for table, keys in NATURAL_KEYS.items():
+        if table not in tables:
+            continue
+        dupes = check_unique(tables[table], keys).agg(F.count(F.lit(1)).alias("duplicate_keys"))
+        one = dupes.select(F.lit(table).alias("table_name"), "duplicate_keys")
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
 def validate_facts(facts: DataFrame, tables: dict[str, DataFrame], required: list[str]) -> dict[str, int]:
-    """Counts of rule violations in a fact batch before it is written (all zero when valid)."""
+    """Counts of rule violations before a fact batch is written (all zero when valid):
+    nulls in required fact columns, repeated natural keys in the fact and every
+    dimension, and fact keys missing from their dimension."""
     nulls = facts.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required]).first().asDict()
-    dupes = check_unique(facts, ["order_id"]).count()
+    dupes = {
+        f"duplicate {r['table_name']} key": r["duplicate_keys"]
+        for r in natural_key_duplicates({**tables, "fact_orders": facts}).collect()
+    }
     refs = {
         row["edge"]: row["orphans"]
         for row in star_orphan_check({**tables, "fact_orders": facts}).filter(F.col("edge").startswith("fact.")).collect()
     }
-    return {**{f"null {k}": v for k, v in nulls.items()}, "duplicate order_id": dupes, **{f"orphan {k}": v for k, v in refs.items()}}
+    return {**{f"null {k}": v for k, v in nulls.items()}, **dupes, **{f"orphan {k}": v for k, v in refs.items()}}

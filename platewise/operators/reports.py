@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from platewise.functions.measures import MONEY, mean2, money_sum, pct, r2_ratio
 from platewise.operators.joins import bounded_broadcast
 
-FACT = "fact_orders"
-
 
 def _day_of_key(col: str) -> F.Column:
     """Calendar day of a yyyymmdd key."""

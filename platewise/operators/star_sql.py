@@ -62,8 +62,6 @@ def pct_sql(part: str, whole: str) -> str:
     return f"CAST(CAST((20000 * CAST({part} AS HUGEINT) + {w}) // (2 * {w}) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(5,2))"
 
 
-DAY = mdy_day_sql("order_date")
-
 # The first load of the feed into the star, as common table expressions:
 # versions -> arrivals -> customers, products -> resolved -> fact.
 STAR_CTES = f"""

@@ -192,10 +192,6 @@ def table_sizes(wh: Warehouse) -> DataFrame:
     return out
 
 
-def count_col(name: str) -> F.Column:
-    return F.count(F.lit(1)).alias(name)
-
-
 # ---- stored warehouse --------------------------------------------------------------------
 
 DIMENSION_WRITE_ORDER = [

@@ -205,7 +205,7 @@ NATURAL_KEYS: dict[str, list[str]] = {
     "fact_orders": ["order_id"],
 }
 
-# Foreign keys of the star: (child table, child column, parent table, parent column).
+# Foreign keys of the star: (edge name, child table, child column, parent table, parent column).
 STAR_REFERENCES: list[tuple[str, str, str, str, str]] = [
     ("fact.customer", "fact_orders", "customer_sk", "dim_customer", "customer_sk"),
     ("fact.restaurant", "fact_orders", "restaurant_sk", "dim_restaurant", "restaurant_sk"),

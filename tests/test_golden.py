@@ -118,3 +118,18 @@ def test_fact_batch_with_dangling_key_is_rejected_before_writing(star, tmp_path)
     with pytest.raises(LoadRejected):
         write_star(store, broken)
     assert not store.exists("fact_orders") and not store.exists("dim_customer")
+
+
+def test_quarantine_reasons_are_known_and_rows_balance(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from platewise.operators.facts import DROP_REASONS
+    from platewise.plans.warehouse import star_from_folder
+    from platewise.sources.feed import read_order_feed
+
+    folder = str(data_dir / "odd")
+    wh = star_from_folder(spark, folder)
+    reasons = {r["reason"] for r in wh.quarantine.select("reason").distinct().collect()}
+    assert reasons <= set(DROP_REASONS)
+    assert wh.fact_orders.count() + wh.quarantine.count() == read_order_feed(spark, folder).count()
+    assert wh.quarantine.filter(F.col("reason") == "repeat").count() > 0
