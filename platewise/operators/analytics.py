@@ -159,30 +159,29 @@ def customer_rfm_clusters(wh, k: int = 5, seed: int = 7, max_rounds: int = 100)
     """Five k-means segments of customers by recency, frequency and spend.
 
     Spark ML's k-means (k-means|| start) gives the first centres; Lloyd rounds then
-    continue - assign to the nearest centre, recompute the five means - until no
+    continue - recompute the five means of the current assignment, reassign - until no
     customer changes cluster, so every customer is nearest to its own cluster's mean.
-    Each round is one distributed pass; only the five centres reach the driver.
+    An assignment is a projection of the materialized features by the centres, so each
+    round is one aggregation plus one existence check; only the centres reach the driver.
     """
     features = materialize(rfm_features(wh))
     assembled = VectorAssembler(inputCols=RFM_FEATURES, outputCol="features").transform(features)
     for attempt in range(5):
         model = KMeans(k=k, seed=seed + attempt, maxIter=50, tol=0.0, featuresCol="features").fit(assembled)
         centers = [list(map(float, c)) for c in model.clusterCenters()]
-        assigned = features.withColumn("cluster", _nearest(centers))
         for _ in range(max_rounds):
+            assigned = features.withColumn("cluster", _nearest(centers))
             means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in RFM_FEATURES]).collect()
             if len(means) < k:
                 break
             by_id = {r["cluster"]: [r[c] for c in RFM_FEATURES] for r in means}
             new_centers = [by_id[j] for j in range(k)]
-            reassigned = materialize(features.withColumn("cluster", _nearest(new_centers)))
-            changed = reassigned.join(assigned.select("customer_id", F.col("cluster").alias("_old")), "customer_id").filter(
-                F.col("cluster") != F.col("_old")
-            )
-            assigned = reassigned
-            if changed.isEmpty():
-                return assigned.select("customer_id", "recency_days", "frequency", "monetary", F.col("cluster").cast("int"))
+            stable = features.filter(_nearest(centers) != _nearest(new_centers)).isEmpty()
             centers = new_centers
+            if stable:
+                return features.select(
+                    "customer_id", "recency_days", "frequency", "monetary", _nearest(centers).alias("cluster")
+                )
     raise RuntimeError("k-means did not reach a stable assignment with five non-empty clusters")
 
 
