@@ -230,7 +230,9 @@ def warehouse_entry(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
-    return wh_plan.build_star_schema(spark, folder, scratch_warehouse_root(spark), built=_star(spark, folder))
+    return wh_plan.build_star_schema(
+        spark, folder, scratch_warehouse_root(spark), built=_star(spark, folder), feed=wh_plan.counted_feed(spark, folder)
+    )
 
 
 def report_suite(spark: SparkSession, folder: str) -> DataFrame:

@@ -144,7 +144,9 @@ def stored_star_from_folder(spark: SparkSession, folder: str, warehouse_root: st
     done once per session; later calls return the same stored warehouse."""
     key = (spark.sparkContext.applicationId, folder.rstrip("/"))
     if key not in _STORED_CACHE:
-        build_star_schema(spark, folder, warehouse_root, built=star_from_folder(spark, folder))
+        build_star_schema(
+            spark, folder, warehouse_root, built=star_from_folder(spark, folder), feed=counted_feed(spark, folder)
+        )
         _STORED_CACHE[key] = TableStore(spark, warehouse_root)
     return _STORED_CACHE[key]
 
@@ -250,16 +252,18 @@ def build_star_schema(
     warehouse_root: str,
     as_of: dt.datetime = DEFAULT_AS_OF,
     built: Warehouse | None = None,
+    feed: DataFrame | None = None,
 ) -> DataFrame:
     """Whole first load: build the star from the staged feed, check it, write it, audit it.
 
     Returns one row per written table with its row count as read back. The staging
     quality counts and the post-load audit of the same data are stored next to the
     tables in ``load_checks``. ``built`` passes a star already built from the same
-    feed and load time (it is checked and written the same way).
+    feed and load time (it is checked and written the same way), ``feed`` the same
+    feed, raw or counted.
     """
     store = TableStore(spark, warehouse_root, register_catalog=True)
-    feed = read_order_feed(spark, feed_folder)
+    feed = feed if feed is not None else read_order_feed(spark, feed_folder)
     wh = built if built is not None else build_star(spark, feed, read_seeds(spark, feed_folder), as_of)
     write_star(store, wh, as_of)
     stored = read_star(store)
