@@ -163,7 +163,7 @@ def star_over_prior(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAU
 
 
 def fact_view(wh: Warehouse) -> DataFrame:
-    """Order facts with their descriptive columns, as the fact contract lists them."""
+    """Order facts with their descriptive columns (names instead of surrogate keys, plus the order day)."""
     return wh.fact_orders.select(
         "order_id",
         "customer_id",
