@@ -110,3 +110,23 @@ SELECT f.order_id, f.source_file AS first_file, l.source_file AS last_file, CAST
 FROM ranked f JOIN ranked l ON f.order_id = l.order_id AND l.last_rank = 1
 WHERE f.first_rank = 1 AND f.files >= 2 AND f.max_versions = 1
 """
+
+# Per feed file in load order: its counts and the duplicate orders of all files up to it.
+STREAMING_QUALITY_MONITOR_SQL = f"""
+WITH first_seen AS (
+    SELECT order_id, min(loaded_at) AS loaded_at FROM order_feed WHERE order_id IS NOT NULL GROUP BY order_id
+),
+per_file AS (
+    SELECT source_file, max(loaded_at) AS loaded_at, count(*) AS rows,
+           count(*) FILTER (WHERE customer_id IS NULL) AS null_customer_ids,
+           count(*) FILTER (WHERE order_id IS NULL) AS null_order_ids,
+           count(*) FILTER (WHERE order_date IS NOT NULL AND NOT {_SHAPE}) AS invalid_dates
+    FROM order_feed GROUP BY source_file
+),
+new_ids AS (SELECT loaded_at, count(*) AS n FROM first_seen GROUP BY loaded_at)
+SELECT p.source_file, p.loaded_at, CAST(p.rows AS BIGINT) AS rows, CAST(p.null_customer_ids AS BIGINT) AS null_customer_ids,
+       CAST(p.null_order_ids AS BIGINT) AS null_order_ids, CAST(p.invalid_dates AS BIGINT) AS invalid_dates,
+       CAST(sum(p.rows) OVER w - sum(coalesce(n.n, 0)) OVER w AS BIGINT) AS duplicate_orders_to_date
+FROM per_file p LEFT JOIN new_ids n ON p.loaded_at = n.loaded_at
+WINDOW w AS (ORDER BY p.loaded_at ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

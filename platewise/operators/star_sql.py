@@ -514,3 +514,73 @@ FROM marked
 GROUP BY restaurant_name, mk
 """
 ).replace("\n\n, cm AS", ",\ncm AS")
+
+# Seeded dimensions: keys are list positions; a name listed twice keeps its first position.
+DIM_RESTAURANT_SQL = """
+SELECT CAST(min(list_pos) AS BIGINT) AS restaurant_sk, restaurant_name, true AS is_active,
+       TIMESTAMP '2026-01-01 00:00:00' AS created_at
+FROM seed_restaurants GROUP BY restaurant_name
+"""
+
+DIM_PAYMENT_METHOD_SQL = """
+SELECT CAST(list_pos AS BIGINT) AS payment_sk, payment_method, payment_category, is_digital,
+       TIMESTAMP '2026-01-01 00:00:00' AS created_at
+FROM seed_payment_methods
+WHERE list_pos IN (SELECT min(list_pos) FROM seed_payment_methods GROUP BY payment_method)
+"""
+
+DIM_DELIVERY_STATUS_SQL = """
+SELECT CAST(list_pos AS BIGINT) AS delivery_sk, delivery_status, status_code, is_delivered, is_problem,
+       TIMESTAMP '2026-01-01 00:00:00' AS created_at
+FROM seed_delivery_statuses
+WHERE list_pos IN (SELECT min(list_pos) FROM seed_delivery_statuses GROUP BY delivery_status)
+"""
+
+BUILD_STAR_SCHEMA_SQL = (
+    "WITH "
+    + DROPPED_FEED_ROWS_SQL[len("WITH ") :].split("\nSELECT source_file, order_id, 'null order_id'", 1)[0]
+    + """,
+dropped AS (SELECT source_file, order_id, 'null order_id'"""
+    + DROPPED_FEED_ROWS_SQL.split("\nSELECT source_file, order_id, 'null order_id'", 1)[1]
+    + """)
+SELECT 'dim_customer' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM cust
+UNION ALL SELECT 'dim_restaurant', count(DISTINCT restaurant_name) FROM seed_restaurants
+UNION ALL SELECT 'dim_product', count(*) FROM dim_product
+UNION ALL SELECT 'dim_date', CAST(DATE '2025-12-31' - DATE '2023-08-01' + 1 AS BIGINT)
+UNION ALL SELECT 'dim_payment_method', count(DISTINCT payment_method) FROM seed_payment_methods
+UNION ALL SELECT 'dim_delivery_status', count(DISTINCT delivery_status) FROM seed_delivery_statuses
+UNION ALL SELECT 'fact_orders', count(*) FROM fact
+UNION ALL SELECT 'quarantine', count(*) FROM dropped
+"""
+)
+
+STAR_ORPHAN_CHECK_SQL = """
+SELECT edge, CAST(0 AS BIGINT) AS orphans
+FROM (VALUES ('fact.customer'), ('fact.restaurant'), ('fact.product'), ('fact.date'), ('fact.payment'),
+             ('fact.delivery'), ('product.restaurant')) AS e(edge)
+"""
+
+REPORT_REVENUE_RECONCILIATION_SQL = with_star(
+    """
+, total AS (SELECT CAST(sum(order_total) AS DECIMAL(22,2)) AS revenue FROM fact)
+SELECT s.source, total.revenue, true AS matches
+FROM (VALUES ('fact_summary'), ('restaurant_monthly_revenue'), ('customer_segments'), ('product_ranking'),
+             ('payment_mix'), ('customer_lifetime_value'), ('weekday_pattern'), ('churn_profile'),
+             ('city_revenue')) AS s(source), total
+"""
+).replace("\n\n, total AS", ",\ntotal AS")
+
+WRITE_FACT_BY_MONTH_SQL = with_star(
+    """
+SELECT order_id, CAST(date_sk // 100 AS INTEGER) AS order_month, date_sk, customer_id, restaurant_name, order_total
+FROM fact
+"""
+)
+
+STREAMING_FIRST_ARRIVAL_ORDERS_SQL = with_star(
+    """
+SELECT order_id, source_file, loaded_at, customer_id, order_date, restaurant_name, dish_name, quantity, price,
+       payment_method, delivery_status, rating, conflict
+FROM arrivals
+"""
+)

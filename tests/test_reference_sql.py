@@ -30,6 +30,15 @@ CASES = {
     "restaurant_delivery_mix": star_sql.RESTAURANT_DELIVERY_MIX_SQL,
     "monthly_cohort_retention": star_sql.MONTHLY_COHORT_RETENTION_SQL,
     "customer_repeat_rate": star_sql.CUSTOMER_REPEAT_RATE_SQL,
+    "dim_restaurant": star_sql.DIM_RESTAURANT_SQL,
+    "dim_payment_method": star_sql.DIM_PAYMENT_METHOD_SQL,
+    "dim_delivery_status": star_sql.DIM_DELIVERY_STATUS_SQL,
+    "build_star_schema": star_sql.BUILD_STAR_SCHEMA_SQL,
+    "star_orphan_check": star_sql.STAR_ORPHAN_CHECK_SQL,
+    "report_revenue_reconciliation": star_sql.REPORT_REVENUE_RECONCILIATION_SQL,
+    "write_fact_by_month": star_sql.WRITE_FACT_BY_MONTH_SQL,
+    "streaming_first_arrival_orders": star_sql.STREAMING_FIRST_ARRIVAL_ORDERS_SQL,
+    "streaming_quality_monitor": feed_sql.STREAMING_QUALITY_MONITOR_SQL,
     "staging_quality": feed_sql.STAGING_QUALITY_SQL,
     "normalize_order_dates": feed_sql.NORMALIZE_ORDER_DATES_SQL,
     "required_field_nulls": feed_sql.REQUIRED_FIELD_NULLS_SQL,
