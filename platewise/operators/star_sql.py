@@ -584,3 +584,95 @@ SELECT order_id, source_file, loaded_at, customer_id, order_date, restaurant_nam
 FROM arrivals
 """
 )
+
+# File-by-file load: an order loads from the earliest file in which its rows form one
+# version and it resolves, with a product visible from the first file that lists it.
+_INCREMENTAL_CTES = f"""
+pfv AS (
+    SELECT order_id, source_file, loaded_at, {_CONTENT_SQL}, count(*) AS n
+    FROM order_feed WHERE order_id IS NOT NULL GROUP BY ALL
+),
+single AS (
+    SELECT order_id, source_file, loaded_at FROM pfv GROUP BY order_id, source_file, loaded_at HAVING count(*) = 1
+),
+cand AS (
+    SELECT v.* FROM pfv v JOIN single s
+    ON v.order_id = s.order_id AND v.source_file = s.source_file AND v.loaded_at = s.loaded_at
+),
+prod_first AS (
+    SELECT f.dish_name, f.restaurant_name, min(f.loaded_at) AS available_from
+    FROM order_feed f JOIN seed_restaurants r ON f.restaurant_name = r.restaurant_name
+    WHERE f.dish_name IS NOT NULL AND f.category IS NOT NULL
+    GROUP BY f.dish_name, f.restaurant_name
+),
+resolvable AS (
+    SELECT c.*, {mdy_day_sql("c.order_date")} AS order_day
+    FROM cand c
+    JOIN seed_payment_methods pm ON c.payment_method = pm.payment_method
+    JOIN seed_delivery_statuses ds ON c.delivery_status = ds.delivery_status
+    JOIN prod_first p ON c.dish_name = p.dish_name AND c.restaurant_name = p.restaurant_name
+                      AND p.available_from <= c.loaded_at
+    WHERE c.customer_id IS NOT NULL AND c.quantity IS NOT NULL AND c.price IS NOT NULL
+),
+loaded AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY loaded_at) AS rn
+        FROM resolvable
+        WHERE order_day IS NOT NULL AND order_day BETWEEN DATE '2023-08-01' AND DATE '2025-12-31'
+    ) WHERE rn = 1
+),
+inc_fact AS (
+    SELECT order_id, customer_id, restaurant_name, dish_name, order_day, quantity, price AS unit_price,
+           CAST(round(quantity * price, 2) AS DECIMAL(12,2)) AS order_total, rating, delivery_status,
+           source_file, loaded_at
+    FROM loaded
+)
+"""
+
+INCREMENTAL_WAREHOUSE_LOAD_SQL = f"""
+WITH {_INCREMENTAL_CTES}
+SELECT order_id, customer_id, restaurant_name, dish_name, order_day, quantity, unit_price, order_total, rating,
+       delivery_status, source_file
+FROM inc_fact
+"""
+
+STREAMING_DAILY_RESTAURANT_REVENUE_SQL = f"""
+WITH {_INCREMENTAL_CTES}
+SELECT restaurant_name, order_day, CAST(count(*) AS BIGINT) AS orders, CAST(sum(quantity) AS BIGINT) AS items,
+       CAST(sum(order_total) AS DECIMAL(22,2)) AS revenue
+FROM inc_fact GROUP BY restaurant_name, order_day
+"""
+
+INCREMENTAL_MONTHLY_REVENUE_SQL = f"""
+WITH {_INCREMENTAL_CTES}
+SELECT restaurant_name, CAST(year(order_day) AS INTEGER) AS year, CAST(month(order_day) AS INTEGER) AS month,
+       rpad(monthname(order_day), 9, ' ') AS month_name,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS total_orders,
+       CAST(sum(quantity) AS BIGINT) AS total_items_sold,
+       CAST(sum(order_total) AS DECIMAL(22,2)) AS total_revenue,
+       {mean_cents_sql("unit_price")} AS avg_item_price,
+       {mean_int_sql("rating")} AS avg_customer_rating
+FROM inc_fact
+GROUP BY ALL
+ORDER BY year DESC, month DESC, total_revenue DESC, restaurant_name
+"""
+
+STREAMING_WATERMARKED_REVENUE_SQL = f"""
+WITH {_INCREMENTAL_CTES},
+files AS (SELECT loaded_at, max(order_day) AS file_max FROM inc_fact GROUP BY loaded_at),
+progress AS (
+    SELECT loaded_at,
+           max(file_max) OVER (ORDER BY loaded_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before
+    FROM files
+),
+marked AS (
+    SELECT f.*, (p.max_before IS NULL OR f.order_day >= p.max_before - 30) AS on_time
+    FROM inc_fact f JOIN progress p ON f.loaded_at = p.loaded_at
+)
+SELECT restaurant_name, CAST(year(order_day) AS INTEGER) AS year, CAST(month(order_day) AS INTEGER) AS month,
+       CAST(count(*) FILTER (WHERE on_time) AS BIGINT) AS orders,
+       CAST(coalesce(sum(order_total) FILTER (WHERE on_time), 0) AS DECIMAL(22,2)) AS revenue,
+       CAST(count(*) FILTER (WHERE NOT on_time) AS BIGINT) AS late_orders
+FROM marked
+GROUP BY ALL
+"""

@@ -51,6 +51,14 @@ CASES = {
     "order_revisions": feed_sql.ORDER_REVISIONS_SQL,
 }
 
+# File-by-file loads: slower (one commit per group of files), checked on the dirty tables.
+FILE_BY_FILE = {
+    "incremental_warehouse_load": star_sql.INCREMENTAL_WAREHOUSE_LOAD_SQL,
+    "incremental_monthly_revenue": star_sql.INCREMENTAL_MONTHLY_REVENUE_SQL,
+    "streaming_daily_restaurant_revenue": star_sql.STREAMING_DAILY_RESTAURANT_REVENUE_SQL,
+    "streaming_watermarked_revenue": star_sql.STREAMING_WATERMARKED_REVENUE_SQL,
+}
+
 # Reports whose row order is part of the result.
 ORDERED = {
     "restaurant_monthly_revenue",
@@ -77,3 +85,12 @@ def test_job_matches_reference_sql(spark, data_dir, scale, name):
     assert ok, why
     if name in ORDERED:
         assert got == expected
+
+
+@pytest.mark.parametrize("name", sorted(FILE_BY_FILE))
+def test_file_by_file_job_matches_reference_sql(spark, data_dir, name):
+    folder = data_dir / "odd"
+    got = rows(getattr(jobs, name)(spark, str(folder)).collect())
+    expected = rows(duck(folder).sql(FILE_BY_FILE[name]).fetchall())
+    ok, why = same_rows(got, expected)
+    assert ok, why
