@@ -676,3 +676,28 @@ SELECT restaurant_name, CAST(year(order_day) AS INTEGER) AS year, CAST(month(ord
 FROM marked
 GROUP BY ALL
 """
+
+# Each file upserts its customers with its own load time as the clock.
+STREAMING_CUSTOMER_UPSERT_SQL = f"""
+WITH {_CUSTOMER_VERSIONS},
+stamps AS (
+    SELECT customer_id, min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
+    FROM order_feed WHERE customer_id IS NOT NULL GROUP BY customer_id
+)
+SELECT p.customer_sk, p.customer_id,
+       CASE WHEN v.customer_id IS NULL THEN p.gender ELSE v.gender END AS gender,
+       CASE WHEN v.customer_id IS NULL THEN p.age_category ELSE v.age_category END AS age_category,
+       CASE WHEN v.customer_id IS NULL THEN p.city ELSE v.city END AS city,
+       CASE WHEN v.customer_id IS NULL THEN p.current_loyalty_points ELSE v.loyalty_points END AS current_loyalty_points,
+       CASE WHEN v.customer_id IS NULL THEN p.churn_status ELSE v.churned END AS churn_status,
+       p.is_active, p.effective_date, p.end_date, CAST(p.created_at AS TIMESTAMP) AS created_at,
+       CASE WHEN v.customer_id IS NULL THEN CAST(p.updated_at AS TIMESTAMP) ELSE s.last_loaded END AS updated_at
+FROM customer_dim_prior p LEFT JOIN cv v ON p.customer_id = v.customer_id
+LEFT JOIN stamps s ON p.customer_id = s.customer_id
+UNION ALL
+SELECT CAST((SELECT coalesce(max(customer_sk), 0) FROM customer_dim_prior) + row_number() OVER (ORDER BY v.customer_id) AS BIGINT),
+       v.customer_id, v.gender, v.age_category, v.city, v.loyalty_points, v.churned,
+       true, CAST(s.first_loaded AS DATE), DATE '9999-12-31', s.first_loaded, s.last_loaded
+FROM cv v JOIN stamps s ON v.customer_id = s.customer_id
+WHERE v.customer_id NOT IN (SELECT customer_id FROM customer_dim_prior)
+"""

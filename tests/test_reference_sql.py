@@ -57,6 +57,7 @@ FILE_BY_FILE = {
     "incremental_monthly_revenue": star_sql.INCREMENTAL_MONTHLY_REVENUE_SQL,
     "streaming_daily_restaurant_revenue": star_sql.STREAMING_DAILY_RESTAURANT_REVENUE_SQL,
     "streaming_watermarked_revenue": star_sql.STREAMING_WATERMARKED_REVENUE_SQL,
+    "streaming_customer_upsert": star_sql.STREAMING_CUSTOMER_UPSERT_SQL,
 }
 
 # Reports whose row order is part of the result.
