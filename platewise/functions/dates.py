@@ -81,3 +81,22 @@ def padded_month_name(day: Column) -> Column:
 def day_of_week_sunday0(day: Column) -> Column:
     """Weekday number with Sunday = 0 through Saturday = 6."""
     return F.dayofweek(day) - 1
+
+
+def ntz_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a timestamp without time zone.
+
+    Computed from the timestamp's own fields, so the session time zone never enters:
+    converting to a zoned timestamp would merge the hour a daylight-saving change skips.
+    """
+    days = F.datediff(F.to_date(ts), F.lit(dt.date(1970, 1, 1))).cast("long")
+    seconds = (F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)).cast("long")
+    return days * 86_400_000_000 + seconds * 1_000_000 + F.date_format(ts, "SSSSSS").cast("long")
+
+
+def ntz_literal(ts: dt.datetime) -> Column:
+    """A timestamp-without-time-zone literal with exactly the given wall-clock fields.
+
+    ``lit(datetime)`` would pass through the Python and session time zones.
+    """
+    return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

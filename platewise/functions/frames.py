@@ -7,6 +7,7 @@ without them.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,13 @@ def _ddl_columns(ddl: str) -> list[str]:
     return [f"CAST(NULL AS {p.strip().split(' ', 1)[1]}) AS {p.strip().split(' ', 1)[0]}" for p in parts]
 
 
+def _literal(value: object, dtype: T.DataType):
+    if isinstance(value, dt.datetime) and isinstance(dtype, T.TimestampNTZType):
+        # wall-clock text, so no time zone takes part
+        return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast(dtype)
+    return F.lit(value).cast(dtype)
+
+
 def empty_frame(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     """An empty DataFrame with ``schema``."""
     struct = _schema(spark, schema)
@@ -37,8 +45,6 @@ def literal_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType |
     struct = _schema(spark, schema)
     out = empty_frame(spark, struct)
     for row in rows:
-        one = spark.range(1).select(
-            *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, struct.fields, strict=True)]
-        )
+        one = spark.range(1).select(*[_literal(v, f.dataType).alias(f.name) for v, f in zip(row, struct.fields, strict=True)])
         out = out.unionByName(one)
     return out

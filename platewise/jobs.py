@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.functions.dates import ntz_literal
 from platewise.operators import analytics, arrivals, dimensions, quality, reports, staging
 from platewise.plans import incremental, reporting
 from platewise.plans import warehouse as wh_plan
@@ -207,7 +208,7 @@ def ingest_order_csv(spark: SparkSession, folder: str) -> DataFrame:
     parsed = materialize(csv_lines.parse_feed_lines(read_table(spark, folder, "feed_csv_lines")))
     store.write_snapshot("rejected_csv_files", csv_lines.rejected_files(parsed))
     accepted = csv_lines.accepted_rows(parsed)
-    staged = accepted.withColumn("loaded_at", F.lit(wh_plan.DEFAULT_AS_OF).cast("timestamp_ntz"))
+    staged = accepted.withColumn("loaded_at", ntz_literal(wh_plan.DEFAULT_AS_OF))
     store.append_batch("stg_orders", staging.stage_order_feed(staged), f"csv:{folder}")
     return accepted
 

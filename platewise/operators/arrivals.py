@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewise.functions.dates import ntz_micros
 from platewise.schema import FEED_NAMES
 
 # Feed columns other than the order id: equal content means an exact copy.
@@ -19,7 +20,7 @@ CONTENT_COLUMNS: list[str] = [c for c in FEED_NAMES if c != "order_id"]
 
 def load_order_key(loaded_at: str = "loaded_at") -> Column:
     """Microseconds of the load time, negated so that ``max`` picks the earliest file."""
-    return -F.unix_micros(F.col(loaded_at).cast("timestamp"))
+    return -ntz_micros(F.col(loaded_at))
 
 
 def feed_rows(feed: DataFrame) -> DataFrame:

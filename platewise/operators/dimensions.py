@@ -12,6 +12,7 @@ from platewise.functions.dates import (
     CALENDAR_START,
     date_key,
     day_of_week_sunday0,
+    ntz_literal,
     padded_day_name,
     padded_month_name,
 )
@@ -28,7 +29,7 @@ SEED_ROW_LIMIT = 10_000  # seed lists are literal lists; anything larger is not
 
 
 def _stamp(ts: dt.datetime) -> F.Column:
-    return F.lit(ts).cast("timestamp_ntz")
+    return ntz_literal(ts)
 
 
 def dim_restaurant(seeds: Seeds, load_time: dt.datetime, existing: DataFrame | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.dates import CALENDAR_END, CALENDAR_START, date_key, in_calendar, parse_mdy
+from platewise.functions.dates import CALENDAR_END, CALENDAR_START, date_key, in_calendar, ntz_literal, parse_mdy
 from platewise.operators.arrivals import feed_rows, first_arrivals
 from platewise.operators.keys import dense_keys
 from platewise.operators.joins import bounded_broadcast
@@ -98,7 +98,7 @@ def resolve_orders(orders: DataFrame, lookups: Lookups, seed_limit: int = 10_000
 def fact_columns(resolved: DataFrame, load_time: dt.datetime | None = None) -> DataFrame:
     """The fact row of each resolved order."""
     total = F.round(F.col("quantity") * F.col("price"), 2).cast("decimal(12,2)")
-    created = F.lit(load_time).cast("timestamp_ntz") if load_time else F.lit(None).cast("timestamp_ntz")
+    created = ntz_literal(load_time) if load_time else F.lit(None).cast("timestamp_ntz")
     return resolved.filter(F.col("reason").isNull()).select(
         "order_sk",
         "order_id",

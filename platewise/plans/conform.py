@@ -7,12 +7,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewise.functions.dates import ntz_literal
 from platewise.schema import COLUMN_DEFAULTS, STAGING_TABLES, WAREHOUSE_TABLES
 
 
 def _default(value: object, load_time: dt.datetime) -> Column:
     if value == "load_time":
-        return F.lit(load_time)
+        return ntz_literal(load_time)
     if value == "load_date":
         return F.lit(load_time.date())
     return F.lit(value)

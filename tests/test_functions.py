@@ -78,3 +78,21 @@ def test_conform_fills_defaults_only_for_omitted_columns(spark):
     assert row["created_at"] == at and row["gender"] is None
     explicit = spark.createDataFrame([(1, "C1", None)], "customer_sk bigint, customer_id string, current_loyalty_points int")
     assert conform(explicit, "dim_customer", at).first()["current_loyalty_points"] is None
+
+
+def test_stamps_and_load_order_ignore_the_session_time_zone(spark):
+    import datetime as dt
+
+    from platewise.functions.dates import ntz_literal, ntz_micros
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        stamps = ["2024-03-10 02:30:00.123456", "2024-03-10 03:30:00.5", "2023-06-07 02:12:34"]
+        df = spark.createDataFrame([(s,) for s in stamps], "s string").select(F.col("s").cast("timestamp_ntz").alias("t"))
+        got = [r[0] for r in df.select(ntz_micros(F.col("t"))).collect()]
+        epoch = dt.datetime(1970, 1, 1)
+        assert got == [round((dt.datetime.fromisoformat(s) - epoch) / dt.timedelta(microseconds=1)) for s in stamps]
+        assert spark.range(1).select(ntz_literal(dt.datetime(2026, 1, 1))).first()[0] == dt.datetime(2026, 1, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
