@@ -86,7 +86,7 @@ def _stored(spark: SparkSession, folder: str) -> TableStore:
 def first_arrival_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Insert-or-ignore by order id into a stored table; a rerun of the same feed adds nothing."""
     store = TableStore(spark, scratch_warehouse_root(spark))
-    arrivals_df = arrivals.first_arrival_orders(wh_plan.counted_feed(spark, folder))
+    arrivals_df = _star(spark, folder).arrivals.select(*arrivals.FIRST_ARRIVAL_COLUMNS)
     store.append_batch("first_arrivals", arrivals_df, f"feed:{folder}")
     return store.read("first_arrivals").select(*arrivals.FIRST_ARRIVAL_COLUMNS)
 

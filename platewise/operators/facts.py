@@ -203,4 +203,5 @@ def load_facts(
         F.col("_r"),
     ).drop("_r")
     quarantine = no_id.unionByName(repeats).unionByName(kept_row)
-    return FactLoad(facts=facts, quarantine=quarantine, arrivals=arrivals)
+    # the resolved orders hold every arrival column, already written once
+    return FactLoad(facts=facts, quarantine=quarantine, arrivals=resolved.drop("_pos"))

@@ -9,7 +9,7 @@ them runs once and a lost executor re-reads files instead of recomputing lineage
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, field, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,9 +56,11 @@ class Warehouse:
     dim_delivery_status: DataFrame
     fact_orders: DataFrame
     quarantine: DataFrame
+    # each first-arrived order with its lookups and failing reason (not a stored table)
+    arrivals: DataFrame | None = field(default=None, compare=False)
 
     def tables(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {f.name: getattr(self, f.name) for f in fields(self) if f.name != "arrivals"}
 
     def stored_fact(self) -> DataFrame:
         return self.fact_orders.select(*FACT_COLUMNS)
@@ -106,6 +108,7 @@ def build_star(
         dim_delivery_status=deliveries,
         fact_orders=facts,
         quarantine=quarantine,
+        arrivals=load.arrivals,
     )
 
 
