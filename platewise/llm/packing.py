@@ -9,6 +9,7 @@ squared fills, so the search ends; a sequence that empties is saved.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from itertools import combinations
 
@@ -23,7 +24,7 @@ CAPACITY = 4096
 END_ID = 1
 GROUP_ROWS = 65_536
 #: The search of a group ends once so many sequences in a row cannot be improved.
-PATIENCE = 50
+PATIENCE = 10
 
 
 def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -46,22 +47,29 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return [s for held in with_room.values() for s in held]
 
 
+def _combined(sequence: list[int], lengths: list[int], pieces: int) -> dict[int, tuple[int, ...]]:
+    """Every total that ``pieces`` pieces of a sequence can have, with pieces that have it."""
+    by_length: dict[int, list[int]] = defaultdict(list)
+    for i in sequence:
+        if len(by_length[lengths[i]]) < pieces:
+            by_length[lengths[i]].append(i)
+    few = [i for same in by_length.values() for i in same]
+    return {sum(lengths[i] for i in c): c for c in combinations(few, pieces)}
+
+
 def _exchange(giver: list[int], taker: list[int], room: int, lengths: list[int], lead: int) -> bool:
     """Shift tokens from ``giver`` to ``taker``, which has ``room`` left and is ``lead`` tokens fuller."""
     best, change = 0, None
-    for i in giver:  # a move
-        if best < lengths[i] <= room:
-            best, change = lengths[i], ((i,), ())
-    offers = [(lengths[i], (i,)) for i in giver] + [(lengths[i] + lengths[j], (i, j)) for i, j in combinations(giver, 2)]
-    for size, given in offers:  # one for one, two for one
-        for back in taker:
-            if best < size - lengths[back] <= room:
-                best, change = size - lengths[back], (given, (back,))
-    for given in giver:  # one for two
-        for back in combinations(taker, 2):
-            gain = lengths[given] - lengths[back[0]] - lengths[back[1]]
-            if best < gain <= room:
-                best, change = gain, ((given,), back)
+    # a move, one for one, two for one, one for two
+    for given_pieces, back_pieces in ((1, 0), (1, 1), (2, 1), (1, 2)):
+        given, back = _combined(giver, lengths, given_pieces), _combined(taker, lengths, back_pieces)
+        totals = sorted(back)
+        for size, pieces in given.items():
+            k = bisect_left(totals, size - room)  # the least to take back, for the largest gain
+            if k < len(totals) and best < size - totals[k]:
+                best, change = size - totals[k], (pieces, back[totals[k]])
+        if best == room:
+            break
     if change is None or best + lead <= 0:
         return False
     for i in change[0]:

@@ -6,6 +6,7 @@ import math
 import os
 import random
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -27,8 +28,13 @@ def _workers(spark):
     workers_import_package(spark)
 
 
+@lru_cache
+def _library():
+    return Tokenizer.from_file(default_tokenizer())
+
+
 def _library_ids(text):
-    return Tokenizer.from_file(default_tokenizer()).encode(text or "", add_special_tokens=False).ids
+    return _library().encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
