@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,18 +33,18 @@ def default_tokenizer() -> str:
 class WordIds(dict):
     """Word -> its ids as little-endian unsigned 32-bit integers; at most ``limit`` words are kept."""
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 500_000):
+    def __init__(self, tokenizer: Tokenizer, limit: int = 1_500_000):
         super().__init__()
         self.tokenizer, self.limit = tokenizer, limit
 
     def library(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(_CLOSING)
         if stem.isascii() and stem.isalpha() and stem.islower():
             if stem == word:
-                ids = np.array([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
+                ids = array("I", [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes()
             else:  # letters and the marks behind them are separate pieces
                 ids = self[stem] + self[word[len(stem) :]]
         else:
