@@ -17,6 +17,7 @@ from platewise.functions.dates import ntz_literal
 from platewise.operators import analytics, arrivals, dimensions, quality, reports, staging
 from platewise.plans import incremental, reporting
 from platewise.plans import warehouse as wh_plan
+from platewise.plans.conform import conform
 from platewise.plans.store import TableStore
 from platewise.session import checkpoint_dir, materialize
 from platewise.streaming import feed_stream
@@ -83,11 +84,11 @@ def _stored(spark: SparkSession, folder: str) -> TableStore:
     return wh_plan.stored_star_from_folder(spark, folder, scratch_warehouse_root(spark))
 
 
-def first_arrival_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Insert-or-ignore by order id into a stored table; a rerun of the same feed adds nothing."""
-    store = TableStore(spark, scratch_warehouse_root(spark))
+def first_arrival_orders(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Insert-or-ignore by order id into the table stored under ``warehouse`` (default: a new folder)."""
+    store = TableStore(spark, warehouse or scratch_warehouse_root(spark))
     arrivals_df = _star(spark, folder).arrivals.select(*arrivals.FIRST_ARRIVAL_COLUMNS)
-    store.append_batch("first_arrivals", arrivals_df, f"feed:{folder}")
+    store.append_new("first_arrivals", arrivals_df, ["order_id"])
     return store.read("first_arrivals").select(*arrivals.FIRST_ARRIVAL_COLUMNS)
 
 
@@ -101,16 +102,28 @@ def dropped_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(spark, folder).read("quarantine")
 
 
+def _seeded(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """Write a seeded dimension and read it back; only its seed list is needed."""
+    store = TableStore(spark, scratch_warehouse_root(spark))
+    store.write_snapshot(table, conform(rows, table, wh_plan.DEFAULT_AS_OF))
+    return store.read(table)
+
+
 def dim_restaurant(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored(spark, folder).read("dim_restaurant")
+    return _seeded(spark, "dim_restaurant", dimensions.dim_restaurant(read_seeds(spark, folder), wh_plan.DEFAULT_AS_OF))
 
 
 def dim_payment_method(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored(spark, folder).read("dim_payment_method")
+    return _seeded(spark, "dim_payment_method", dimensions.dim_payment_method(read_seeds(spark, folder), wh_plan.DEFAULT_AS_OF))
 
 
 def dim_delivery_status(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored(spark, folder).read("dim_delivery_status")
+    return _seeded(spark, "dim_delivery_status", dimensions.dim_delivery_status(read_seeds(spark, folder), wh_plan.DEFAULT_AS_OF))
+
+
+def daily_order_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Every day of the calendar with its orders and revenue."""
+    return reports.daily_order_calendar(_star(spark, folder))
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,7 +136,7 @@ def dim_product(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staging_quality(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.staging_quality(wh_plan.counted_feed(spark, folder))
+    return quality.staging_quality(read_order_feed(spark, folder))
 
 
 def dimension_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,23 +164,23 @@ def duplicate_order_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmatched_lookup_values(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.unmatched_lookup_values(wh_plan.counted_feed(spark, folder), read_seeds(spark, folder))
+    return quality.unmatched_lookup_values(read_order_feed(spark, folder), read_seeds(spark, folder))
 
 
 def column_bound_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.column_bound_violations(wh_plan.counted_feed(spark, folder))
+    return quality.column_bound_violations(read_order_feed(spark, folder))
 
 
 def customer_version_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.customer_version_conflicts(wh_plan.counted_feed(spark, folder))
+    return quality.customer_version_conflicts(read_order_feed(spark, folder))
 
 
 def product_category_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.product_category_conflicts(wh_plan.counted_feed(spark, folder), read_seeds(spark, folder))
+    return quality.product_category_conflicts(read_order_feed(spark, folder), read_seeds(spark, folder))
 
 
 def late_order_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.late_order_arrivals(wh_plan.counted_feed(spark, folder))
+    return quality.late_order_arrivals(read_order_feed(spark, folder))
 
 
 def order_revisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,10 +192,15 @@ def load_batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return quality.load_batch_reconciliation(wh_plan.counted_feed(spark, folder), star.fact_orders, star.quarantine)
 
 
-def stage_order_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the feed with fingerprints to the staging table (earlier batches are never rewritten)."""
-    store = TableStore(spark, scratch_warehouse_root(spark))
-    store.append_batch("stg_orders", staging.stage_order_feed(read_order_feed(spark, folder)), f"feed:{folder}")
+def quarantine_reason_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined rows per load day and reason, next to all rows staged that day."""
+    return quality.quarantine_reason_trend(read_order_feed(spark, folder), _star(spark, folder).quarantine)
+
+
+def stage_order_feed(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Append the feed's new rows with fingerprints to the staging table under ``warehouse`` (default: a new folder)."""
+    store = TableStore(spark, warehouse or scratch_warehouse_root(spark))
+    store.append_new("stg_orders", staging.stage_order_feed(read_order_feed(spark, folder)))
     return store.read("stg_orders").drop("batch")
 
 
@@ -202,14 +220,14 @@ def assign_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
 # ---- uploaded CSV files ----------------------------------------------------------------
 
 
-def ingest_order_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse uploaded CSV lines, record rejected files, and append accepted rows to staging."""
-    store = TableStore(spark, scratch_warehouse_root(spark))
+def ingest_order_csv(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Parse uploaded CSV lines, record rejected files, and append new accepted rows to staging."""
+    store = TableStore(spark, warehouse or scratch_warehouse_root(spark))
     parsed = materialize(csv_lines.parse_feed_lines(read_table(spark, folder, "feed_csv_lines")))
     store.write_snapshot("rejected_csv_files", csv_lines.rejected_files(parsed))
     accepted = csv_lines.accepted_rows(parsed)
     staged = accepted.withColumn("loaded_at", ntz_literal(wh_plan.DEFAULT_AS_OF))
-    store.append_batch("stg_orders", staging.stage_order_feed(staged), f"csv:{folder}")
+    store.append_new("stg_orders", staging.stage_order_feed(staged))
     return accepted
 
 
@@ -308,6 +326,7 @@ def incremental_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
         spark, scratch_warehouse_root(spark), read_seeds(spark, folder), read_prior_customers(spark, folder)
     )
     report = incremental.MonthlyRevenueMaintainer(loader)
+    report.refresh()  # what a stopped run has committed but not reported
     loader.run(read_order_feed(spark, folder), files_per_commit=FILES_PER_COMMIT, on_commit=report.refresh)
     return report.current()
 

@@ -10,22 +10,12 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-# Row counts already taken, by the plan's semantic hash. Inputs are immutable files
-# (source tables, written snapshots, materialized steps), so a plan's size is fixed.
-_SIZES: dict[int, int] = {}
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, known_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for a broadcast join only if it holds at most ``max_rows`` rows.
 
     ``known_rows`` skips the count when the size is fixed by construction. Otherwise
-    the rows are counted once per plan (one cheap job); a larger side is returned
-    unmarked and Spark plans a shuffle (sort-merge) join for it.
+    the rows are counted each time, since a table may have grown; a larger side is
+    returned unmarked and Spark plans a shuffle (sort-merge) join for it.
     """
-    rows = known_rows
-    if rows is None:
-        key = df.semanticHash()
-        if key not in _SIZES:
-            _SIZES[key] = df.count()
-        rows = _SIZES[key]
+    rows = df.count() if known_rows is None else known_rows
     return F.broadcast(df) if rows <= max_rows else df

@@ -253,6 +253,18 @@ def late_order_arrivals(feed: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_reason_trend(feed: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Per load day and reason: quarantined rows, all rows staged that day, and their share in percent."""
+    # every file has one load time
+    files = feed.groupBy("source_file").agg(F.to_date(F.max("loaded_at")).alias("load_date"), _rows(feed).alias("n"))
+    staged = files.groupBy("load_date").agg(F.sum("n").cast("bigint").alias("staged_rows"))
+    per_file = quarantine.groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("n"))
+    dropped = per_file.join(files.select("source_file", "load_date"), "source_file").groupBy("load_date", "reason")
+    dropped = dropped.agg(F.sum("n").alias("rows"))
+    share = F.round(F.lit(100).cast("decimal(3,0)") * F.col("rows").cast("decimal(15,0)") / F.col("staged_rows").cast("decimal(15,0)"), 2)
+    return dropped.join(staged, "load_date").select("load_date", "reason", "rows", "staged_rows", share.cast("decimal(5,2)").alias("pct_of_staged"))
+
+
 def check_not_null(df: DataFrame, cols: list[str], table: str) -> DataFrame:
     """Rows with a null in a required column, one row per (row, column)."""
     missing = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols]), lambda x: x.isNotNull())

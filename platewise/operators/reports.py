@@ -277,6 +277,14 @@ def churn_profile(wh) -> DataFrame:
     ).orderBy(F.desc("num_customers"), F.col("churn_status").asc_nulls_first())
 
 
+def daily_order_calendar(wh) -> DataFrame:
+    """Every calendar day with its orders and revenue; days without orders have 0 and null."""
+    per_day = wh.fact_orders.groupBy("date_sk").agg(_n("orders"), F.sum("order_total").cast("decimal(22,2)").alias("revenue"))
+    days = wh.dim_date.drop("created_at")
+    columns = ["calendar_date", "date_sk", *[c for c in days.columns if c not in ("calendar_date", "date_sk")]]
+    return days.join(per_day, "date_sk", "left").select(*columns, F.coalesce("orders", F.lit(0)).alias("orders"), "revenue")
+
+
 def city_revenue(wh) -> DataFrame:
     """Customers, orders, revenue, order value, rating and share of orders per city."""
     total = _total_facts(wh.fact_orders)

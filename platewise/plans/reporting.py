@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from platewise.functions.dates import MDY_SHAPE
 from platewise.functions.measures import MONEY
 from platewise.operators import quality, reports
-from platewise.plans.store import NAMESPACES, TableStore
+from platewise.plans.store import NAMESPACES, OWNED, TableStore
 from platewise.plans.warehouse import DEFAULT_AS_OF, Warehouse, read_star, star_from_folder, stored_star_from_folder
 
 # Reports whose revenue column must add up to the fact's total revenue.
@@ -101,7 +101,7 @@ def create_warehouse_tables(spark: SparkSession, warehouse_root: str) -> DataFra
         for table, schema in tables.items():
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {ns}.{table} ({_ddl(schema)}) USING parquet "
-                f"LOCATION '{root}/{ns}/{table}/base'"
+                f"LOCATION '{root}/{ns}/{table}/base' TBLPROPERTIES ('{OWNED}' = 'true')"
             )
     spark.sql(f"CREATE OR REPLACE VIEW staging.v_data_quality AS {STAGING_QUALITY_VIEW_SQL}")
     listing = []

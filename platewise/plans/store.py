@@ -33,6 +33,9 @@ COMMIT_SCHEMA = T.StructType(
     ]
 )
 
+# Table property that marks catalog tables as created here, so that only those are replaced.
+OWNED = "platewise.warehouse"
+
 NAMESPACES = {"staging": STAGING_TABLES, "warehouse": WAREHOUSE_TABLES}
 
 
@@ -156,16 +159,30 @@ class TableStore:
         self._point_catalog(table)
         return True
 
+    def append_new(self, table: str, df: DataFrame, keys: list[str] | None = None) -> None:
+        """Append the rows that are not stored yet: by ``keys``, or by all columns with repeated rows counted."""
+        if self.exists(table):
+            stored = self.read(table)
+            df = df.join(stored.select(*keys), keys, "left_anti") if keys else df.exceptAll(stored.select(*df.columns))
+        self.append_batch(table, df, uuid.uuid4().hex)
+
     # ---- catalog ----------------------------------------------------------------------
 
     def _point_catalog(self, table: str) -> None:
-        """Point the catalog table ``<namespace>.<table>`` at the table's current content."""
+        """Point the catalog table ``<namespace>.<table>`` at the table's current content.
+
+        A table of that name that no warehouse of this library created is left as it is.
+        """
         if not self.register_catalog:
             return
         paths = self.paths(table)
         ns = namespace_of(table)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {ns}.{table}")
+        if self.spark.catalog.tableExists(f"{ns}.{table}"):
+            properties = {r["key"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {ns}.{table}").collect()}
+            if OWNED not in properties:
+                return
+            self.spark.sql(f"DROP TABLE {ns}.{table}")
         if len(paths) == 1:
-            self.spark.sql(f"CREATE TABLE {ns}.{table} USING parquet LOCATION '{paths[0]}'")
+            self.spark.sql(f"CREATE TABLE {ns}.{table} USING parquet LOCATION '{paths[0]}' TBLPROPERTIES ('{OWNED}' = 'true')")
         # a table made of several appended batches is read through ``read`` instead

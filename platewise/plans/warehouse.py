@@ -31,7 +31,7 @@ from platewise.plans.conform import conform
 from platewise.plans.store import TableStore
 from platewise.schema import FACT_SCHEMA
 from platewise.session import materialize
-from platewise.sources.feed import Seeds, read_order_feed, read_prior_customers, read_seeds
+from platewise.sources.feed import Seeds, folder_state, read_order_feed, read_seeds
 
 # Load time used when a caller does not pass one: midnight after the calendar's last day.
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1, 0, 0, 0)
@@ -117,23 +117,23 @@ _ROWS_CACHE: dict[tuple, DataFrame] = {}
 
 
 def counted_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The feed of ``folder`` as distinct rows with multiplicity ``n``, written once per session.
+    """The feed of ``folder`` as distinct rows with multiplicity ``n``, written once per session and state of the folder.
 
     Checks that only count rows read this table instead of re-aggregating the raw feed.
     """
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), folder_state(spark, folder))
     if key not in _ROWS_CACHE:
         _ROWS_CACHE[key] = materialize(feed_rows(read_order_feed(spark, folder)))
     return _ROWS_CACHE[key]
 
 
 def star_from_folder(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> Warehouse:
-    """The star built from the feed and seed tables in ``folder``, built once per session.
+    """The star built from the feed and seed tables in ``folder``, built once per session and state of the folder.
 
     The tables behind the returned DataFrames live in the checkpoint folder, so reports
     run against the same materialized star instead of rebuilding it.
     """
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), as_of)
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), folder_state(spark, folder), as_of)
     if key not in _STAR_CACHE:
         _STAR_CACHE[key] = build_star(spark, counted_feed(spark, folder), read_seeds(spark, folder), as_of)
     return _STAR_CACHE[key]
@@ -145,7 +145,7 @@ _STORED_CACHE: dict[tuple, TableStore] = {}
 def stored_star_from_folder(spark: SparkSession, folder: str, warehouse_root: str) -> TableStore:
     """The first load of ``folder`` (checked, written and audited) under ``warehouse_root``,
     done once per session; later calls return the same stored warehouse."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), folder_state(spark, folder))
     if key not in _STORED_CACHE:
         build_star_schema(
             spark, folder, warehouse_root, built=star_from_folder(spark, folder), feed=counted_feed(spark, folder)
@@ -154,17 +154,6 @@ def stored_star_from_folder(spark: SparkSession, folder: str, warehouse_root: st
     return _STORED_CACHE[key]
 
 
-def star_over_prior(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> Warehouse:
-    """The star built on top of the stored customer dimension found in ``folder``."""
-    return build_star(
-        spark,
-        read_order_feed(spark, folder),
-        read_seeds(spark, folder),
-        as_of,
-        prior_customers=read_prior_customers(spark, folder),
-    )
-
-
 def fact_view(wh: Warehouse) -> DataFrame:
     """Order facts with their descriptive columns (names instead of surrogate keys, plus the order day)."""
     return wh.fact_orders.select(
@@ -279,14 +268,15 @@ def build_star_schema(
 def write_fact_by_month(spark: SparkSession, wh: Warehouse, warehouse_root: str) -> DataFrame:
     """Store the fact split by order month (date_sk div 100) and read it back.
 
-    Inside each month the rows are range-partitioned and sorted by customer and date,
-    so Parquet row-group statistics narrow customer-and-date lookups; restaurant-and-date
-    lookups prune by month folder and the date_sk statistics of each row group.
+    Inside each month the rows are range-partitioned by customer, date and restaurant and
+    sorted the same way, so the statistics of files and row groups narrow lookups by
+    customer or restaurant and date. A customer with very many orders in a month spans
+    several tasks.
     """
     store = TableStore(spark, warehouse_root)
     fact = wh.stored_fact().withColumn("order_month", (F.col("date_sk") / 100).cast("int"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = fact.repartitionByRange(parts, "order_month", "customer_sk").sortWithinPartitions(
+    laid_out = fact.repartitionByRange(parts, "order_month", "customer_sk", "date_sk", "restaurant_sk", "order_id").sortWithinPartitions(
         "customer_sk", "date_sk", "restaurant_sk"
     )
     store.write_snapshot("fact_orders_by_month", laid_out, partition_by=["order_month"])

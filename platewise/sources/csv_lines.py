@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from platewise.schema import FEED_COLUMNS, FEED_NAMES
+from platewise.session import materialize
 
 # A character that never occurs in the files stands for null, so that only unquoted
 # empty fields become null while a quoted empty field stays an empty string.
@@ -102,28 +103,13 @@ def ingest_csv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def read_feed_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """Read order CSV files at ``path`` with the declared schema, keeping only files that fully parse.
 
-    Spark's reader does not report line numbers, so this path accepts or rejects whole
-    files by the same rules but cannot say which line failed; callers that have the
-    lines (``feed_csv_lines``) use ``ingest_csv_lines`` for that. ``multiLine`` stays
-    off so large files split across tasks.
+    The files are read as text and go through the same parser as ``feed_csv_lines``. Spark's
+    text reader gives no line numbers; only the first line of each file, its header, is told
+    apart. Large files split across tasks.
     """
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in FEED_NAMES] + [T.StructField("_corrupt", T.StringType())])
-    raw = (
-        spark.read.schema(schema)
-        .options(**CSV_OPTIONS)
-        .option("header", "true")
-        .option("encoding", "UTF-8")
-        .csv(path)
-        .withColumn("source_file", F.col("_metadata.file_name"))
-    )
-    typed, oks = [], []
-    for name, dtype in FEED_COLUMNS:
-        value, ok = _typed(name, dtype, F.col(name))
-        typed.append(value)
-        oks.append(ok)
-    numbers_ok = oks[0]
-    for ok in oks[1:]:
-        numbers_ok = numbers_ok & ok
-    checked = raw.select("source_file", *typed, (F.col("_corrupt").isNull() & numbers_ok).alias("_ok"))
-    bad_files = checked.filter(~F.col("_ok")).select("source_file").distinct()
-    return checked.join(bad_files, "source_file", "left_anti").drop("_ok")
+    place = F.struct(F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("row"))
+    text = spark.read.option("lineSep", "\n").text(path)
+    lines = materialize(text.select(F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("line"), place.alias("place")))
+    headers = lines.groupBy("source_file").agg(F.min("place").alias("header"))
+    numbered = lines.join(headers, "source_file").withColumn("line_no", F.when(F.col("place") == F.col("header"), 1).otherwise(2))
+    return accepted_rows(parse_feed_lines(numbered)).drop("line_no")

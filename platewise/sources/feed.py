@@ -22,6 +22,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def folder_state(spark: SparkSession, folder: str) -> int:
+    """A number that changes when a file under ``folder`` is added, removed or rewritten."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return hash(tuple(sorted(found)))
+
+
 def read_order_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Staged order rows: the 19 feed columns plus loaded_at and source_file."""
     df = read_table(spark, folder, "order_feed")
