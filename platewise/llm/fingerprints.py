@@ -144,12 +144,13 @@ def edited_halves(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Columns: id, tie, next_id, next_tie, doc_id, text, edited. Of the next document only the part
     that is copied is moved.
     """
-    texts = docs.select(
-        _key(F.col(id_col)).alias("id"), F.xxhash64(text_col).alias("tie"), F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text")
-    )
+    keys = (_key(F.col(id_col)).alias("id"), F.xxhash64(text_col).alias("tie"))
+    texts = docs.select(*keys, F.coalesce(text_col, F.lit("")).alias("text"))
     order = materialize(neighbours(docs, id_col, text_col))
     half = F.floor(F.length("text") / 2).cast("int")
-    wanted = texts.join(order, ["id", "tie"]).groupBy("id", "tie", "next_id", "next_tie").agg(F.max(half).alias("half"))
+    halves = texts.select("id", "tie", half.alias("half")).distinct()
+    wanted = materialize(halves.join(order, ["id", "tie"]))
+    # both joins read the texts by the same keys and columns, so they are moved once
     source = texts.select(F.col("id").alias("next_id"), F.col("tie").alias("next_tie"), F.col("text").alias("source"))
     starts = (
         wanted.join(source, ["next_id", "next_tie"])
@@ -158,4 +159,6 @@ def edited_halves(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .agg(F.max("start").alias("start"))
     )
     edited = F.concat(F.left("text", F.length("text") - half), "start")
-    return texts.join(starts, ["id", "tie"]).select("id", "tie", "next_id", "next_tie", "doc_id", "text", edited.alias("edited"))
+    return texts.join(starts, ["id", "tie"]).select(
+        "id", "tie", "next_id", "next_tie", F.nullif("id", F.lit(-(2**63))).alias("doc_id"), "text", edited.alias("edited")
+    )
