@@ -19,7 +19,7 @@ from platewise.llm.support import unused_name
 
 #: A name that stands for every value without a weight of its own at its place in the tree.
 OTHERS = "*"
-SLICES = 65_536
+SLICES = 4_096
 
 
 def _children(tree: Mapping) -> dict[str, tuple[float, Mapping | None]]:
