@@ -8,14 +8,16 @@ not depend on the clock.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.dates import ntz_literal
-from platewise.operators import analytics, arrivals, dimensions, quality, reports, staging
-from platewise.plans import incremental, reporting
+from platewise.operators import analytics, arrivals, batch_checks, dimensions, history, purchases, quality, reports, staging
+from platewise.operators.keys import max_key
+from platewise.plans import incremental, replay, reporting
 from platewise.plans import warehouse as wh_plan
 from platewise.plans.conform import conform
 from platewise.plans.store import TableStore
@@ -387,3 +389,60 @@ def streaming_watermarked_revenue(spark: SparkSession, folder: str) -> DataFrame
 
 def customer_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.customer_repeat_rate(_star(spark, folder))
+
+
+# ---- customers, dishes and demand --------------------------------------------------------
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the dated versions of every customer's attributes and read them back."""
+    store = TableStore(spark, scratch_warehouse_root(spark))
+    store.write_snapshot("customer_history", history.customer_history(read_order_feed(spark, folder), read_prior_customers(spark, folder)))
+    return store.read("customer_history")
+
+
+def also_ordered_dishes(spark: SparkSession, folder: str) -> DataFrame:
+    return purchases.also_ordered_dishes(_star(spark, folder))
+
+
+FORECAST_START = dt.date(2025, 12, 4)
+
+
+def restaurant_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast the last four weeks of the calendar; the model and its error are stored next to the forecast."""
+    store = TableStore(spark, scratch_warehouse_root(spark))
+    forecast, model, errors = purchases.restaurant_demand_forecast(_star(spark, folder), FORECAST_START)
+    store.write_snapshot("demand_model", model)
+    store.write_snapshot("demand_forecast_errors", errors)
+    store.write_snapshot("demand_forecast", forecast)
+    return store.read("demand_forecast")
+
+
+# ---- before and after a load -------------------------------------------------------------
+
+
+def fact_batch_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return batch_checks.fact_batch_violations(wh_plan.counted_feed(spark, folder), _star(spark, folder))
+
+
+def replay_corrected_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Append orders that load after a spelling correction to the stored fact and take them out of the quarantine."""
+    star = _star(spark, folder)
+    load = replay.replay_corrected_orders(wh_plan.counted_feed(spark, folder), star, wh_plan.DEFAULT_AS_OF)
+    store = TableStore(spark, scratch_warehouse_root(spark))
+    store.write_snapshot("fact_orders", conform(star.fact_orders, "fact_orders", wh_plan.DEFAULT_AS_OF))
+    recovered = load.facts.withColumn("order_sk", F.col("order_sk") + max_key(star.fact_orders, "order_sk"))
+    store.append_new("fact_orders", conform(recovered, "fact_orders", wh_plan.DEFAULT_AS_OF), ["order_id"])
+    store.write_snapshot("quarantine", conform(load.quarantine, "quarantine", wh_plan.DEFAULT_AS_OF))
+    return load.facts.select(
+        "order_id",
+        "source_file",
+        "customer_id",
+        "restaurant_name",
+        "dish_name",
+        "payment_method",
+        "delivery_status",
+        "order_day",
+        "quantity",
+        "order_total",
+    )

@@ -35,12 +35,21 @@ DROP_REASONS: list[str] = [
     "date outside calendar",
     "null quantity",
     "null price",
+    "order_total overflow",
 ]
 
+# Smallest order total that no longer fits its column.
+TOTAL_LIMIT = 10_000_000_000
+
 # Rows produced per generated chunk when a group of identical rows is listed row by row.
 REPLICATE_CHUNK = 100_000
 
 
+def total_overflows(quantity: Column, price: Column) -> Column:
+    """Whether quantity * price is too large for the fact's order_total."""
+    return F.abs(quantity * price) >= TOTAL_LIMIT
+
+
 @dataclass
 class Lookups:
     """The dimensions a fact load resolves against."""
@@ -91,6 +100,7 @@ def resolve_orders(orders: DataFrame, lookups: Lookups, seed_limit: int = 10_000
         .when(~in_calendar(F.col("order_day"), lookups.calendar_start, lookups.calendar_end), "date outside calendar")
         .when(F.col("quantity").isNull(), "null quantity")
         .when(F.col("price").isNull(), "null price")
+        .when(total_overflows(F.col("quantity"), F.col("price")), "order_total overflow")
     )
     return joined.withColumn("reason", reason)
 

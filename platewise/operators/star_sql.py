@@ -11,6 +11,8 @@ of cents S over n values is sign(S) * ((2|S| + n) div 2n) cents.
 
 from __future__ import annotations
 
+from platewise.operators.batch_checks import FACT_BATCH_VIOLATIONS_BODY
+from platewise.operators.purchases import ALSO_ORDERED_DISHES_BODY
 from platewise.schema import FEED_NAMES
 
 _CONTENT = [c for c in FEED_NAMES if c != "order_id"]
@@ -130,6 +132,7 @@ reasoned AS (
         WHEN order_day < DATE '2023-08-01' OR order_day > DATE '2025-12-31' THEN 'date outside calendar'
         WHEN quantity IS NULL THEN 'null quantity'
         WHEN price IS NULL THEN 'null price'
+        WHEN abs(CAST(quantity AS DECIMAL(18,0)) * price) >= 10000000000 THEN 'order_total overflow'
     END AS reason
     FROM resolved
 ),
@@ -701,3 +704,30 @@ SELECT CAST((SELECT coalesce(max(customer_sk), 0) FROM customer_dim_prior) + row
 FROM cv v JOIN stamps s ON v.customer_id = s.customer_id
 WHERE v.customer_id NOT IN (SELECT customer_id FROM customer_dim_prior)
 """
+
+ALSO_ORDERED_DISHES_SQL = f"WITH {STAR_CTES}{ALSO_ORDERED_DISHES_BODY}"
+FACT_BATCH_VIOLATIONS_SQL = f"WITH {STAR_CTES}" + FACT_BATCH_VIOLATIONS_BODY.replace("DAY_OF_ORDER", mdy_day_sql("f.order_date"))
+
+
+def _replay_sql() -> str:
+    """The star over the feed with corrected lookup values, less the orders that load without the correction."""
+    fixed = {
+        c: f"CASE WHEN f.{c} IN (SELECT {c} FROM {t}) THEN f.{c} ELSE coalesce((SELECT min({c}) FROM {t} "
+        f"WHERE lower(trim({t}.{c}, ' ')) = lower(trim(f.{c}, ' ')) HAVING count(*) = 1), f.{c}) END AS {c}"
+        for c, t in (
+            ("restaurant_name", "seed_restaurants"),
+            ("payment_method", "seed_payment_methods"),
+            ("delivery_status", "seed_delivery_statuses"),
+        )
+    }
+    corrected = f"corrected AS (SELECT f.* REPLACE ({', '.join(fixed.values())}) FROM order_feed f)"
+    star = STAR_CTES.replace("order_feed", "corrected")
+    return f"""
+WITH {corrected}, {star}
+SELECT order_id, source_file, customer_id, restaurant_name, dish_name, payment_method, delivery_status, order_day,
+       quantity, order_total
+FROM fact WHERE order_id NOT IN (SELECT order_id FROM (WITH {STAR_CTES} SELECT order_id FROM fact))
+"""
+
+
+REPLAY_CORRECTED_ORDERS_SQL = _replay_sql()
