@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from platewise.llm.support import unused_name
+from platewise.session import materialize
 
 #: A name that stands for every value without a weight of its own at its place in the tree.
 OTHERS = "*"
@@ -102,7 +103,10 @@ def mix(
     """
     leaf, size, draw, epoch = (unused_name(docs, n) for n in ("_leaf", "_size", "_draw", "epoch"))
     held = docs.withColumn(leaf, _leaf(levels, weights)).withColumn(size, tokens.cast("long")).where(F.col(leaf).isNotNull())
-    totals = {tuple(r[0].split("\n")): r[1] or 0 for r in held.groupBy(leaf).agg(F.sum(size)).collect()}
+    ids = [F.col(id_col)]
+    # the totals of the leaves add up from those of the first epoch's slices, so sizes are measured once for both
+    slices = materialize(_slice_totals(held, ids, leaf, size, seed))
+    totals = {tuple(r[0].split("\n")): r[1] or 0 for r in slices.groupBy("leaf").agg(F.sum("tokens")).collect()}
     room = {path: totals.get(path, 0) * max_epochs for path in leaf_paths(weights)}
     targets = share_out(budget_share * sum(totals.values()), weights, room)
 
@@ -113,23 +117,39 @@ def mix(
         need = {"\n".join(p): round(n) for p, n in need.items() if n > 0.5}
         if not need and e:
             break
-        rows = _prefixes(held, need, [F.col(id_col)], leaf, size, draw, seed + e).withColumn(epoch, F.lit(e))
+        if e:
+            slices = _slice_totals(held, ids, leaf, size, seed + e)
+        rows = _prefixes(held, slices, need, ids, leaf, size, draw, seed + e).withColumn(epoch, F.lit(e))
         out = rows if out is None else out.unionByName(rows)
     return out.drop(leaf, size)
 
 
-def _prefixes(held: DataFrame, need: dict[str, int], ids: list[Column], leaf: str, size: str, draw: str, seed: int) -> DataFrame:
+def _order(ids: list[Column], seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), *ids, F.hash(F.lit(seed), *ids))
+
+
+def _slice(order: Column) -> Column:
+    return F.pmod(F.shiftright(order, 40), F.lit(SLICES))
+
+
+def _slice_totals(held: DataFrame, ids: list[Column], leaf: str, size: str, seed: int) -> DataFrame:
+    """(leaf, slice, tokens) of one seeded order."""
+    return held.groupBy(F.col(leaf).alias("leaf"), _slice(_order(ids, seed)).alias("slice")).agg(F.sum(size).alias("tokens"))
+
+
+def _prefixes(
+    held: DataFrame, slices: DataFrame, need: dict[str, int], ids: list[Column], leaf: str, size: str, draw: str, seed: int
+) -> DataFrame:
     """Rows of each leaf in seeded order, as long as their sizes add up to at most ``need``."""
-    order = F.xxhash64(F.lit(seed), *ids, F.hash(F.lit(seed), *ids))
-    held = held.withColumn(draw, order)
-    piece = F.pmod(F.shiftright(draw, 40), F.lit(SLICES))
+    held = held.withColumn(draw, _order(ids, seed))
+    piece = _slice(F.col(draw))
     wanted = F.lit(0).cast("long")
     for path, tokens in need.items():
-        wanted = F.when(F.col(leaf) == path, F.lit(tokens)).otherwise(wanted)
-    slices = held.groupBy(F.col(leaf).alias("leaf"), piece.alias("slice")).agg(F.sum(size).alias("tokens"), F.first(wanted).alias("wanted"))
+        wanted = F.when(F.col("leaf") == path, F.lit(tokens)).otherwise(wanted)
     before = F.sum("tokens").over(Window.partitionBy("leaf").orderBy("slice")) - F.col("tokens")
     ends = (
         slices.withColumn("before", before)
+        .withColumn("wanted", wanted)
         .where("before <= wanted")
         .groupBy("leaf")
         .agg(F.max_by(F.struct("slice", "before", "tokens", "wanted"), "slice").alias("end"))
