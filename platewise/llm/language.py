@@ -29,7 +29,8 @@ _NOT_LETTERS = re.compile(r"[\W\d_]+")
 def letters_of(text: str | None) -> bytes:
     """The words of a text in lower case, single-spaced; nothing if it has no letter."""
     words = _NOT_LETTERS.sub(" ", (text or "").lower()).strip()
-    return f" {words} ".encode() if words else b""
+    # signs such as fractions count as word characters, too
+    return f" {words} ".encode() if any(map(str.isalpha, words)) else b""
 
 
 def learn_dictionaries(
