@@ -9,7 +9,6 @@ not depend on the clock.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +16,11 @@ from pyspark.sql import functions as F
 from platewise.functions.dates import ntz_literal
 from platewise.operators import analytics, arrivals, batch_checks, dimensions, history, purchases, quality, reports, staging
 from platewise.operators.keys import max_key
-from platewise.plans import incremental, replay, reporting
+from platewise.plans import incremental, replay, reporting, uploads
 from platewise.plans import warehouse as wh_plan
 from platewise.plans.conform import conform
 from platewise.plans.store import TableStore
-from platewise.session import checkpoint_dir, materialize
+from platewise.session import materialize, work_folder
 from platewise.streaming import feed_stream
 from platewise.sources import csv_lines
 from platewise.sources.feed import read_order_feed, read_prior_customers, read_seeds, read_table
@@ -238,12 +237,44 @@ def rejected_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     return rejected
 
 
+UPLOAD_TIME = wh_plan.DEFAULT_AS_OF + dt.timedelta(days=1)
+
+
+def load_csv_uploads(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Load the uploaded CSV files as a second batch onto the warehouse built from the feed; returns the facts added.
+
+    ``warehouse`` names a stored warehouse to load into; where it holds no facts yet, or none is
+    named, the feed is loaded first.
+    """
+    root = warehouse or scratch_warehouse_root(spark)
+    store = TableStore(spark, root)
+    if not store.exists("fact_orders"):
+        wh_plan.write_star(store, _star(spark, folder))
+    accepted = ingest_order_csv(spark, folder, root)
+    return uploads.load_second_batch(store, accepted.drop("line_no"), "uploaded order files", UPLOAD_TIME).select(
+        "order_id",
+        "customer_id",
+        "new_customer",
+        "restaurant_name",
+        "dish_name",
+        "category",
+        "payment_method",
+        "delivery_status",
+        "order_day",
+        "date_sk",
+        "quantity",
+        "unit_price",
+        "order_total",
+        "rating",
+    )
+
+
 # ---- stored warehouse ------------------------------------------------------------------
 
 
 def scratch_warehouse_root(spark: SparkSession) -> str:
     """A new warehouse folder under the shared checkpoint folder, one per call."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/warehouse-{uuid.uuid4().hex}"
+    return work_folder(spark, "warehouse")
 
 
 def warehouse_entry(spark: SparkSession, folder: str) -> DataFrame:

@@ -147,42 +147,45 @@ def rfm_features(wh, reference_day: dt.date = RFM_REFERENCE_DAY) -> DataFrame:
     )
 
 
+def _distances(centers: list[list[float]]) -> Column:
+    """Squared Euclidean distance to each centre."""
+    return F.array(*[sum((F.col(c) - F.lit(float(ctr[i]))) ** 2 for i, c in enumerate(RFM_FEATURES)) for ctr in centers])
+
+
 def _nearest(centers: list[list[float]]) -> Column:
-    """Index of the nearest centre (squared Euclidean distance; ties go to the lower index)."""
-    dists = F.array(
-        *[sum((F.col(c) - F.lit(float(ctr[i]))) ** 2 for i, c in enumerate(RFM_FEATURES)) for ctr in centers]
-    )
+    """Index of the nearest centre; ties go to the lower index."""
+    dists = _distances(centers)
     return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
 
 
-def customer_rfm_clusters(wh, k: int = 5, seed: int = 7, max_rounds: int = 100) -> DataFrame:
+def customer_rfm_clusters(wh, k: int = 5, seed: int = 7, tolerance: float = 1e-6) -> DataFrame:
     """Five k-means segments of customers by recency, frequency and spend.
 
     Spark ML's k-means (k-means|| start) gives the first centres; Lloyd rounds then
-    continue - recompute the five means of the current assignment, reassign - until no
-    customer changes cluster, so every customer is nearest to its own cluster's mean.
-    An assignment is a projection of the materialized features by the centres, so each
-    round is one aggregation plus one existence check; only the centres reach the driver.
+    continue until every customer is, within ``tolerance``, nearest to the mean of its own
+    cluster. A cluster that runs empty starts anew at the customer farthest from all
+    centres. An assignment is a projection of the materialized features by the centres, so
+    each round is one aggregation plus one existence check; only the centres reach the driver.
     """
     features = materialize(rfm_features(wh))
     assembled = VectorAssembler(inputCols=RFM_FEATURES, outputCol="features").transform(features)
-    for attempt in range(5):
-        model = KMeans(k=k, seed=seed + attempt, maxIter=50, tol=0.0, featuresCol="features").fit(assembled)
-        centers = [list(map(float, c)) for c in model.clusterCenters()]
-        for _ in range(max_rounds):
-            assigned = features.withColumn("cluster", _nearest(centers))
-            means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in RFM_FEATURES]).collect()
-            if len(means) < k:
-                break
-            by_id = {r["cluster"]: [r[c] for c in RFM_FEATURES] for r in means}
-            new_centers = [by_id[j] for j in range(k)]
-            stable = features.filter(_nearest(centers) != _nearest(new_centers)).isEmpty()
-            centers = new_centers
-            if stable:
-                return features.select(
-                    "customer_id", "recency_days", "frequency", "monetary", _nearest(centers).alias("cluster")
-                )
-    raise RuntimeError("k-means did not reach a stable assignment with five non-empty clusters")
+    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="features").fit(assembled)
+    centers = [list(map(float, c)) for c in model.clusterCenters()]
+    if len(centers) < k:
+        raise ValueError(f"fewer than {k} different customers")
+    while True:
+        own = _nearest(centers)
+        means = features.groupBy(own.alias("cluster")).agg(*[F.avg(c).alias(c) for c in RFM_FEATURES]).collect()
+        by_id = {r["cluster"]: [r[c] for c in RFM_FEATURES] for r in means}
+        if len(by_id) < k:
+            farthest = features.agg(F.max_by(F.struct(*RFM_FEATURES), F.array_min(_distances(centers)))).first()[0]
+            centers[min(set(range(k)) - set(by_id))] = list(farthest)
+            continue
+        new_centers = [by_id[j] for j in range(k)]
+        dists = _distances(new_centers)
+        if features.filter(F.element_at(dists, own + 1) > F.array_min(dists) * (1 + tolerance)).isEmpty():
+            return features.select("customer_id", "recency_days", "frequency", "monetary", own.alias("cluster"))
+        centers = new_centers
 
 
 # ---- churn ---------------------------------------------------------------------------------

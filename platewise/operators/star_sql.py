@@ -731,3 +731,34 @@ FROM fact WHERE order_id NOT IN (SELECT order_id FROM (WITH {STAR_CTES} SELECT o
 
 
 REPLAY_CORRECTED_ORDERS_SQL = _replay_sql()
+
+# Facts that uploaded rows (table ``uploads``, the 19 feed columns) add to the star of the feed.
+UPLOADED_ORDERS_SQL = with_star(
+    f""",
+fresh AS (
+    SELECT order_id, {_CONTENT_SQL}, count(*) OVER (PARTITION BY order_id) AS versions
+    FROM (SELECT DISTINCT order_id, {_CONTENT_SQL} FROM uploads)
+    WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM fact)
+),
+all_products AS (
+    SELECT dish_name, restaurant_name, category FROM prod
+    UNION ALL
+    SELECT u.dish_name, u.restaurant_name, min(u.category)
+    FROM uploads u
+    WHERE u.dish_name IS NOT NULL AND u.category IS NOT NULL
+      AND u.restaurant_name IN (SELECT restaurant_name FROM seed_restaurants)
+      AND NOT EXISTS (SELECT 1 FROM prod p WHERE p.dish_name = u.dish_name AND p.restaurant_name = u.restaurant_name)
+    GROUP BY u.dish_name, u.restaurant_name
+),
+dated AS (SELECT *, {mdy_day_sql("order_date")} AS order_day FROM fresh WHERE versions = 1)
+SELECT d.order_id, d.customer_id, d.customer_id NOT IN (SELECT customer_id FROM cust) AS new_customer,
+       d.restaurant_name, d.dish_name, p.category, d.payment_method, d.delivery_status, d.order_day,
+       CAST(strftime(d.order_day, '%Y%m%d') AS INTEGER) AS date_sk, d.quantity, d.price AS unit_price,
+       CAST(round(d.quantity * d.price, 2) AS DECIMAL(12,2)) AS order_total, d.rating
+FROM dated d JOIN all_products p ON d.dish_name = p.dish_name AND d.restaurant_name = p.restaurant_name
+WHERE d.customer_id IS NOT NULL AND d.quantity IS NOT NULL AND d.price IS NOT NULL
+  AND d.payment_method IN (SELECT payment_method FROM seed_payment_methods)
+  AND d.delivery_status IN (SELECT delivery_status FROM seed_delivery_statuses)
+  AND d.order_day BETWEEN DATE '2023-08-01' AND DATE '2025-12-31'
+"""
+)

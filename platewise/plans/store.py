@@ -120,10 +120,14 @@ class TableStore:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        if len(paths) > 1:
-            # appended batches are folders batch=<id> under the table folder
-            reader = reader.option("basePath", self.location(table))
-        return reader.parquet(*paths)
+        if len(paths) == 1:
+            return reader.parquet(paths[0])
+        whole = [p for p in paths if "/batch=" not in p.removeprefix(self.location(table))]
+        parts = [reader.parquet(*whole)] if whole else []
+        # appended batches are folders batch=<id> under the table folder
+        reader = reader.option("basePath", self.location(table))
+        parts.append(reader.parquet(*[p for p in paths if p not in whole]).drop("batch"))
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def write_snapshot(
         self, table: str, df: DataFrame, partition_by: list[str] | None = None, note: str | None = None

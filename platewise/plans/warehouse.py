@@ -30,7 +30,7 @@ from platewise.operators.quality import post_load_audit, staging_quality, valida
 from platewise.plans.conform import conform
 from platewise.plans.store import TableStore
 from platewise.schema import FACT_SCHEMA
-from platewise.session import materialize
+from platewise.session import materialize, work_id
 from platewise.sources.feed import Seeds, folder_state, read_order_feed, read_seeds
 
 # Load time used when a caller does not pass one: midnight after the calendar's last day.
@@ -121,7 +121,7 @@ def counted_feed(spark: SparkSession, folder: str) -> DataFrame:
 
     Checks that only count rows read this table instead of re-aggregating the raw feed.
     """
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), folder_state(spark, folder))
+    key = (work_id(spark), folder.rstrip("/"), folder_state(spark, folder))
     if key not in _ROWS_CACHE:
         _ROWS_CACHE[key] = materialize(feed_rows(read_order_feed(spark, folder)))
     return _ROWS_CACHE[key]
@@ -133,7 +133,7 @@ def star_from_folder(spark: SparkSession, folder: str, as_of: dt.datetime = DEFA
     The tables behind the returned DataFrames live in the checkpoint folder, so reports
     run against the same materialized star instead of rebuilding it.
     """
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), folder_state(spark, folder), as_of)
+    key = (work_id(spark), folder.rstrip("/"), folder_state(spark, folder), as_of)
     if key not in _STAR_CACHE:
         _STAR_CACHE[key] = build_star(spark, counted_feed(spark, folder), read_seeds(spark, folder), as_of)
     return _STAR_CACHE[key]
@@ -145,7 +145,7 @@ _STORED_CACHE: dict[tuple, TableStore] = {}
 def stored_star_from_folder(spark: SparkSession, folder: str, warehouse_root: str) -> TableStore:
     """The first load of ``folder`` (checked, written and audited) under ``warehouse_root``,
     done once per session; later calls return the same stored warehouse."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), folder_state(spark, folder))
+    key = (work_id(spark), folder.rstrip("/"), folder_state(spark, folder))
     if key not in _STORED_CACHE:
         build_star_schema(
             spark, folder, warehouse_root, built=star_from_folder(spark, folder), feed=counted_feed(spark, folder)

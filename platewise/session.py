@@ -54,6 +54,36 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or path
 
 
+# Folders with intermediate data of this process, by application, and how often they were removed.
+_work_folders: dict[str, list[str]] = {}
+_removals = 0
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """An unused folder for intermediate data in the shared checkpoint folder; ``remove_work`` deletes it."""
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    _work_folders.setdefault(spark.sparkContext.applicationId, []).append(path)
+    return path
+
+
+def work_id(spark: SparkSession) -> tuple[str, int]:
+    """Changes when intermediate data is removed; caches of DataFrames that read such data use it as a key."""
+    return spark.sparkContext.applicationId, _removals
+
+
+def remove_work(spark: SparkSession) -> None:
+    """Delete all intermediate data that this process wrote in the session.
+
+    Results returned before read that data, so store or collect them first. Later jobs build
+    what they need anew.
+    """
+    global _removals
+    _removals += 1
+    for folder in _work_folders.pop(spark.sparkContext.applicationId, []):
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and return a DataFrame reading it.
 
@@ -63,6 +93,6 @@ def materialize(df: DataFrame) -> DataFrame:
     unless cached. Reading back also gets column pruning and row-group statistics.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    path = work_folder(spark, "table")
     df.write.parquet(path)
     return spark.read.parquet(path)
