@@ -11,14 +11,6 @@ from typing import BinaryIO
 
 import numpy as np
 import pyarrow.fs as pafs
-from pyspark.sql import SparkSession
-
-from platewise.session import checkpoint_dir
-
-
-def new_folder(spark: SparkSession, name: str) -> str:
-    """An unused folder in the session's shared folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def create(folder: str, suffix: str) -> tuple[str, BinaryIO]:

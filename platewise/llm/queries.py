@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from platewise.functions.frames import literal_rows
 from platewise.llm import fingerprints, language, mixing, packing, personal_data, token_files, warc
-from platewise.llm.files import new_folder
 from platewise.llm.near_vectors import near_vectors
 from platewise.llm.simhash import near_duplicates
 from platewise.llm.support import workers_import_package
 from platewise.llm.tokens import default_tokenizer
 from platewise.llm.url_rules import judge_urls
-from platewise.session import materialize
+from platewise.session import materialize, work_folder
 
 #: Sources by kind, then language. The large crawl gets a third of the tokens, the others share the rest.
 MIX_WEIGHTS = {
@@ -76,7 +75,7 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page written to web archives and read back from them."""
     pages = table(spark, folder, "pages")
-    archives = warc.write_archives(pages, new_folder(spark, "archives"))
+    archives = warc.write_archives(pages, work_folder(spark, "archives"))
     return warc.read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
@@ -121,7 +120,7 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 def tokenize_to_files(spark: SparkSession, folder: str) -> DataFrame:
     """Token files of all documents, read back."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    parts = token_files.write_token_files(docs, new_folder(spark, "tokens"), default_tokenizer())
+    parts = token_files.write_token_files(docs, work_folder(spark, "tokens"), default_tokenizer())
     return token_files.read_token_files(parts).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
