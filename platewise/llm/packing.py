@@ -2,17 +2,20 @@
 
 Documents go into as few sequences as possible. Each group of pieces is placed best-fit
 first; while more sequences are in use than the tokens need, a local search works on the
-sequences that still have room. It empties the least filled one into the others by moving
-a piece, exchanging one piece for one, or one for two. Every step raises the sum of the
-squared fills, so the search ends; a sequence that empties is saved.
+sequences that still have room. It shifts tokens between two of them by moving a piece,
+exchanging one piece for one, or one for two. Every step raises the sum of the squared
+fills, so the search ends; a sequence that empties is saved. The search stops early only
+at the least possible number of sequences, else when no two sequences can be improved.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections import defaultdict
+from heapq import heappop, heappush
 from itertools import combinations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +26,6 @@ from platewise.session import materialize
 CAPACITY = 4096
 END_ID = 1
 GROUP_ROWS = 65_536
-#: The search of a group ends once so many sequences in a row cannot be improved.
-PATIENCE = 10
 
 
 def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -81,31 +82,125 @@ def _exchange(giver: list[int], taker: list[int], room: int, lengths: list[int],
     return True
 
 
-def local_search(sequences: list[list[int]], lengths: list[int], capacity: int, patience: int = PATIENCE) -> list[list[int]]:
+class _Partners:
+    """The kinds of sequences with room, searched all at once for one to exchange pieces with.
+
+    A kind is the sorted lengths of a sequence. Every total of no, one or two of its pieces
+    has an entry in flat arrays: number of the kind, pieces, total, and fill of the kind.
+    """
+
+    def __init__(self, capacity: int) -> None:
+        self.capacity = capacity
+        self.places: dict[tuple[int, ...], slice] = {}
+        self.kinds: list[tuple[int, ...]] = []
+        self.entries = np.zeros((4, 1024), np.int64)
+        self.used = self.unused = 0
+
+    def add(self, kind: tuple[int, ...]) -> None:
+        totals = [(n, total) for n in (0, 1, 2) for total in _combined(range(len(kind)), kind, n)]
+        end = self.used + len(totals)
+        while end > self.entries.shape[1]:
+            self.entries = np.concatenate([self.entries, np.zeros_like(self.entries)], axis=1)
+        self.places[kind] = place = slice(self.used, end)
+        self.entries[0, place], self.entries[3, place] = len(self.kinds), sum(kind)
+        self.entries[1:3, place] = np.array(totals).T
+        self.kinds.append(kind)
+        self.used = end
+
+    def remove(self, kind: tuple[int, ...]) -> None:
+        place = self.places.pop(kind)
+        self.entries[3, place] = self.capacity  # a full sequence has no part in any exchange
+        self.unused += place.stop - place.start
+        if self.unused > 1024 + self.used // 2:
+            kinds, self.places, self.kinds, self.used, self.unused = list(self.places), {}, [], 0, 0
+            for other in kinds:
+                self.add(other)
+
+    def best(self, kind: tuple[int, ...], alone: bool) -> tuple[tuple[int, ...], bool] | None:
+        """The kind whose exchange with ``kind`` raises the squared fills most, and whether it takes the tokens."""
+        place, capacity, fill = self.places[kind], self.capacity, sum(kind)
+        number, pieces, total, fills = self.entries[:, : self.used]
+        own_pieces, own_total = pieces[place], total[place]
+        far = 2 * capacity + 1
+
+        def at_most(choice: np.ndarray) -> np.ndarray:
+            table = np.full(capacity + 1, -far)
+            table[own_total[choice]] = own_total[choice]
+            return np.maximum.accumulate(table)
+
+        def at_least(choice: np.ndarray) -> np.ndarray:
+            table = np.full(capacity + 1, far)
+            table[own_total[choice]] = own_total[choice]
+            return np.minimum.accumulate(table[::-1])[::-1]
+
+        single = pieces == 1
+        limit = total + capacity - fills
+        given = np.where(single, at_most(own_pieces > 0)[limit], at_most(own_pieces == 1)[limit]) - total
+        least = np.maximum(total - (capacity - fill), 0)
+        taken = total - np.where(single, at_least(own_pieces >= 0)[least], at_least(own_pieces == 1)[least])
+        taken[pieces == 0] = 0
+        best, found = 0, None
+        for gain, lead, takes in ((given, fills - fill, True), (taken, fill - fills, False)):
+            worth = np.where((gain > 0) & (gain + lead > 0), gain * (gain + lead), 0)
+            if alone:
+                worth[place] = 0
+            k = int(worth.argmax())
+            if worth[k] > best:
+                best, found = worth[k], (self.kinds[number[k]], takes)
+        return found
+
+
+def local_search(sequences: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
     """Fewer sequences with the same pieces, if exchanges between those with room can empty some."""
-    fewest = -(-sum(lengths) // capacity)
-    fill = lambda s: sum(lengths[i] for i in s)
-    done = [s for s in sequences if fill(s) == capacity]
-    roomy = sorted((s for s in sequences if fill(s) < capacity), key=fill)
-    aside: list[list[int]] = []  # those that could not be improved since the last change
-    while len(done) + len(roomy) + len(aside) > fewest and len(roomy) > 1 and len(aside) < patience:
-        giver, improved, tried = roomy[0], False, set()
-        for taker in reversed(roomy[1:] + aside):
-            kind = tuple(sorted(lengths[i] for i in taker))
-            if kind in tried:
-                continue
-            tried.add(kind)
-            while giver and _exchange(giver, taker, capacity - fill(taker), lengths, fill(taker) - fill(giver)):
-                improved = True
-            if not giver:
-                break
-        if improved:
-            rest, aside = [s for s in roomy + aside if s], []
-            done += [s for s in rest if fill(s) == capacity]
-            roomy = sorted((s for s in rest if fill(s) < capacity), key=fill)
+    fewest = max(1, -(-sum(lengths) // capacity))
+    if len(sequences) <= fewest:
+        return sequences
+    done: list[list[int]] = []
+    empty: list[int] = []  # pieces of length 0 from sequences that hold nothing else
+    roomy: dict[tuple[int, ...], list[list[int]]] = {}
+    waiting: list[tuple[int, tuple[int, ...]]] = []  # kinds not tried since they came up, least filled first
+    partners = _Partners(capacity)
+
+    def put(sequence: list[int]) -> int:
+        """File a sequence under its kind; 1 if it holds tokens, else 0."""
+        kind = tuple(sorted(lengths[i] for i in sequence))
+        fill = sum(kind)
+        if fill == 0:
+            empty.extend(sequence)
+        elif fill == capacity:
+            done.append(sequence)
         else:
-            aside.append(roomy.pop(0))
-    return done + roomy + aside
+            if kind not in roomy:
+                roomy[kind] = []
+                partners.add(kind)
+            roomy[kind].append(sequence)
+            if len(roomy[kind]) <= 2:  # the second can be exchanged with the first
+                heappush(waiting, (fill, kind))
+        return int(fill > 0)
+
+    def take(kind: tuple[int, ...]) -> list[int]:
+        sequence = roomy[kind].pop()
+        if not roomy[kind]:
+            del roomy[kind]
+            partners.remove(kind)
+        return sequence
+
+    count = sum(map(put, sequences))
+    while waiting and count > fewest:
+        fill, kind = heappop(waiting)
+        found = partners.best(kind, len(roomy[kind]) == 1) if kind in roomy else None
+        if found is None:
+            continue
+        other, takes = found
+        giver, taker = (take(kind), take(other)) if takes else (take(other), take(kind))
+        lead = sum(other) - fill if takes else fill - sum(other)
+        _exchange(giver, taker, capacity - (sum(other) if takes else fill), lengths, lead)
+        count += put(giver) + put(taker) - 2
+        if kind in roomy:
+            heappush(waiting, (fill, kind))
+    out = done + [s for same in roomy.values() for s in same]
+    out[0].extend(empty)
+    return out
 
 
 def pack(pieces: DataFrame, length_col: str = "length", capacity: int = CAPACITY, group_rows: int = GROUP_ROWS) -> DataFrame:

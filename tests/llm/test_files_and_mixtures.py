@@ -100,6 +100,14 @@ def test_local_search_saves_a_sequence():
     assert len(after) == 3 and sorted(i for s in after for i in s) == list(range(7))
 
 
+def test_local_search_goes_on_behind_sequences_that_cannot_be_improved():
+    lengths = [3000] * 12 + [1638] * 600 + [1229] * 1200  # 1638 + 1229 + 1229 fill a sequence
+    start = packing.best_fit(lengths, 4096)
+    after = packing.local_search(start, lengths, 4096)
+    assert len(after) == 612 and sorted(i for s in after for i in s) == list(range(len(lengths)))
+    assert all(sum(lengths[i] for i in s) <= 4096 for s in after)
+
+
 def test_packing_keeps_every_token_once(spark):
     rng = random.Random(9)
     texts = [*ODD_TEXTS, None, *(" ".join(rng.choice(["cat", "dog."]) for _ in range(rng.randrange(1, 400))) for _ in range(300)), "long " * 1000]
