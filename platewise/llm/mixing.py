@@ -62,23 +62,30 @@ def share_out(budget: float, tree: Mapping, room: Mapping[tuple[str, ...], float
 
 
 def _leaf(levels: list[Column], tree: Mapping) -> Column:
-    """The leaf path of a row, joined by line breaks; null where the tree has no place for it."""
+    """The number of a row's leaf in ``leaf_paths``; null where the tree has no place for it."""
+    numbers = {path: i for i, path in enumerate(leaf_paths(tree))}
 
     def at(depth: int, node: Mapping, above: tuple[str, ...]) -> Column:
-        children, value = _children(node), F.coalesce(levels[depth].cast("string"), F.lit(""))
-        choice = F.lit(None).cast("string")
-        if OTHERS in children:
-            below = children[OTHERS][1]
-            choice = at(depth + 1, below, (*above, OTHERS)) if below else F.lit("\n".join((*above, OTHERS)))
-        for name, (_, below) in children.items():
-            if name != OTHERS:
-                path = (*above, name)
-                choice = F.when(value == name, at(depth + 1, below, path) if below else F.lit("\n".join(path))).otherwise(choice)
-        return choice
+        value, choices = F.coalesce(levels[depth].cast("string"), F.lit("")), F.when(F.lit(False), F.lit(None).cast("int"))
+        others = F.lit(None).cast("int")
+        for name, (_, below) in _children(node).items():
+            path = (*above, name)
+            choice = at(depth + 1, below, path) if below else F.lit(numbers[path])
+            if name == OTHERS:
+                others = choice
+            else:
+                choices = choices.when(value == name, choice)
+        return choices.otherwise(others)
 
     return at(0, tree, ())
 
 
+def _of_leaf(leaf: Column, values: Mapping[int, int], default: int) -> Column:
+    """The value of a row's leaf, or ``default``."""
+    known = F.create_map(*(F.lit(x) for pair in values.items() for x in pair)).cast("map<int,bigint>")
+    return F.coalesce(F.try_element_at(known, leaf), F.lit(default).cast("long"))
+
+
 def mix(
     docs: DataFrame,
     weights: Mapping,
@@ -106,15 +113,16 @@ def mix(
     ids = [F.col(id_col)]
     # the totals of the leaves add up from those of the first epoch's slices, so sizes are measured once for both
     slices = materialize(_slice_totals(held, ids, leaf, size, seed))
-    totals = {tuple(r[0].split("\n")): r[1] or 0 for r in slices.groupBy("leaf").agg(F.sum("tokens")).collect()}
-    room = {path: totals.get(path, 0) * max_epochs for path in leaf_paths(weights)}
+    paths = leaf_paths(weights)
+    totals = {paths[r[0]]: r[1] or 0 for r in slices.groupBy("leaf").agg(F.sum("tokens")).collect()}
+    room = {path: totals.get(path, 0) * max_epochs for path in paths}
     targets = share_out(budget_share * sum(totals.values()), weights, room)
 
     out = None
     for e in range(max_epochs):
         # tokens that this epoch still has to give, for the leaves that reach it
-        need = {p: min(t - e * totals.get(p, 0), totals.get(p, 0)) for p, t in targets.items()}
-        need = {"\n".join(p): round(n) for p, n in need.items() if n > 0.5}
+        need = {i: min(targets[p] - e * totals.get(p, 0), totals.get(p, 0)) for i, p in enumerate(paths)}
+        need = {i: round(n) for i, n in need.items() if n > 0.5}
         if not need and e:
             break
         if e:
@@ -138,28 +146,23 @@ def _slice_totals(held: DataFrame, ids: list[Column], leaf: str, size: str, seed
 
 
 def _prefixes(
-    held: DataFrame, slices: DataFrame, need: dict[str, int], ids: list[Column], leaf: str, size: str, draw: str, seed: int
+    held: DataFrame, slices: DataFrame, need: dict[int, int], ids: list[Column], leaf: str, size: str, draw: str, seed: int
 ) -> DataFrame:
     """Rows of each leaf in seeded order, as long as their sizes add up to at most ``need``."""
     held = held.withColumn(draw, _order(ids, seed))
     piece = _slice(F.col(draw))
-    wanted = F.lit(0).cast("long")
-    for path, tokens in need.items():
-        wanted = F.when(F.col("leaf") == path, F.lit(tokens)).otherwise(wanted)
     before = F.sum("tokens").over(Window.partitionBy("leaf").orderBy("slice")) - F.col("tokens")
     ends = (
         slices.withColumn("before", before)
-        .withColumn("wanted", wanted)
+        .withColumn("wanted", _of_leaf(F.col("leaf"), need, 0))
         .where("before <= wanted")
         .groupBy("leaf")
         .agg(F.max_by(F.struct("slice", "before", "tokens", "wanted"), "slice").alias("end"))
         .select("leaf", "end.*")
         .collect()
     )
-    last, left = F.lit(-1), F.lit(0).cast("long")
-    for r in ends:
-        last = F.when(F.col(leaf) == r["leaf"], F.lit(r["slice"])).otherwise(last)
-        left = F.when(F.col(leaf) == r["leaf"], F.lit(r["wanted"] - r["before"])).otherwise(left)
+    last = _of_leaf(F.col(leaf), {r["leaf"]: r["slice"] for r in ends}, -1)
+    left = _of_leaf(F.col(leaf), {r["leaf"]: r["wanted"] - r["before"] for r in ends}, 0)
     whole = held.where(piece < last)
     partial = held.where(piece == last)
     taken = F.sum(size).over(Window.partitionBy(leaf).orderBy(draw, *ids).rowsBetween(Window.unboundedPreceding, 0))

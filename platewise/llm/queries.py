@@ -19,11 +19,13 @@ from platewise.llm.tokens import default_tokenizer
 from platewise.llm.url_rules import judge_urls
 from platewise.session import materialize, work_folder
 
-#: Sources by kind, then language. The large crawl gets a third of the tokens, the others share the rest.
+#: Kinds of source, then languages. Crawls get a third of the tokens, the other sources share the rest.
 MIX_WEIGHTS = {
-    "crawl": (1.0, {"en": (5.0, {"src0": 1.0}), mixing.OTHERS: (5.0, {"src0": 1.0})}),
-    "curated": (2.0, {"en": (6.0, {mixing.OTHERS: 1.0}), "de": (1.5, {mixing.OTHERS: 1.0}), mixing.OTHERS: (2.5, {mixing.OTHERS: 1.0})}),
+    "crawl": (1.0, {"en": 5.0, mixing.OTHERS: 5.0}),
+    "curated": (2.0, {"en": 6.0, "de": 1.5, mixing.OTHERS: 2.5}),
 }
+#: A source with more than so many times the documents of an average one counts as a crawl.
+CRAWL_SIZE = 3
 
 #: (host, path, verdict)
 URL_RULES = [
@@ -60,15 +62,22 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def kind_of_source(source: Column) -> Column:
-    return F.when(source == "src0", "crawl").otherwise("curated")
+def source_mixture(docs: DataFrame) -> tuple[dict, list[Column]]:
+    """Weights and levels for ``mixing.mix``: ``MIX_WEIGHTS``, and below each language equal weights for all sources."""
+    source = F.coalesce("source", F.lit(""))
+    sizes = {r[0]: r[1] for r in docs.groupBy(source).count().collect()}
+    crawls = [s for s, rows in sizes.items() if rows * len(sizes) > CRAWL_SIZE * sum(sizes.values())]
+    members = {"crawl": dict.fromkeys(crawls, 1.0), "curated": {s: 1.0 for s in sizes if s not in crawls}}
+    weights = {
+        kind: (weight, {lang: (share, members[kind]) for lang, share in languages.items()}) for kind, (weight, languages) in MIX_WEIGHTS.items()
+    }
+    return weights, [F.when(source.isin(crawls), "crawl").otherwise("curated"), F.col("lang"), source]
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents of a mixture with set weights for kinds of source and languages, short ones repeated once."""
+    """Documents of a mixture with set weights for kinds of source, languages and sources, short ones repeated once."""
     docs = table(spark, folder, "documents")
-    levels = [kind_of_source(F.col("source")), F.col("lang"), F.col("source")]
-    mixed = mixing.mix(docs, MIX_WEIGHTS, levels, mixing.word_count(F.col("text")), max_epochs=2)
+    mixed = mixing.mix(docs, *source_mixture(docs), mixing.word_count(F.col("text")), max_epochs=2)
     return mixed.select("doc_id", "lang", "source", mixing.word_count(F.col("text")).alias("n_words"), "epoch")
 
 
