@@ -37,6 +37,10 @@ _NUMBERS = (
     r"(?<![0-9])[0-9]{2,6}+(?:[ ./-][0-9]{2,7}+){1,5}+(?![0-9])",
     r"\(?[0-9]{2,5}\)?[ /.-]{1,2}[0-9]{2,5}(?:[ .-][0-9]{2,5}){0,3}+(?![0-9])",
 )
+#: Groups of digits in a row, of which any part can be a number of its own.
+_RUN = r"\(?(?<![0-9])[0-9]{2,7}+(?![0-9])\)?(?:[ ./-]{1,2}\(?[0-9]{2,7}+(?![0-9])\)?)++"
+_GROUP = r"\(?[0-9]++\)?"
+_RUN_DIGITS = (9, 19)
 _SPELT_OUT = r"(?i)(?<![a-z0-9._-])[a-z0-9._-]{2,40}+ ?(?:\(at\)|\[at\]|@| at ) ?[a-z0-9-]{2,40}+(?: ?(?:\(dot\)|\[dot\]|\.| dot ) ?[a-z0-9-]{2,20}+){1,3}+"
 # texts without these are not searched at all
 _SOME_NUMBER = r"[0-9]{2}[ ()./-]{0,3}[0-9]{2}"
@@ -56,11 +60,15 @@ def _features(span: Column) -> dict[str, Column]:
         "length": F.length(match),
         "groups": F.size(groups),
         "longest_group": F.array_max(F.transform(groups, F.length)),
+        "last_group": F.length(F.regexp_extract(match, "[0-9]*$", 0)),
+        "separators": F.size(F.array_distinct(F.regexp_extract_all(match, F.lit("[ ./-]"), F.lit(0)))),
+        "neighbours": span["before"].rlike(r"[0-9]\)?[ ./-]{1,2}$").cast("int") + span["after"].rlike(r"^[ ./-]\(?[0-9]").cast("int"),
         "checksum": F.coalesce(F.call_function("luhn_check", _digits(span)), F.lit(False)),
         "bracket": match.startswith("("),
         "points": F.length(match) - F.length(F.replace(match, F.lit("."), F.lit(""))),
         "touches": span["before"].rlike(r"[\p{L}\p{N}_.,/=-]$") | span["after"].rlike(r"^(?:[\p{L}\p{N}_=-]|[.,/][0-9])"),
         "date": match.rlike(r"^(?:19|20)[0-9]{2}[-./ ]?(?:0[1-9]|1[0-2])[-./ ]?(?:[0-2][0-9]|3[01])|^[0-3]?[0-9][-./][01]?[0-9][-./](?:19|20)[0-9]{2}"),
+        "years": match.rlike("^(?:(?:19|20)[0-9]{2}[-./ ]?){2,}$"),
         "phone_word": _word_before(span, "tel|phone|call|fax|mobil|cell|dial|sms|ring"),
         "card_word": _word_before(span, "card|visa|credit|debit|account|konto|carte|tarjeta"),
         "mail_word": _word_before(span, "mail|contact|write|reach|message"),
@@ -105,10 +113,27 @@ def usual_spans(text: Column) -> Column:
     )
 
 
+def _parts(run: Column) -> Column:
+    """Spans of two and more consecutive groups of a run that have as many digits as a phone or card number."""
+
+    def from_group(groups: Column, first: Column, i: Column) -> Column:
+        def upto(last: Column) -> Column:
+            match = F.substring(run["match"], first["start"] + 1, last["end"] - first["start"])
+            start, end = run["start"] + first["start"], run["start"] + last["end"]
+            return F.struct(run["kind"].alias("kind"), start.alias("start"), end.alias("end"), match.alias("match"))
+
+        # a group has two digits at least
+        following = F.slice(groups, i + 2, F.lit(_RUN_DIGITS[1] // 2 - 1))
+        return F.filter(F.transform(following, upto), lambda s: F.length(_digits(s)).between(*_RUN_DIGITS))
+
+    return bound(_found(run["match"], _GROUP, ""), lambda groups: F.flatten(F.transform(groups, lambda g, i: from_group(groups, g, i))))
+
+
 def candidates(text: Column) -> Column:
     """Overlapping proposals with the features that the trees read."""
     none = F.array().cast(_SPAN)
-    numbers = F.when(text.rlike(_SOME_NUMBER), F.array_distinct(F.concat(*(_found(text, p, "") for p in _NUMBERS)))).otherwise(none)
+    parts = F.flatten(F.transform(_found(text, _RUN, ""), _parts))
+    numbers = F.when(text.rlike(_SOME_NUMBER), F.array_distinct(F.concat(*(_found(text, p, "") for p in _NUMBERS), parts))).otherwise(none)
     proposed = F.concat(numbers, F.when(text.rlike(_SOME_ADDRESS), _found(text, _SPELT_OUT, "")).otherwise(none))
 
     def described(span: Column) -> Column:
@@ -155,7 +180,7 @@ class Judge:
         return self.score(candidate) >= limit
 
 
-#: Made-up examples for training: the value between bars is personal data if the flag is 1. A
+#: Made-up examples for training: the values between bars are personal data if the flag is 1. A
 #: nine stands for a random digit, ``%`` for a random word.
 _EXAMPLES = (
     (1, "% % |9999 9999 9999 9999| % %"),
@@ -174,6 +199,13 @@ _EXAMPLES = (
     (1, "% contact |% (at) %.com| % %"),
     (1, "% % |% [at] % [dot] org| % %"),
     (1, "% mail |% at % dot com| % %"),
+    (1, "% % |999-999-9999| |999-999-9999| %"),
+    (1, "% |999 999 9999| |999 999 9999| % %"),
+    (1, "% |(999) 999-9999| |(999) 999-9999| % %"),
+    (1, "% % |999-999-9999| 99 %"),
+    (1, "% % 99 |999-999-9999| % %"),
+    (1, "% |9999 9999 9999 9999| 99/99 % %"),
+    (1, "% |9999-9999-9999-9999| |9999-9999-9999-9999| %"),
     (0, "% order |99999999| % %"),
     (0, "% % |99999999| % %"),
     (0, "% order number |9999999999| % %"),
@@ -188,6 +220,9 @@ _EXAMPLES = (
     (0, "% code ab|9999999999999999|cd %"),
     (0, "% version |99.99.9999| %"),
     (0, "% % |1999-2004| % %"),
+    (0, "% % |2001 2002 2003 2004 2005 2006| %"),
+    (0, "% % |2019-08-14 2020-11-23| % %"),
+    (0, "% % |99 999 99 9999 999 99 99| % %"),
     (0, "% % |14.08.2019| % %"),
     (0, "% % |% at %.% %| %"),
     (0, "% looked |% at %.com| % %"),
@@ -197,7 +232,7 @@ _WORDS = ("river", "and", "maple", "the", "stone", "of", "window", "with", "gard
 
 
 def examples(spark: SparkSession, copies: int = 80) -> DataFrame:
-    """(id, text, value, label): every example ``copies`` times, with other digits and words each time."""
+    """(id, text, personal, label): every example ``copies`` times, with other digits and words each time."""
     words = F.array(*map(F.lit, _WORDS))
     forms = F.array(*(F.struct(F.lit(flag).alias("label"), F.lit(form).alias("form")) for flag, form in _EXAMPLES))
 
@@ -208,13 +243,14 @@ def examples(spark: SparkSession, copies: int = 80) -> DataFrame:
 
     rows = spark.range(0, copies * len(_EXAMPLES), 1, 2).select("id", forms[(F.col("id") % len(_EXAMPLES)).cast("int")].alias("own"))
     rows = rows.select("id", F.array_join(F.transform(F.split("own.form", ""), filled), "").alias("marked"), "own.label")
-    return rows.select("id", F.replace("marked", F.lit("|"), F.lit("")).alias("text"), F.split("marked", r"\|")[1].alias("value"), "label")
+    between = F.filter(F.split("marked", r"\|"), lambda _, i: i % 2 == 1)
+    return rows.select("id", F.replace("marked", F.lit("|"), F.lit("")).alias("text"), between.alias("personal"), "label")
 
 
 def judged_examples(spark: SparkSession) -> DataFrame:
-    """The candidates found in the examples; ``label`` is 1 for those that cover the personal value and no more."""
-    found = examples(spark).select("id", "value", "label", F.explode(candidates(F.col("text"))).alias("c"))
-    return found.select("id", "c.*", (F.col("label") * (F.trim("c.match") == F.col("value")).cast("int")).cast("double").alias("label"))
+    """The candidates found in the examples; ``label`` is 1 for those that cover a personal value and no more."""
+    found = examples(spark).select("id", "personal", "label", F.explode(candidates(F.col("text"))).alias("c"))
+    return found.select("id", "c.*", (F.col("label") * F.array_contains("personal", F.trim("c.match")).cast("int")).cast("double").alias("label"))
 
 
 def _tree(lines: list[str], names: list[str]):
