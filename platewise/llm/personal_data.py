@@ -41,10 +41,12 @@ _NUMBERS = (
 _RUN = r"\(?(?<![0-9])[0-9]{2,7}+(?![0-9])\)?(?:[ ./-]{1,2}\(?[0-9]{2,7}+(?![0-9])\)?)++"
 _GROUP = r"\(?[0-9]++\)?"
 _RUN_DIGITS = (9, 19)
-_SPELT_OUT = r"(?i)(?<![a-z0-9._-])[a-z0-9._-]{2,40}+ ?(?:\(at\)|\[at\]|@| at ) ?[a-z0-9-]{2,40}+(?: ?(?:\(dot\)|\[dot\]|\.| dot ) ?[a-z0-9-]{2,20}+){1,3}+"
+_HOST = r"(?:\(at\)|\[at\]|@| at ) ?[a-z0-9-]{2,40}+"
+_DOT = r" ?(?:\(dot\)|\[dot\]|\.| dot )"
+_SPELT_OUT = rf"(?i)(?<![a-z0-9._-])[a-z0-9._-]{{2,40}}+ ?{_HOST}(?:{_DOT} ?[a-z0-9-]{{2,20}}+){{1,3}}+"
 # texts without these are not searched at all
 _SOME_NUMBER = r"[0-9]{2}[ ()./-]{0,3}[0-9]{2}"
-_SOME_ADDRESS = r"@|(?i)[(\[]at[)\]]| at [a-z0-9-]{2,40}+(?:\.[a-z0-9]| dot )"
+_SOME_ADDRESS = rf"(?i){_HOST}{_DOT}"
 _CONTEXT = 24
 
 
@@ -74,7 +76,7 @@ def _features(span: Column) -> dict[str, Column]:
         "mail_word": _word_before(span, "mail|contact|write|reach|message"),
         "other_word": _word_before(span, "order|isbn|version|serial|ref|invoice|number|id|total|price|since|date|code"),
         "spelt_out": match.rlike(r"(?i)[(\[](?:at|dot)[)\]]"),
-        "two_words": match.rlike("(?i) at .* dot "),
+        "two_words": match.rlike("(?i)(?: at |@).* dot "),
     }
 
 
@@ -199,6 +201,8 @@ _EXAMPLES = (
     (1, "% contact |% (at) %.com| % %"),
     (1, "% % |% [at] % [dot] org| % %"),
     (1, "% mail |% at % dot com| % %"),
+    (1, "% % |% at % [dot] org| % %"),
+    (1, "% % |%@% dot com| % %"),
     (1, "% % |999-999-9999| |999-999-9999| %"),
     (1, "% |999 999 9999| |999 999 9999| % %"),
     (1, "% |(999) 999-9999| |(999) 999-9999| % %"),
@@ -225,6 +229,7 @@ _EXAMPLES = (
     (0, "% % |99 999 99 9999 999 99 99| % %"),
     (0, "% % |14.08.2019| % %"),
     (0, "% % |% at %.% %| %"),
+    (0, "% % |% at %. %| % %"),
     (0, "% looked |% at %.com| % %"),
     (0, "% serial |9999-9999-99| %"),
 )
