@@ -2,8 +2,10 @@
 
 A text compresses best behind text of its own language. For each language a sample of
 labelled documents becomes a zstandard raw-content dictionary; a document is encoded
-with every dictionary, and the smallest result names its language. Documents whose best
-two results are too close are marked as rejected.
+with every dictionary, and the smallest result names its language. A text in a language
+without a dictionary compresses about equally badly with all of them, so documents whose best
+two results are too close for their size are marked as rejected. How close is learnt from
+labelled documents that the dictionaries have not seen.
 
 The document is encoded in blocks, so that a long text cannot use its own beginning in
 place of the dictionary, and only its letters count, in lower case.
@@ -72,16 +74,34 @@ def _compressors(dictionaries: dict[str, bytes]) -> list[tuple[str, zstandard.Zs
     return out
 
 
-def identify(text: Column, dictionaries: dict[str, bytes], min_margin_bytes: int = 1) -> Column:
-    """Struct (lang, score, rejected) for each text.
+def learn(docs: DataFrame, keep: float = 0.99, judged_documents: int = 4_000) -> tuple[dict[str, bytes], float]:
+    """Dictionaries from four fifths of ``docs``, and the least lead for ``identify`` from the others.
+
+    About a share of ``keep`` of the texts in learnt languages reach that lead. It is measured
+    on about ``judged_documents`` documents.
+    """
+    apart = F.pmod(F.xxhash64(F.lit("lead"), "doc_id"), F.lit(5)) == 0
+    dictionaries = learn_dictionaries(docs.where(~apart))
+    labelled = docs.where(apart & F.col("text").isNotNull() & F.col("lang").isin(list(dictionaries)))
+    draw = F.pmod(F.xxhash64(F.lit("judged"), "doc_id"), F.lit(1_000_000_007)) / 1_000_000_007.0
+    some = labelled.where(draw <= judged_documents / max(1, labelled.count()))
+    right = some.select("lang", identify(F.col("text"), dictionaries).alias("found")).where("found.lang = lang")
+    rows, lead = right.agg(F.count(F.lit(1)), F.percentile_approx("found.lead", 1 - keep, 100_000)).first()
+    # the least lead of a few documents is no measure of the rare ones, so it counts for less
+    return dictionaries, (lead or 0.0) * min(1.0, rows * (1 - keep))
+
+
+def identify(text: Column, dictionaries: dict[str, bytes], min_lead: float = 0.0) -> Column:
+    """Struct (lang, score, lead, rejected) for each text.
 
     ``lang`` is the best language, or ``und`` for a text that is null or has no letter.
-    ``score`` runs from 0 to 1 and grows with the lead over the other languages. A text is
-    ``rejected`` if it is ``und`` or the best two results differ by fewer than
-    ``min_margin_bytes`` bytes. Without dictionaries every text is ``und``.
+    ``score`` runs from 0 to 1 and grows with the lead over the other languages. ``lead`` is
+    the difference of the best two results as a share of the best, whatever the length. A text
+    is ``rejected`` if it is ``und``, if its best two results are equal, or if its lead is below
+    ``min_lead``. Without dictionaries every text is ``und``.
     """
 
-    @F.pandas_udf("lang string, score double, rejected boolean")
+    @F.pandas_udf("lang string, score double, lead double, rejected boolean")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         coders = _compressors(dictionaries)
         for texts in batches:
@@ -89,14 +109,14 @@ def identify(text: Column, dictionaries: dict[str, bytes], min_margin_bytes: int
             for text in texts:
                 data = letters_of(text)
                 if not data or not coders:
-                    rows.append((UNKNOWN, 0.0, True))
+                    rows.append((UNKNOWN, 0.0, 0.0, True))
                     continue
                 blocks = [data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
                 sizes = sorted((sum(len(c.compress(b)) for b in blocks), lang) for lang, c in coders)
                 best = sizes[0][0]
-                lead = sizes[1][0] - best if len(sizes) > 1 else min_margin_bytes
+                lead = (sizes[1][0] - best) / best if len(sizes) > 1 else 1.0
                 score = 1 / sum(math.exp(max(-60.0, (best - size) / 4)) for size, _ in sizes)
-                rows.append((sizes[0][1], score, lead < min_margin_bytes))
-            yield pd.DataFrame(rows, columns=["lang", "score", "rejected"])
+                rows.append((sizes[0][1], score, lead, lead == 0 or lead < min_lead))
+            yield pd.DataFrame(rows, columns=["lang", "score", "lead", "rejected"])
 
     return judge(text)

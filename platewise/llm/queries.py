@@ -121,8 +121,8 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learnt from three quarters of the labelled ones."""
     docs = table(spark, folder, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    dictionaries = language.learn_dictionaries(docs.where(~held_out))
-    judged = docs.select("doc_id", held_out.alias("held_out"), language.identify(F.col("text"), dictionaries).alias("found"))
+    learnt = language.learn(docs.where(~held_out))
+    judged = docs.select("doc_id", held_out.alias("held_out"), language.identify(F.col("text"), *learnt).alias("found"))
     return judged.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
 
 
