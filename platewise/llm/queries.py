@@ -1,8 +1,8 @@
 """The operators of this package applied to whole tables.
 
 Each function takes the session and the folder that holds the tables, one Parquet table
-each: ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, url, html) and
-``embeddings`` (vec_id, embedding, label).
+each: ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, url, html),
+``embeddings`` (vec_id, embedding, label) and ``benchmark`` (item_id, text).
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.frames import literal_rows
 from platewise.llm import fingerprints, language, mixing, packing, personal_data, token_files, warc
+from platewise.llm.lexical_search import best_documents
 from platewise.llm.near_vectors import near_vectors
 from platewise.llm.simhash import near_duplicates
 from platewise.llm.support import workers_import_package
@@ -151,3 +152,8 @@ def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id")
     )
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best."""
+    return best_documents(table(spark, folder, "benchmark"), table(spark, folder, "documents"), k=10)
