@@ -16,6 +16,7 @@ from platewise.llm.lexical_search import best_documents
 from platewise.llm.near_vectors import near_vectors
 from platewise.llm.simhash import near_duplicates
 from platewise.llm.support import workers_import_package
+from platewise.llm.token_alignment import align_tokenizers, default_vocabularies
 from platewise.llm.tokens import default_tokenizer
 from platewise.llm.url_rules import judge_urls
 from platewise.session import materialize, work_folder
@@ -157,3 +158,8 @@ def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
 def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that answer each benchmark item best."""
     return best_documents(table(spark, folder, "benchmark"), table(spark, folder, "documents"), k=10)
+
+
+def align_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary cut every document, and which of their ids stand for each other."""
+    return align_tokenizers(table(spark, folder, "documents"), *default_vocabularies())

@@ -11,6 +11,7 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from sys import getsizeof
 
 import pandas as pd
 from pyspark.sql import Column
@@ -23,6 +24,9 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 _PLAIN = re.compile("[^\x00-\x1b\x20-į]")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _CLOSING = ".,;:!?|)*#$%&"
+#: What the words that a Python worker remembers may take, for each of two generations, and a dictionary's own share of a word.
+CACHE_BYTES = 40_000_000
+_ENTRY_BYTES = 100
 
 
 def default_tokenizer() -> str:
@@ -30,29 +34,51 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 
 
-class WordIds(dict):
-    """Word -> its ids as little-endian unsigned 32-bit integers; at most ``limit`` words are kept."""
+class WordCache(dict):
+    """Word -> what ``make`` returns for it, kept in two generations of at most ``limit`` bytes each.
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 1_500_000):
+    A full generation becomes the older one; words that are met again come back from there.
+    """
+
+    def __init__(self, limit: int = CACHE_BYTES):
         super().__init__()
-        self.tokenizer, self.limit = tokenizer, limit
+        self.limit, self.held, self.older = limit, 0, {}
+
+    def make(self, word: str) -> bytes:
+        raise NotImplementedError
+
+    def __missing__(self, word: str) -> bytes:
+        value = self.older.get(word)
+        if value is None:
+            value = self.make(word)
+        size = getsizeof(word) + getsizeof(value) + _ENTRY_BYTES
+        if size > self.limit // 100:
+            return value
+        if self.held + size > self.limit:
+            self.older, self.held = dict(self), 0
+            self.clear()
+        self.held += size
+        self[word] = value
+        return value
+
+
+class WordIds(WordCache):
+    """Word -> its ids as little-endian unsigned 32-bit integers."""
+
+    def __init__(self, tokenizer: Tokenizer, limit: int = CACHE_BYTES):
+        super().__init__(limit)
+        self.tokenizer = tokenizer
 
     def library(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
+    def make(self, word: str) -> bytes:
         stem = word.rstrip(_CLOSING)
-        if stem.isascii() and stem.isalpha() and stem.islower():
-            if stem == word:
-                ids = array("I", [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes()
-            else:  # letters and the marks behind them are separate pieces
-                ids = self[stem] + self[word[len(stem) :]]
-        else:
-            ids = self.library(word)
-        if len(self) >= self.limit:
-            self.clear()
-        self[word] = ids
-        return ids
+        if not (stem.isascii() and stem.isalpha() and stem.islower()):
+            return self.library(word)
+        if stem == word:
+            return array("I", [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes()
+        return self[stem] + self[word[len(stem) :]]  # letters and the marks behind them are separate pieces
 
 
 @lru_cache(maxsize=4)
