@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.frames import literal_rows
-from platewise.llm import fingerprints, language, mixing, packing, personal_data, token_files, warc
+from platewise.llm import fingerprints, language, language_model, mixing, packing, personal_data, token_files, warc
 from platewise.llm.lexical_search import best_documents
 from platewise.llm.near_vectors import near_vectors
 from platewise.llm.simhash import near_duplicates
@@ -163,3 +163,14 @@ def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
 def align_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
     """How a byte-level and a piece vocabulary cut every document, and which of their ids stand for each other."""
     return align_tokenizers(table(spark, folder, "documents"), *default_vocabularies())
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a language model learnt from four fifths of them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    model = language_model.learn(docs.where(~held_out))
+    scored = language_model.score(docs, model)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
