@@ -16,6 +16,7 @@ import base64
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -78,16 +79,26 @@ class TwoTokenizers(WordCache):
         self.names = tuple(pa.array([str(i) for i in range(len(s))]) for s in self.sizes)
 
     def make(self, word: str) -> tuple[bytes, bytes] | tuple[None, None]:
-        a, b = self.bytes_.encode_ordinary(f" {word}"), self.pieces.encode(word)
-        if b"".join([self.piece_bytes[i] for i in b]) != f" {word}".encode():
-            return None, None
-        return np.array(a, np.int32).tobytes(), np.array(b, np.int32).tobytes()
+        return self.cut([word])[0]
+
+    def cut(self, words: list[str]) -> list[tuple[bytes, bytes] | tuple[None, None]]:
+        out = []
+        for word, b in zip(words, self.pieces.encode(words, num_threads=1)):
+            line = f" {word}"
+            if b"".join(map(self.piece_bytes.__getitem__, b)) == line.encode():
+                out.append((array("i", self.bytes_.encode_ordinary(line)).tobytes(), array("i", b).tobytes()))
+            else:
+                out.append((None, None))
+        return out
 
     def encode(self, text: str | None) -> tuple[bytes, bytes]:
         """The ids of a space and ``text`` in both vocabularies; none if ``text`` is null, empty or not given back."""
         if not text:
             return b"", b""
         words = _BETWEEN_WORDS.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
+        new = [w for w in set(words) if w not in self and w not in self.older and len(w) < 100]
+        for word, ids in zip(new, self.cut(new)):  # the libraries are faster on many words at once
+            self.remember(word, ids)
         a, b = zip(*map(self.__getitem__, words))
         return (b"", b"") if None in a else (b"".join(a), b"".join(b))
 

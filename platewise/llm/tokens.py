@@ -49,8 +49,9 @@ class WordCache(dict):
 
     def __missing__(self, word: str) -> bytes:
         value = self.older.get(word)
-        if value is None:
-            value = self.make(word)
+        return self.remember(word, self.make(word) if value is None else value)
+
+    def remember(self, word: str, value: bytes) -> bytes:
         size = getsizeof(word) + getsizeof(value) + _ENTRY_BYTES
         if size > self.limit // 100:
             return value
