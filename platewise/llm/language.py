@@ -41,19 +41,20 @@ def learn_dictionaries(
     """A dictionary of at most ``dictionary_bytes`` for each value of ``lang``.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``; rows with a null text or label teach
-    nothing. About ``documents_per_language`` documents, chosen by a hash of their id, are
-    gathered for each language, so the driver holds a sample whose size does not grow with
-    the table. Documents of usual length go first, as one long text would fill a dictionary.
+    nothing. About ``documents_per_language`` documents, chosen by a hash of their id and text,
+    are gathered for each language, cut to what a dictionary can hold, so the driver holds a
+    sample whose size does not grow with the table. Documents of usual length go first, as one long text would fill a dictionary.
     """
     labelled = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return {}
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000_007)) / 1_000_000_007.0
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000_007)) / 1_000_000_007.0
     chosen = F.lit(False)
     for lang, rows in sizes.items():
         chosen |= (F.col("lang") == lang) & (draw <= documents_per_language / rows)
-    sample = sorted(labelled.where(chosen).collect(), key=lambda r: (len(r["text"]) > 4096, r["doc_id"] or 0, r["text"]))
+    cut = labelled.where(chosen).select("doc_id", "lang", F.substring("text", 1, dictionary_bytes).alias("text"))
+    sample = sorted(cut.collect(), key=lambda r: (len(r["text"]) > 4096, r["doc_id"] or 0, r["text"]))
     out: dict[str, bytes] = {}
     for row in sample:
         held = out.get(row["lang"], b"")
@@ -80,10 +81,10 @@ def learn(docs: DataFrame, keep: float = 0.99, judged_documents: int = 4_000) ->
     About a share of ``keep`` of the texts in learnt languages reach that lead. It is measured
     on about ``judged_documents`` documents.
     """
-    apart = F.pmod(F.xxhash64(F.lit("lead"), "doc_id"), F.lit(5)) == 0
+    apart = F.pmod(F.xxhash64(F.lit("lead"), "doc_id", "text"), F.lit(5)) == 0
     dictionaries = learn_dictionaries(docs.where(~apart))
     labelled = docs.where(apart & F.col("text").isNotNull() & F.col("lang").isin(list(dictionaries)))
-    draw = F.pmod(F.xxhash64(F.lit("judged"), "doc_id"), F.lit(1_000_000_007)) / 1_000_000_007.0
+    draw = F.pmod(F.xxhash64(F.lit("judged"), "doc_id", "text"), F.lit(1_000_000_007)) / 1_000_000_007.0
     some = labelled.where(draw <= judged_documents / max(1, labelled.count()))
     right = some.select("lang", identify(F.col("text"), dictionaries).alias("found")).where("found.lang = lang")
     rows, lead = right.agg(F.count(F.lit(1)), F.percentile_approx("found.lead", 1 - keep, 100_000)).first()

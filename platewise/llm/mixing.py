@@ -110,7 +110,8 @@ def mix(
     """
     leaf, size, draw, epoch = (unused_name(docs, n) for n in ("_leaf", "_size", "_draw", "epoch"))
     held = docs.withColumn(leaf, _leaf(levels, weights)).withColumn(size, tokens.cast("long")).where(F.col(leaf).isNotNull())
-    ids = [F.col(id_col)]
+    # rows that share an id, or have none, still spread over the slices
+    ids = [F.col(id_col), *([F.xxhash64("text")] if "text" in docs.columns else [])]
     # the totals of the leaves add up from those of the first epoch's slices, so sizes are measured once for both
     slices = materialize(_slice_totals(held, ids, leaf, size, seed))
     paths = leaf_paths(weights)

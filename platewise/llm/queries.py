@@ -26,8 +26,8 @@ MIX_WEIGHTS = {
     "crawl": (1.0, {"en": 5.0, mixing.OTHERS: 5.0}),
     "curated": (2.0, {"en": 6.0, "de": 1.5, mixing.OTHERS: 2.5}),
 }
-#: A source with more than so many times the documents of an average one counts as a crawl.
-CRAWL_SIZE = 3
+#: The sources that are crawls; all others are curated.
+CRAWLS = ("src0",)
 
 #: (host, path, verdict)
 URL_RULES = [
@@ -67,9 +67,9 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(docs: DataFrame) -> tuple[dict, list[Column]]:
     """Weights and levels for ``mixing.mix``: ``MIX_WEIGHTS``, and below each language equal weights for all sources."""
     source = F.coalesce("source", F.lit(""))
-    sizes = {r[0]: r[1] for r in docs.groupBy(source).count().collect()}
-    crawls = [s for s, rows in sizes.items() if rows * len(sizes) > CRAWL_SIZE * sum(sizes.values())]
-    members = {"crawl": dict.fromkeys(crawls, 1.0), "curated": {s: 1.0 for s in sizes if s not in crawls}}
+    sources = [r[0] for r in docs.select(source).distinct().collect()]
+    crawls = [s for s in sources if s in CRAWLS]
+    members = {"crawl": dict.fromkeys(crawls, 1.0), "curated": {s: 1.0 for s in sources if s not in crawls}}
     weights = {
         kind: (weight, {lang: (share, members[kind]) for lang, share in languages.items()}) for kind, (weight, languages) in MIX_WEIGHTS.items()
     }

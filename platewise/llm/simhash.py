@@ -163,27 +163,26 @@ def near_duplicates(
 
     ``component`` is the smallest id that can be reached over links of at most ``max_bits``
     differing bits. Null and empty texts have the fingerprint 0, which links like any other.
-    Repeated rows stay and share a component. A row with a null id takes the component of
-    its fingerprint, which is null if no row with an id has that fingerprint.
+    Repeated rows stay and share a component. Rows with a null id link like any others; their
+    component is null only if no row with an id can be reached.
     """
     spark = docs.sparkSession
     prints = materialize(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("print")))
-    classes = materialize(prints.groupBy("print").agg(F.min("id").alias("first")))
-    members = classes.where("first is not null")
-    keyed = members.select("first", "print", _band_keys(bands_for(members.count(), max_bits), max_bits).alias("at"))
-    keyed = keyed.select("at.table", "at.key", "first", "print")
+    classes = materialize(prints.groupBy("print").agg(F.min("id").alias("first")).withColumn("class", F.monotonically_increasing_id()))
+    keyed = classes.select("class", "print", _band_keys(bands_for(classes.count(), max_bits), max_bits).alias("at"))
+    keyed = keyed.select("at.table", "at.key", "class", "print")
     # large buckets: each class goes to every pair of blocks that its own block is part of
     large = materialize(keyed.groupBy("table", "key").count().where(F.col("count") > BLOCK))
     blocks = F.coalesce(F.ceil(F.col("count") / BLOCK), F.lit(1)).cast("int")
     placed = (
         keyed.join(large, ["table", "key"], "left")
-        .withColumn("own", F.pmod(F.xxhash64("first"), blocks).cast("int"))
+        .withColumn("own", F.pmod(F.xxhash64("class"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select(
             "table",
             "key",
             (F.least("own", "other") * F.lit(1 << 20) + F.greatest("own", "other")).alias("pair"),
-            "first",
+            "class",
             "print",
             (F.col("own") > F.col("other")).alias("side"),
         )
@@ -193,7 +192,11 @@ def near_duplicates(
         .sortWithinPartitions("table", "key", "pair")
         .mapInArrow(_bucket_links(max_bits), "child long, parent long")
     )
-    groups = classes.join(connected_components(links), F.col("first") == F.col("node"), "left").select(
-        F.col("print").alias("same"), F.coalesce("component", "first").alias("component")
+    linked = materialize(
+        classes.join(connected_components(links), F.col("class") == F.col("node"), "left").select(
+            F.col("print").alias("same"), "first", F.coalesce("component", "class").alias("group")
+        )
     )
+    smallest = linked.groupBy("group").agg(F.min("first").alias("component"))
+    groups = linked.join(smallest, "group").select("same", "component")
     return prints.join(groups, F.col("print") == F.col("same"), "left").select("id", "print", "component")

@@ -172,13 +172,13 @@ def test_mixture_reaches_its_targets(spark, epochs):
 
 
 def test_every_source_has_its_own_share(spark, tmp_path):
-    sizes = {"web": 400, "s1": 200, "s\n2": 50, "*": 50, None: 50, **{f"s{i}": 50 for i in range(3, 7)}, "short": 10}
+    sizes = {"src0": 400, "s1": 200, "s\n2": 50, "*": 50, None: 50, **{f"s{i}": 50 for i in range(3, 7)}, "short": 10}
     rows = [(s, "en") for s, n in sizes.items() for _ in range(n)]
     docs = spark.createDataFrame([(i, "a b c d e f g h i j", lang, s) for i, (s, lang) in enumerate(rows)], f"{DOCS}, lang string, source string")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     taken = {r["source"]: r["count"] for r in queries.mix_sources(spark, str(tmp_path)).groupBy("source").count().collect()}
-    # 7680 words: a third for the large source; of the rest 200 for the short one, the others share what it leaves
-    assert taken == {s: {"web": 256, "short": 20}.get(s, 61) for s in sizes}
+    # 7680 words: a third for the crawled source; of the rest 200 for the short one, the others share what it leaves
+    assert taken == {s: {"src0": 256, "short": 20}.get(s, 61) for s in sizes}
 
 
 def test_words_are_counted(spark):
