@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from platewise.functions.dates import ntz_literal
 from platewise.operators import analytics, arrivals, batch_checks, dimensions, history, purchases, quality, reports, staging
 from platewise.operators.keys import max_key
-from platewise.plans import incremental, replay, reporting, uploads
+from platewise.plans import catalog, incremental, replay, reporting, uploads
 from platewise.plans import warehouse as wh_plan
 from platewise.plans.conform import conform
 from platewise.plans.store import TableStore
+from platewise.schema import WAREHOUSE_TABLES
 from platewise.session import materialize, work_folder
 from platewise.streaming import feed_stream
 from platewise.sources import csv_lines
@@ -243,12 +244,12 @@ UPLOAD_TIME = wh_plan.DEFAULT_AS_OF + dt.timedelta(days=1)
 def load_csv_uploads(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Load the uploaded CSV files as a second batch onto the warehouse built from the feed; returns the facts added.
 
-    ``warehouse`` names a stored warehouse to load into; where it holds no facts yet, or none is
-    named, the feed is loaded first.
+    ``warehouse`` names a stored warehouse to load into; where a table is missing, as after a load
+    that was stopped, or none is named, the feed is loaded first.
     """
     root = warehouse or scratch_warehouse_root(spark)
     store = TableStore(spark, root)
-    if not store.exists("fact_orders"):
+    if not all(map(store.exists, WAREHOUSE_TABLES)):
         wh_plan.write_star(store, _star(spark, folder))
     accepted = ingest_order_csv(spark, folder, root)
     return uploads.load_second_batch(store, accepted.drop("line_no"), "uploaded order files", UPLOAD_TIME).select(
@@ -269,6 +270,34 @@ def load_csv_uploads(spark: SparkSession, folder: str, warehouse: str | None = N
     )
 
 
+# ---- named SQL tables ------------------------------------------------------------------
+
+
+def _own_tables(spark: SparkSession) -> catalog.CatalogWarehouse:
+    """A warehouse of SQL tables in databases of its own."""
+    root = scratch_warehouse_root(spark)
+    return catalog.CatalogWarehouse(spark, root, "_" + root.rsplit("-", 1)[1])
+
+
+def sql_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the feed, then the uploaded files, into named SQL tables; returns each table's rows after both batches."""
+    parsed = csv_lines.parse_feed_lines(read_table(spark, folder, "feed_csv_lines"))
+    uploaded = materialize(csv_lines.accepted_rows(parsed).drop("line_no"))
+    return catalog.load_both_batches(
+        _own_tables(spark), read_seeds(spark, folder), read_order_feed(spark, folder), uploaded, wh_plan.DEFAULT_AS_OF, UPLOAD_TIME
+    )
+
+
+def withdraw_feed_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the largest feed file out of the loaded warehouse; returns the orders whose fact changed."""
+    warehouse, feed = _own_tables(spark), read_order_feed(spark, folder)
+    warehouse.create_tables(read_seeds(spark, folder), wh_plan.DEFAULT_AS_OF)
+    warehouse.stage(feed, wh_plan.DEFAULT_AS_OF)
+    warehouse.load(feed, wh_plan.DEFAULT_AS_OF)
+    largest = feed.groupBy("source_file").count().orderBy(F.desc("count"), "source_file").first()
+    return warehouse.withdraw_file(largest["source_file"] if largest else "", UPLOAD_TIME)
+
+
 # ---- stored warehouse ------------------------------------------------------------------
 
 

@@ -176,16 +176,18 @@ def customer_versions(feed: DataFrame, per_file: bool = False) -> DataFrame:
     )
 
 
-def upsert_customers(prior: DataFrame | None, versions: DataFrame, as_of: dt.datetime) -> DataFrame:
+def upsert_customers(prior: DataFrame | None, versions: DataFrame, as_of: dt.datetime, start_after: int | None = None) -> DataFrame:
     """Type 1 upsert of customer versions onto the stored customer dimension.
 
     Matched customers keep key, effective date, creation stamp, activity flag and end date,
     and take every attribute of the version, nulls included, with ``updated_at = as_of``.
     New customers get keys above every stored key in customer-id order. Stored customers
-    absent from the versions are unchanged.
+    absent from the versions are unchanged. ``start_after`` is the largest key where ``prior``
+    is only a part of the dimension.
     """
     spark = versions.sparkSession
-    start_after = 0 if prior is None else max_key(prior, "customer_sk")
+    if start_after is None:
+        start_after = 0 if prior is None else max_key(prior, "customer_sk")
     if prior is None:
         prior = empty_frame(spark, DIM_CUSTOMER_SCHEMA)
     v = versions.select(

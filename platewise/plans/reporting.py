@@ -73,7 +73,9 @@ def _ddl(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-STAGING_QUALITY_VIEW_SQL = f"""
+def staging_quality_sql(table: str = "staging.stg_orders") -> str:
+    """The four quality counts over all rows of the staging table."""
+    return f"""
 SELECT stack(4,
     'Null customer_id', null_customer_ids,
     'Null order_id', null_order_ids,
@@ -84,7 +86,7 @@ FROM (
            count_if(order_id IS NULL) AS null_order_ids,
            count(*) - count(DISTINCT order_id) AS duplicate_orders,
            count_if(order_date IS NOT NULL AND NOT order_date RLIKE '{MDY_SHAPE.replace(chr(92), chr(92) * 2)}') AS invalid_dates
-    FROM staging.stg_orders
+    FROM {table}
 )
 """
 
@@ -103,7 +105,7 @@ def create_warehouse_tables(spark: SparkSession, warehouse_root: str) -> DataFra
                 f"CREATE TABLE IF NOT EXISTS {ns}.{table} ({_ddl(schema)}) USING parquet "
                 f"LOCATION '{root}/{ns}/{table}/base' TBLPROPERTIES ('{OWNED}' = 'true')"
             )
-    spark.sql(f"CREATE OR REPLACE VIEW staging.v_data_quality AS {STAGING_QUALITY_VIEW_SQL}")
+    spark.sql(f"CREATE OR REPLACE VIEW staging.v_data_quality AS {staging_quality_sql()}")
     listing = []
     for ns in NAMESPACES:
         for t in spark.catalog.listTables(ns):

@@ -23,9 +23,8 @@ def load_second_batch(store: TableStore, batch: DataFrame, name: str, load_time:
 
     Stored facts, products and seeds stay as they are; stored customers keep their keys and take
     the batch's attributes. An order is new if its id has no stored fact. Rows that don't load go
-    to the quarantine with the reason. ``load_time`` has to differ from that of earlier loads: it
-    marks the customers that are new with this batch. The same batch loaded again, also after a
-    stop at any point, adds only what is missing.
+    to the quarantine with the reason. ``new_customer`` marks facts of customers who were not stored
+    before. The same batch loaded again, also after a stop at any point, adds only what is missing.
     """
     stored = read_star(store)
     rows = materialize(batch.withColumn("source_file", F.lit(name)).withColumn("loaded_at", ntz_literal(load_time)))
@@ -45,5 +44,6 @@ def load_second_batch(store: TableStore, batch: DataFrame, name: str, load_time:
     store.append_new("fact_orders", conform(added, "fact_orders", load_time), ["order_id"])
     repeats = known.select("source_file", "order_id", F.lit("repeat").alias("reason"))
     store.append_new("quarantine", conform(load.quarantine.unionByName(repeats), "quarantine", load_time))
-    is_new = customers.select("customer_id", (F.col("created_at") == ntz_literal(load_time)).alias("new_customer"))
-    return added.join(is_new, "customer_id")
+    # ``stored`` still reads the customers as they were before this batch
+    known_customers = stored.dim_customer.select("customer_id", F.lit(False).alias("new"))
+    return added.join(known_customers, "customer_id", "left").withColumn("new_customer", F.coalesce("new", F.lit(True))).drop("new")

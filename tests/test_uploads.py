@@ -1,5 +1,7 @@
 """Uploaded order files as a second batch, and the removal of intermediate data."""
 
+import datetime as dt
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -7,10 +9,15 @@ from pyspark.sql import functions as F
 
 from platewise import jobs
 from platewise.operators.star_sql import UPLOADED_ORDERS_SQL
+from platewise.plans.conform import conform
 from platewise.plans.store import TableStore
+from platewise.plans.uploads import load_second_batch
 from platewise.session import checkpoint_dir, remove_work
+from tests.fixtures import feed_from_rows
 from tests.oracle import duck, rows, same_rows
 
+UPLOADED = dt.datetime(2026, 1, 2)
+
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_uploaded_orders_match_reference_sql(spark, data_dir, scale):
@@ -45,6 +52,23 @@ def test_a_second_batch_keeps_what_is_stored_and_loads_once(spark, data_dir, tmp
     assert _content(root, spark) == before
 
 
+def test_two_uploads_and_a_stopped_first_load(spark, data_dir, tmp_path):
+    """A first load that stopped before its last table is finished; a later upload finds the customers of the one before."""
+    folder, root = str(data_dir / "sf0.001"), str(tmp_path / "warehouse")
+    star, store = jobs._star(spark, folder), TableStore(spark, root)
+    store.write_snapshot("fact_orders", conform(star.fact_orders, "fact_orders", UPLOADED))
+    assert jobs.load_csv_uploads(spark, folder, root).count() > 0
+
+    def upload(name, *orders):  # orders made up for the test
+        rest = ["KFC", "Burger", "Fast Food", 1, Decimal("2.50"), "Card", 1, None, 1, "Active", 1, None, "Delivered"]
+        rows = [[customer, "F", "Adult", "Alton", order, "1/5/24", *rest] for customer, order in orders]
+        batch = feed_from_rows(spark, rows).drop("loaded_at", "source_file")
+        return {r["order_id"]: r["new_customer"] for r in load_second_batch(TableStore(spark, root), batch, name, UPLOADED).collect()}
+
+    assert upload("second upload", ("C-new", "NEW1")) == {"NEW1": True}
+    assert upload("third upload", ("C-new", "NEW2"), ("C-newer", "NEW3")) == {"NEW2": False, "NEW3": True}
+
+
 def test_removed_intermediate_data_is_built_anew(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     before = rows(jobs.payment_mix(spark, folder).collect())
