@@ -59,8 +59,10 @@ def test_two_uploads_and_a_stopped_first_load(spark, data_dir, tmp_path):
     store.write_snapshot("fact_orders", conform(star.fact_orders, "fact_orders", UPLOADED))
     assert jobs.load_csv_uploads(spark, folder, root).count() > 0
 
+    known = star.fact_orders.select("restaurant_name", "dish_name", "category", "payment_method", "delivery_status").first()
+
     def upload(name, *orders):  # orders made up for the test
-        rest = ["KFC", "Burger", "Fast Food", 1, Decimal("2.50"), "Card", 1, None, 1, "Active", 1, None, "Delivered"]
+        rest = [*known[:3], 1, Decimal("2.50"), known[3], 1, None, 1, "Active", 1, None, known[4]]
         rows = [[customer, "F", "Adult", "Alton", order, "1/5/24", *rest] for customer, order in orders]
         batch = feed_from_rows(spark, rows).drop("loaded_at", "source_file")
         return {r["order_id"]: r["new_customer"] for r in load_second_batch(TableStore(spark, root), batch, name, UPLOADED).collect()}
