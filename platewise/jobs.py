@@ -9,6 +9,7 @@ not depend on the clock.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,8 +125,8 @@ def dim_delivery_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_order_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    """Every day of the calendar with its orders and revenue."""
-    return reports.daily_order_calendar(_star(spark, folder))
+    """Every day of the stored calendar with its orders and revenue."""
+    return reports.daily_order_calendar(replace(_star(spark, folder), dim_date=_stored(spark, folder).read("dim_date")))
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,6 +280,14 @@ def _own_tables(spark: SparkSession) -> catalog.CatalogWarehouse:
     return catalog.CatalogWarehouse(spark, root, "_" + root.rsplit("-", 1)[1])
 
 
+def create_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the SQL tables and the quality view, fill the seeded dimensions and staging; returns every table with its size."""
+    warehouse = _own_tables(spark)
+    warehouse.create_tables(read_seeds(spark, folder), wh_plan.DEFAULT_AS_OF)
+    warehouse.stage(read_order_feed(spark, folder), wh_plan.DEFAULT_AS_OF)
+    return warehouse.listing()
+
+
 def sql_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Load the feed, then the uploaded files, into named SQL tables; returns each table's rows after both batches."""
     parsed = csv_lines.parse_feed_lines(read_table(spark, folder, "feed_csv_lines"))
@@ -328,10 +337,6 @@ def star_orphan_check(spark: SparkSession, folder: str) -> DataFrame:
     return reporting.star_orphan_check(spark, folder, scratch_warehouse_root(spark))
 
 
-def create_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return reporting.create_warehouse_tables(spark, scratch_warehouse_root(spark))
-
-
 def write_fact_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return wh_plan.write_fact_by_month(spark, _star(spark, folder), scratch_warehouse_root(spark))
 

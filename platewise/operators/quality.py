@@ -265,12 +265,6 @@ def quarantine_reason_trend(feed: DataFrame, quarantine: DataFrame) -> DataFrame
     return dropped.join(staged, "load_date").select("load_date", "reason", "rows", "staged_rows", share.cast("decimal(5,2)").alias("pct_of_staged"))
 
 
-def check_not_null(df: DataFrame, cols: list[str], table: str) -> DataFrame:
-    """Rows with a null in a required column, one row per (row, column)."""
-    missing = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols]), lambda x: x.isNotNull())
-    return df.select(F.lit(table).alias("table_name"), F.explode(missing).alias("column_name"))
-
-
 def check_unique(df: DataFrame, keys: list[str]) -> DataFrame:
     """Keys that occur on more than one row."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)

@@ -202,6 +202,17 @@ class CatalogWarehouse:
         """(table_name, row_count) as SQL users find them."""
         return self.spark.sql(" UNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {self.name(t)}" for t in TABLES))
 
+    def listing(self) -> DataFrame:
+        """(namespace, table_name, columns, row_count) of the tables and the quality view."""
+        names = [(namespace_of(t), self.name(t)) for t in (*TABLES, "quarantine")]
+        names.append(("staging", f"staging{self.suffix}.v_data_quality"))
+        queries = [
+            f"SELECT '{space}' AS namespace, '{name.split('.')[1]}' AS table_name, "
+            f"{len(self.spark.table(name).columns)} AS columns, count(*) AS row_count FROM {name}"
+            for space, name in names
+        ]
+        return self.spark.sql(" UNION ALL ".join(queries))
+
     # ---- withdrawal --------------------------------------------------------------------
 
     def withdraw_file(self, file: str, load_time: dt.datetime) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Report runs over a built warehouse: the scheduled suite, its revenue gate and table DDL."""
+"""Report runs over a built warehouse: the scheduled suite, its revenue gate and the staging quality view."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from platewise.functions.dates import MDY_SHAPE
 from platewise.functions.measures import MONEY
 from platewise.operators import quality, reports
-from platewise.plans.store import NAMESPACES, OWNED, TableStore
+from platewise.plans.store import TableStore
 from platewise.plans.warehouse import DEFAULT_AS_OF, Warehouse, read_star, star_from_folder, stored_star_from_folder
 
 # Reports whose revenue column must add up to the fact's total revenue.
@@ -69,10 +69,6 @@ def star_orphan_check(spark: SparkSession, feed_folder: str, warehouse_root: str
     return quality.star_orphan_check(read_star(TableStore(spark, store.root)).tables())
 
 
-def _ddl(schema) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-
-
 def staging_quality_sql(table: str = "staging.stg_orders") -> str:
     """The four quality counts over all rows of the staging table."""
     return f"""
@@ -89,26 +85,3 @@ FROM (
     FROM {table}
 )
 """
-
-
-def create_warehouse_tables(spark: SparkSession, warehouse_root: str) -> DataFrame:
-    """Create the staging and warehouse namespaces, the typed tables and the staging quality view.
-
-    Tables are Parquet tables at ``<root>/<namespace>/<table>/base``; loads later point
-    them at committed snapshots. Returns the catalog's listing of both namespaces.
-    """
-    root = warehouse_root.rstrip("/")
-    for ns, tables in NAMESPACES.items():
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{root}/{ns}'")
-        for table, schema in tables.items():
-            spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {ns}.{table} ({_ddl(schema)}) USING parquet "
-                f"LOCATION '{root}/{ns}/{table}/base' TBLPROPERTIES ('{OWNED}' = 'true')"
-            )
-    spark.sql(f"CREATE OR REPLACE VIEW staging.v_data_quality AS {staging_quality_sql()}")
-    listing = []
-    for ns in NAMESPACES:
-        for t in spark.catalog.listTables(ns):
-            columns = len(spark.table(f"{ns}.{t.name}").columns)
-            listing.append((ns, t.name, t.tableType, columns))
-    return spark.createDataFrame(listing, "namespace string, table_name string, table_type string, columns int")

@@ -65,11 +65,6 @@ class Warehouse:
     def stored_fact(self) -> DataFrame:
         return self.fact_orders.select(*FACT_COLUMNS)
 
-    def register_views(self, prefix: str = "") -> None:
-        """Expose every table as a temporary view, for SQL users."""
-        for name, df in self.tables().items():
-            df.createOrReplaceTempView(f"{prefix}{name}")
-
 
 def build_star(
     spark: SparkSession,

@@ -2,20 +2,19 @@
 
 from pyspark.sql import functions as F
 
-from platewise.plans.reporting import create_warehouse_tables
+from platewise import jobs
 from platewise.plans.store import TableStore
 from platewise.plans.warehouse import build_star, write_fact_by_month
+from platewise.sources.feed import read_order_feed
 from tests.fixtures import golden_feed, golden_seeds
 
 
-def test_create_tables_and_quality_view(spark, tmp_path):
-    listing = {(r["namespace"], r["table_name"]) for r in create_warehouse_tables(spark, str(tmp_path / "wh")).collect()}
-    assert ("staging", "stg_orders") in listing and ("staging", "v_data_quality") in listing
-    assert {t for ns, t in listing if ns == "warehouse"} >= {
-        "dim_customer", "dim_restaurant", "dim_product", "dim_date", "dim_payment_method", "dim_delivery_status", "fact_orders"
-    }
-    view = {r["issue_type"]: r["row_count"] for r in spark.table("staging.v_data_quality").collect()}
-    assert view == {"Null customer_id": 0, "Null order_id": 0, "Duplicate orders": 0, "Invalid dates": 0}
+def test_create_tables_and_quality_view(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    listing = {(r["namespace"], r["table_name"]): r["row_count"] for r in jobs.create_warehouse_tables(spark, folder).collect()}
+    assert listing["staging", "stg_orders"] == read_order_feed(spark, folder).count() and listing["staging", "v_data_quality"] == 4
+    assert listing["warehouse", "dim_date"] == 884 and listing["warehouse", "fact_orders"] == 0
+    assert {"dim_customer", "dim_restaurant", "dim_product", "dim_payment_method", "dim_delivery_status"} <= {t for _, t in listing}
 
 
 def test_fact_by_month_reads_back_each_month(spark, tmp_path):
