@@ -77,10 +77,12 @@ WHERE rank <= 5
 
 #: Lengths of history, in weeks, among which the forecast chooses.
 HISTORY_WEEKS = (1, 4, 8, 13, 26)
+#: The same weekdays a year earlier.
+YEAR_DAYS = 364
 
 
-def _days(first: dt.date, count: int) -> Column:
-    return F.explode(F.sequence(F.lit(first), F.lit(first + dt.timedelta(days=count - 1)), F.expr("INTERVAL 1 DAY")))
+def _days(first: Column, count: int) -> Column:
+    return F.explode(F.sequence(first, F.date_add(first, count - 1), F.expr("INTERVAL 1 DAY")))
 
 
 def daily_orders(wh) -> DataFrame:
@@ -90,45 +92,71 @@ def daily_orders(wh) -> DataFrame:
     return materialize(counts.join(names, "restaurant_sk").select("restaurant_name", "order_day", "orders"))
 
 
-def weekday_means(daily: DataFrame, restaurants: DataFrame, before: dt.date) -> DataFrame:
-    """(restaurant_name, weeks, weekday, expected): mean orders of each weekday over the last weeks before a day.
+def _spans(firsts: list[dt.date]) -> tuple[Column, Column]:
+    return F.explode(F.array(*map(F.lit, firsts))).alias("first"), F.explode(F.array(*map(F.lit, HISTORY_WEEKS))).alias("weeks")
+
+
+def weekday_means(daily: DataFrame, restaurants: DataFrame, firsts: list[dt.date]) -> DataFrame:
+    """(first, weeks, restaurant_name, weekday, mean_orders): mean of each weekday over the last weeks before ``first``.
 
     Days without orders count as zero, and every restaurant has a row for each weekday.
     """
-    age = F.datediff(F.lit(before), "order_day")
-    past = daily.where(age.between(1, 7 * max(HISTORY_WEEKS))).select("restaurant_name", F.dayofweek("order_day").alias("weekday"), age.alias("age"), "orders")
-    spans = F.explode(F.array(*map(F.lit, HISTORY_WEEKS))).alias("weeks")
-    sums = past.select("*", spans).where("age <= 7 * weeks").groupBy("restaurant_name", "weeks", "weekday").agg(F.sum("orders").alias("orders"))
-    grid = restaurants.select("restaurant_name", spans).select("*", F.explode(F.sequence(F.lit(1), F.lit(7))).alias("weekday"))
-    return grid.join(sums, ["restaurant_name", "weeks", "weekday"], "left").select(
-        "restaurant_name", "weeks", "weekday", (F.coalesce("orders", F.lit(0)) / F.col("weeks")).alias("expected")
-    )
+    first, weeks = _spans(firsts)
+    past = daily.select("*", first).withColumn("age", F.datediff("first", "order_day")).where(F.col("age").between(1, 7 * max(HISTORY_WEEKS)))
+    keys = ["first", "weeks", "restaurant_name", "weekday"]
+    sums = past.select("*", weeks, F.dayofweek("order_day").alias("weekday")).where("age <= 7 * weeks").groupBy(keys).agg(F.sum("orders").alias("orders"))
+    grid = restaurants.select("restaurant_name", first).select("*", weeks).select("*", F.explode(F.sequence(F.lit(1), F.lit(7))).alias("weekday"))
+    return grid.join(sums, keys, "left").select(*keys, (F.coalesce("orders", F.lit(0)) / F.col("weeks")).alias("mean_orders"))
 
 
-def compared(means: DataFrame, daily: DataFrame, first: dt.date, days: int) -> DataFrame:
-    """Expected and actual orders of each restaurant, day and length of history."""
-    ahead = means.select("*", _days(first, days).alias("order_day")).where(F.dayofweek("order_day") == F.col("weekday"))
-    return ahead.join(daily, ["restaurant_name", "order_day"], "left").select(
-        "restaurant_name", "order_day", "weeks", "expected", F.coalesce("orders", F.lit(0)).cast("bigint").alias("actual_orders")
-    )
+def seasonal_changes(daily: DataFrame, firsts: list[dt.date], days: int) -> DataFrame:
+    """(first, weeks, change): how orders changed a year earlier from the last weeks to the ``days`` days that followed.
+
+    The change is that of all restaurants together; it is 1 where one of the two periods has no orders.
+    """
+    first, weeks = _spans(firsts)
+    totals = daily.groupBy("order_day").agg(F.sum("orders").alias("orders")).select("*", first).select("*", weeks)
+    age = F.datediff("first", "order_day") - YEAR_DAYS
+    after = F.sum(F.when(age.between(1 - days, 0), F.col("orders"))) / days
+    before = F.sum(F.when(age.between(1, 7 * F.col("weeks")), F.col("orders"))) / (7 * F.first("weeks"))
+    return totals.groupBy("first", "weeks").agg(F.coalesce(after / before, F.lit(1.0)).alias("change"))
+
+
+def demand_models(daily: DataFrame, restaurants: DataFrame, firsts: list[dt.date], days: int) -> DataFrame:
+    """Expected orders of each restaurant and weekday in the ``days`` days from each ``first``, by every model.
+
+    A model has a length of history, and is ``seasonal`` if its means follow last year's change.
+    """
+    means = weekday_means(daily, restaurants, firsts).join(F.broadcast(seasonal_changes(daily, firsts, days)), ["first", "weeks"], "left")
+    kinds = F.explode(F.array(F.lit(False), F.lit(True))).alias("seasonal")
+    expected = F.col("mean_orders") * F.when(F.col("seasonal"), F.coalesce("change", F.lit(1.0))).otherwise(1.0)
+    return means.select("*", kinds).select("first", "weeks", "seasonal", "restaurant_name", "weekday", expected.alias("expected"))
+
+
+def compared(models: DataFrame, daily: DataFrame, days: int) -> DataFrame:
+    """Expected and actual orders of each model, restaurant and day."""
+    ahead = models.select("*", _days(F.col("first"), days).alias("order_day")).where(F.dayofweek("order_day") == F.col("weekday"))
+    return ahead.join(daily, ["restaurant_name", "order_day"], "left").withColumn("actual_orders", F.coalesce("orders", F.lit(0)).cast("bigint"))
 
 
 def restaurant_demand_forecast(wh, first: dt.date, days: int = 28) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Forecast of daily orders for ``days`` days from ``first``, the model, and its error.
 
-    The model is the mean of each weekday over the last weeks. How many weeks is chosen by
-    forecasting the ``days`` days before ``first`` from what came before them, so nothing from
-    the forecast days takes part. The error table sets the sum of absolute errors next to that
-    of repeating the last known week.
+    The model is the mean of each weekday over the last weeks, with or without the change that
+    followed a year earlier. Which one is chosen by forecasting every ``days`` days of the year
+    before ``first`` from what came before them, so that all seasons count and nothing from the
+    forecast days takes part. The error table sets the sum of absolute errors next to that of
+    repeating the last known week.
     """
     daily = daily_orders(wh)
     restaurants = wh.dim_restaurant.select("restaurant_name")
-    error = F.sum(F.abs(F.col("expected") - F.col("actual_orders")))
-    start = first - dt.timedelta(days=days)
-    trial = compared(weekday_means(daily, restaurants, start), daily, start, days).groupBy("weeks").agg(error.alias("error"))
-    best = min(trial.collect(), key=lambda r: (round(r["error"], 6), -r["weeks"]), default={"weeks": 1})["weeks"]
-    means = materialize(weekday_means(daily, restaurants, first))
-    ahead = compared(means, daily, first, days)
-    errors = ahead.where(F.col("weeks").isin(1, best)).groupBy("weeks").agg(error.alias("absolute_error"))
-    forecast = ahead.where(F.col("weeks") == best).select("restaurant_name", "order_day", F.col("expected").alias("forecast_orders"), "actual_orders")
-    return forecast, means.where(F.col("weeks") == best), errors
+    error = F.sum(F.abs(F.col("expected") - F.col("actual_orders"))).alias("absolute_error")
+    trials = [first - dt.timedelta(days=days * k) for k in range(1, max(1, YEAR_DAYS // days) + 1)]
+    scores = compared(demand_models(daily, restaurants, trials, days), daily, days).groupBy("weeks", "seasonal").agg(error).collect()
+    best = min(scores, key=lambda r: (round(r["absolute_error"], 6), r["seasonal"], -r["weeks"]), default={"weeks": 1, "seasonal": False})
+    models = materialize(demand_models(daily, restaurants, [first], days))
+    chosen = (F.col("weeks") == best["weeks"]) & (F.col("seasonal") == best["seasonal"])
+    ahead = compared(models, daily, days)
+    errors = ahead.where(chosen | (F.col("weeks") == 1) & ~F.col("seasonal")).groupBy("weeks", "seasonal").agg(error)
+    forecast = ahead.where(chosen).select("restaurant_name", "order_day", F.col("expected").alias("forecast_orders"), "actual_orders")
+    return forecast, models.where(chosen), errors

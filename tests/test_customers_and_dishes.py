@@ -2,12 +2,14 @@
 
 import datetime as dt
 import decimal
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from platewise import jobs
 from platewise.operators import history, star_sql
+from platewise.operators.purchases import restaurant_demand_forecast
 from platewise.plans.replay import replay_corrected_orders
 from platewise.plans.warehouse import DEFAULT_AS_OF, build_star, counted_feed, star_from_folder
 from tests.fixtures import feed_from_rows, golden_seeds
@@ -39,8 +41,9 @@ def test_replay_keeps_every_feed_row(spark, data_dir):
     assert star.fact_orders.count() + load.facts.count() + load.quarantine.count() == staged
 
 
-def test_forecast_beats_repeating_the_last_week(spark, data_dir):
-    folder = str(data_dir / "sf0.01")
+@pytest.mark.parametrize("scale", ["odd", "sf0.001", "sf0.01", "sf0.1"])
+def test_forecast_beats_repeating_the_last_week(spark, data_dir, scale):
+    folder = str(data_dir / scale)
     got = jobs.restaurant_demand_forecast(spark, folder).collect()
     assert len(got) == 8 * 28 and all(r["forecast_orders"] >= 0 for r in got)
     facts = jobs.fact_orders(spark, folder).where("order_day >= '2025-11-27'").groupBy("restaurant_name", "order_day").count()
@@ -55,6 +58,26 @@ def test_forecast_beats_repeating_the_last_week(spark, data_dir):
     assert error <= simple
 
 
+def test_forecast_follows_the_season_and_ignores_later_orders(spark):
+    # made-up demand: two orders a day, four in every December
+    first, days = dt.date(2025, 12, 4), [dt.date(2023, 8, 1) + dt.timedelta(days=i) for i in range(883)]
+    rows_ = [("KFC", 1, day) for day in days for _ in range(4 if day.month == 12 else 2)]
+
+    def forecast(facts):
+        star = SimpleNamespace(
+            fact_orders=spark.createDataFrame(facts, "restaurant_name string, restaurant_sk int, order_day date"),
+            dim_restaurant=spark.createDataFrame([("KFC", 1), ("New", 2)], "restaurant_name string, restaurant_sk int"),
+        )
+        got = restaurant_demand_forecast(star, first)[0].collect()
+        return {(r["restaurant_name"], r["order_day"]): r["forecast_orders"] for r in got}
+
+    whole = forecast(rows_)
+    assert whole == forecast([r for r in rows_ if r[2] < first])
+    assert len(whole) == 56 and all(whole["New", day] == 0 for day in days if day >= first)
+    assert all(3 < whole["KFC", day] <= 4.2 for day in days if first <= day)
+    assert set(forecast([]).values()) == {0.0}
+
+
 def test_an_order_too_large_for_the_fact_is_quarantined(spark):
     def row(order, quantity):  # made-up orders for the test
         return ["C1", "Female", "Adult", "Alton", order, "1/5/24", "KFC", "Burger", "Fast Food", quantity, decimal.Decimal("99999.00"), "Card", 3, None, 1, "Active", 5, None, "Delivered"]
