@@ -14,6 +14,7 @@ from dataclasses import dataclass, field, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.functions.clustering import bucket_of, interleaved
 from platewise.functions.dates import CALENDAR_END, CALENDAR_START
 from platewise.operators.dimensions import (
     dim_customer,
@@ -263,17 +264,20 @@ def build_star_schema(
 def write_fact_by_month(spark: SparkSession, wh: Warehouse, warehouse_root: str) -> DataFrame:
     """Store the fact split by order month (date_sk div 100) and read it back.
 
-    Inside each month the rows are range-partitioned by customer, date and restaurant and
-    sorted the same way, so the statistics of files and row groups narrow lookups by
-    customer or restaurant and date. A customer with very many orders in a month spans
-    several tasks.
+    Inside each month the rows lie along a curve through day, customer and restaurant, so that
+    rows near each other are close in all three and the statistics of files and row groups
+    narrow lookups by customer and date as well as by restaurant and date. A customer with very
+    many orders in a month spans several tasks.
     """
     store = TableStore(spark, warehouse_root)
     fact = wh.stored_fact().withColumn("order_month", (F.col("date_sk") / 100).cast("int"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = fact.repartitionByRange(parts, "order_month", "customer_sk", "date_sk", "restaurant_sk", "order_id").sortWithinPartitions(
-        "customer_sk", "date_sk", "restaurant_sk"
+    last = fact.agg(F.max("customer_sk").alias("customer"), F.max("restaurant_sk").alias("restaurant")).first()
+    place = interleaved(
+        bucket_of(F.col("date_sk") % 100, 31), bucket_of(F.col("customer_sk"), last["customer"]), bucket_of(F.col("restaurant_sk"), last["restaurant"])
     )
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = ["order_month", "_place", "customer_sk", "date_sk", "order_id"]
+    laid_out = fact.withColumn("_place", place).repartitionByRange(parts, *order).sortWithinPartitions(*order).drop("_place")
     store.write_snapshot("fact_orders_by_month", laid_out, partition_by=["order_month"])
     back = store.read("fact_orders_by_month")
     names = bounded_broadcast(wh.dim_restaurant.select("restaurant_sk", "restaurant_name"))

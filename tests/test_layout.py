@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from platewise import jobs
+from platewise.functions.clustering import bucket_of, interleaved
 from platewise.plans.store import TableStore
 from platewise.plans.warehouse import build_star, write_fact_by_month
 from platewise.sources.feed import read_order_feed
@@ -25,3 +26,22 @@ def test_fact_by_month_reads_back_each_month(spark, tmp_path):
     stored = store.read("fact_orders_by_month")
     january = stored.filter(F.col("order_month") == 202401).select("order_id").collect()
     assert sorted(r["order_id"] for r in january) == ["O1", "O2"]
+
+
+def test_blocks_are_narrow_for_each_lookup(spark):
+    rows = spark.range(31 * 64 * 16).select(
+        (F.col("id") % 31 + 1).alias("day"), (F.floor(F.col("id") / 31) % 64).alias("customer"), F.floor(F.col("id") / (31 * 64)).alias("restaurant")
+    )
+    place = interleaved(bucket_of(F.col("day"), 31), bucket_of(F.col("customer"), 63), bucket_of(F.col("restaurant"), 15))
+
+    def blocks_read(order, *columns):
+        """Mean share of blocks of 256 rows whose smallest and largest values admit one value of each column."""
+        ordered = rows.orderBy(*order).collect()
+        blocks = [ordered[i : i + 256] for i in range(0, len(ordered), 256)]
+        widths = [[max(r[c] for r in b) - min(r[c] for r in b) + 1 for b in blocks] for c in columns]
+        spans = [max(r[c] for r in ordered) - min(r[c] for r in ordered) + 1 for c in columns]
+        return sum(a * b for a, b in zip(*widths)) / (spans[0] * spans[1] * len(blocks))
+
+    plain = ["customer", "day", "restaurant"]
+    assert blocks_read([place], "restaurant", "day") < 0.25 * blocks_read(plain, "restaurant", "day")
+    assert blocks_read([place], "customer", "day") < 0.1
