@@ -18,7 +18,7 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm.support import bound
+from platewise.llm.support import bound, unused_name
 
 KINDS = ("email", "ip", "card", "phone")
 _SPAN = "array<struct<kind:string,start:int,end:int,match:string>>"
@@ -50,6 +50,15 @@ _SOME_ADDRESS = rf"(?i){_HOST}{_DOT}"
 _CONTEXT = 24
 
 
+#: A text is searched in pieces of at least this many characters, so that its length costs only time in proportion.
+_PIECE = 1000
+# A piece ends where no pattern can go on: after a character that is in none of them, or between
+# two words that are not part of a spelt-out address.
+_OUTSIDE = r"[^A-Za-z0-9 ._%+()\[\]@/-](?![0-9])"
+_BETWEEN_WORDS = r"(?<=[A-Za-z])(?<! at)(?<! dot) (?=[A-Za-z])(?!at |dot )"
+_PIECES = rf"(?is).{{{_PIECE},}}?(?:{_OUTSIDE}|{_BETWEEN_WORDS}|\z)|.+\z"
+
+
 def _word_before(span: Column, words: str) -> Column:
     return span["before"].rlike(rf"(?i)(?:{words})[^0-9]{{0,14}}$")
 
@@ -131,8 +140,9 @@ def _parts(run: Column) -> Column:
     return bound(_found(run["match"], _GROUP, ""), lambda groups: F.flatten(F.transform(groups, lambda g, i: from_group(groups, g, i))))
 
 
-def candidates(text: Column) -> Column:
-    """Overlapping proposals with the features that the trees read."""
+def candidates(text: Column, earlier: Column | None = None) -> Column:
+    """Overlapping proposals with the features that the trees read; ``earlier`` is what stands before ``text``."""
+    earlier = F.lit("") if earlier is None else earlier
     none = F.array().cast(_SPAN)
     parts = F.flatten(F.transform(_found(text, _RUN, ""), _parts))
     numbers = F.when(text.rlike(_SOME_NUMBER), F.array_distinct(F.concat(*(_found(text, p, "") for p in _NUMBERS), parts))).otherwise(none)
@@ -140,11 +150,12 @@ def candidates(text: Column) -> Column:
 
     def described(span: Column) -> Column:
         first = F.greatest(span["start"] - _CONTEXT, F.lit(0))
+        before = F.concat(earlier, F.substring(text, first + 1, span["start"] - first))
         return F.struct(
             span["start"].alias("start"),
             span["end"].alias("end"),
             span["match"].alias("match"),
-            F.substring(text, first + 1, span["start"] - first).alias("before"),
+            F.right(before, F.lit(_CONTEXT)).alias("before"),
             F.substring(text, span["end"] + 1, F.lit(2)).alias("after"),
         )
 
@@ -304,10 +315,10 @@ def fit_judge(spark: SparkSession, precision: float = 0.97) -> Judge:
     return _fitted(spark.sparkContext.applicationId, precision)
 
 
-def added_spans(text: Column, usual: Column, judge: Judge) -> Column:
+def added_spans(text: Column, usual: Column, judge: Judge, earlier: Column | None = None) -> Column:
     """Accepted candidates that overlap no usual span; of overlapping ones the longest, then the first, stays."""
     accepted = F.transform(
-        F.filter(candidates(text), judge.accepts),
+        F.filter(candidates(text, earlier), judge.accepts),
         lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end"), c["match"].alias("match")),
     )
 
@@ -332,15 +343,83 @@ def in_order(spans: Column) -> Column:
     return bound(spans, lambda held: F.concat(*(F.sort_array(of_kind(held, kind)) for kind in KINDS)))
 
 
-def find(docs: DataFrame, judge: Judge, text_col: str = "text", usual: str = "usual", spans: str = "spans") -> DataFrame:
+def _pieces(text: Column) -> Column:
+    """The text cut into pieces that no span crosses: (start, text, earlier), ``earlier`` being the end of the piece before."""
+    texts = F.regexp_extract_all(text, F.lit(_PIECES), F.lit(0))
+    none = F.array().cast("array<int>")
+
+    def starts(lengths: Column, first: Column) -> Column:
+        begin = F.struct(first.alias("at"), none.alias("starts"))
+        return F.aggregate(
+            lengths, begin, lambda done, n: F.struct((done["at"] + n).alias("at"), F.concat(done["starts"], F.array(done["at"])).alias("starts")), lambda done: done["starts"]
+        )
+
+    def placed(held: Column) -> Column:
+        return F.zip_with(
+            held,
+            starts(F.transform(held, F.length), F.lit(0)),
+            lambda piece, start: F.struct(start.alias("start"), piece.alias("text")),
+        )
+
+    def with_earlier(held: Column) -> Column:
+        return F.transform(
+            held,
+            lambda piece, i: F.struct(
+                piece["start"].alias("start"),
+                piece["text"].alias("text"),
+                F.when(i > 0, F.right(F.get(held, i - 1)["text"], F.lit(_CONTEXT))).otherwise("").alias("earlier"),
+            ),
+        )
+
+    return bound(bound(texts, placed), with_earlier)
+
+
+def find(docs: DataFrame, judge: Judge, text_col: str = "text", usual: str = "usual", spans: str = "spans", redacted: str | None = None) -> DataFrame:
     """``docs`` with the usual spans and all spans of each text, as arrays of (kind, start, end, match).
 
     Places count code points, the end is exclusive. A null text is searched as an empty one and
-    has no spans. Spans of different kinds may overlap where two patterns fit.
+    has no spans. Spans of different kinds may overlap where two patterns fit. ``redacted`` names
+    a column for the text with its spans replaced, as by ``redact``; a null text stays null.
+
+    Spans are compared only within a piece of the text, so the time grows with the length of a
+    text, not with its square. Only digits, points and blanks that run on without a line break,
+    comma or word stay one piece.
     """
-    text = F.coalesce(text_col, F.lit(""))
-    found = docs.withColumn(usual, usual_spans(text))
-    return found.withColumn(spans, in_order(F.concat(usual, added_spans(text, F.col(usual), judge))))
+
+    def searched(piece: Column) -> Column:
+        def both(base: Column) -> Column:
+            return bound(
+                F.concat(base, added_spans(piece["text"], base, judge, piece["earlier"])),
+                lambda all_: F.struct(
+                    _moved(base, piece["start"]).alias("usual"),
+                    _moved(all_, piece["start"]).alias("spans"),
+                    *([redact(piece["text"], all_).alias("redacted")] if redacted else []),
+                ),
+            )
+
+        return bound(usual_spans(piece["text"]), both)
+
+    def gathered(found: Column) -> Column:
+        parts = [
+            in_order(F.flatten(F.transform(found, lambda f: f["usual"]))).alias("usual"),
+            in_order(F.flatten(F.transform(found, lambda f: f["spans"]))).alias("spans"),
+        ]
+        if redacted:
+            parts.append(F.array_join(F.transform(found, lambda f: f["redacted"]), "").alias("redacted"))
+        return F.struct(*parts)
+
+    held = unused_name(docs, "_found")
+    result = docs.withColumn(held, bound(F.transform(_pieces(F.coalesce(text_col, F.lit(""))), searched), gathered))
+    columns = {usual: F.col(held)["usual"], spans: F.col(held)["spans"]}
+    if redacted:
+        columns[redacted] = F.when(F.col(text_col).isNotNull(), F.col(held)["redacted"])
+    return result.withColumns(columns).drop(held)
+
+
+def _moved(spans: Column, by: Column) -> Column:
+    return F.transform(
+        spans, lambda s: F.struct(s["kind"].alias("kind"), (s["start"] + by).alias("start"), (s["end"] + by).alias("end"), s["match"].alias("match"))
+    )
 
 
 def redact(text: Column, spans: Column) -> Column:
