@@ -42,10 +42,13 @@ def staging_quality(feed: DataFrame) -> DataFrame:
     1-2 digits / 1-2 digits / 2-4 digits as a whole; impossible days are not counted.
     """
     date = F.col("order_date")
+    orders = F.countDistinct("order_id")
+    if "alone" in feed.columns:  # orders on a single row need no comparison
+        orders = F.countDistinct(F.when(~F.col("alone"), F.col("order_id"))) + F.count_if(F.col("alone"))
     agg = feed.agg(
         _rows_where(feed, F.col("customer_id").isNull()).alias("a"),
         _rows_where(feed, F.col("order_id").isNull()).alias("b"),
-        (_rows(feed) - F.countDistinct("order_id")).alias("c"),
+        (_rows(feed) - orders).alias("c"),
         _rows_where(feed, date.isNotNull() & ~mdy_shape_ok(date)).alias("d"),
     )
     return _labelled(
