@@ -166,10 +166,10 @@ def align_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely every document is under a language model learnt from four fifths of them."""
+    """How likely every document is under a model of three-word sequences learnt from four fifths of them."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
-    model = language_model.learn(docs.where(~held_out))
+    model = language_model.learn(docs.where(~held_out), order=3)
     scored = language_model.score(docs, model)
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -95,3 +96,13 @@ def test_without_training_rows_or_documents(spark):
 def test_context_makes_unseen_documents_likelier(spark, data_dir):
     rows = [r for r in queries.score_documents(spark, str(data_dir / "sf0.01")).collect() if r["held_out"]]
     assert len(rows) > 100 and sum(r["score"] for r in rows) > sum(r["base_score"] for r in rows)
+
+
+def test_two_words_before_a_word_count(spark, tmp_path):
+    """Made-up texts whose last word follows from the first one, not from the word before it."""
+    texts = ["red car stops", "blue car drives"] * 30
+    rows = [(i, t) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r["doc_id"]: r["score"] for r in queries.score_documents(spark, str(tmp_path)).collect()}
+    want, _ = _scores([t for i, t in rows if zlib.crc32(str(i).encode()) % 5 != 1], texts, 3)
+    assert [got[i] for i, _ in rows] == pytest.approx([score for *_, score in want], rel=1e-3, abs=1e-3)
