@@ -1,7 +1,7 @@
 """Language identification by compression.
 
-A text compresses best behind text of its own language. For each language a sample of
-labelled documents becomes a zstandard raw-content dictionary; a document is encoded
+A text compresses best behind words of its own language. For each language the most frequent
+words of all labelled documents become a zstandard raw-content dictionary; a document is encoded
 with every dictionary, and the smallest result names its language. A text in a language
 without a dictionary compresses about equally badly with all of them, so documents whose best
 two results are too close for their size are marked as rejected. How close is learnt from
@@ -15,17 +15,19 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 LEVEL = 5
 BLOCK_BYTES = 2048
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
+_WORDS = re.compile(r"(?: ?[^ ]{1,16}){1,2}")
 
 
 def letters_of(text: str | None) -> bytes:
@@ -35,32 +37,33 @@ def letters_of(text: str | None) -> bytes:
     return f" {words} ".encode() if any(map(str.isalpha, words)) else b""
 
 
-def learn_dictionaries(
-    docs: DataFrame, documents_per_language: int = 200, dictionary_bytes: int = 65_536
-) -> dict[str, bytes]:
+def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(lang, word, n) of each batch: words in pairs, with the spaces before them; very long ones are cut into pieces."""
+    for docs in batches:
+        counts: dict[str, Counter] = defaultdict(Counter)
+        for lang, text in zip(docs["lang"], docs["text"]):
+            counts[lang].update(_WORDS.findall(letters_of(text).decode()))
+        yield pd.DataFrame([(lang, *item) for lang, found in counts.items() for item in found.items()], columns=["lang", "word", "n"])
+
+
+def learn_dictionaries(docs: DataFrame, dictionary_bytes: int = 65_536) -> dict[str, bytes]:
     """A dictionary of at most ``dictionary_bytes`` for each value of ``lang``.
 
-    ``docs`` has ``doc_id``, ``text`` and ``lang``; rows with a null text or label teach
-    nothing. About ``documents_per_language`` documents, chosen by a hash of their id and text,
-    are gathered for each language, cut to what a dictionary can hold, so the driver holds a
-    sample whose size does not grow with the table. Documents of usual length go first, as one long text would fill a dictionary.
+    The words of all documents are counted in pairs; rows with a null text or label teach nothing.
+    A dictionary holds the most frequent pairs of its language that fit, the commonest last, where
+    references to them are shortest. Only these reach the driver.
     """
-    labelled = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not sizes:
-        return {}
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000_007)) / 1_000_000_007.0
-    chosen = F.lit(False)
-    for lang, rows in sizes.items():
-        chosen |= (F.col("lang") == lang) & (draw <= documents_per_language / rows)
-    cut = labelled.where(chosen).select("doc_id", "lang", F.substring("text", 1, dictionary_bytes).alias("text"))
-    sample = sorted(cut.collect(), key=lambda r: (len(r["text"]) > 4096, r["doc_id"] or 0, r["text"]))
-    out: dict[str, bytes] = {}
-    for row in sample:
-        held = out.get(row["lang"], b"")
-        if len(held) < dictionary_bytes:
-            out[row["lang"]] = (held + letters_of(row["text"]))[:dictionary_bytes]
-    return {lang: held for lang, held in sorted(out.items()) if len(held) >= 8}
+    labelled = docs.where("text is not null and lang is not null").select("lang", "text")
+    counts = labelled.mapInPandas(_count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    size = F.sum(F.octet_length("word")).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    # a word has two bytes at least
+    most = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= dictionary_bytes // 2)
+    out: dict[str, list[str]] = defaultdict(list)
+    for row in most.withColumn("size", size).where(F.col("size") <= dictionary_bytes).orderBy("lang", F.desc("rank")).collect():
+        out[row["lang"]].append(row["word"])
+    found = {lang: "".join(words).encode() for lang, words in out.items()}
+    return {lang: held for lang, held in found.items() if len(held) >= 8}
 
 
 def _compressors(dictionaries: dict[str, bytes]) -> list[tuple[str, zstandard.ZstdCompressor]]:

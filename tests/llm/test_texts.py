@@ -172,6 +172,14 @@ def test_languages_of_held_out_texts(spark):
     assert not any(r["found"]["rejected"] for r in judged if r["lang"] != "und")
 
 
+def test_every_labelled_text_teaches_its_words(spark):
+    # invented words, one for each text
+    words = ["".join(letters) for letters in itertools.product("abcdefgh", repeat=4)][:3000]
+    docs = spark.createDataFrame([(i, f"common {word}", "aa") for i, word in enumerate(words)], "doc_id long, text string, lang string")
+    learnt = language.learn_dictionaries(docs)["aa"].decode().split()
+    assert set(learnt) == {"common", *words}
+
+
 def test_long_texts_in_other_languages_are_rejected(spark, monkeypatch):
     rng = random.Random(3)
     schema = "doc_id long, text string, lang string"
