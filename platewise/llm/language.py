@@ -78,18 +78,15 @@ def _compressors(dictionaries: dict[str, bytes]) -> list[tuple[str, zstandard.Zs
     return out
 
 
-def learn(docs: DataFrame, keep: float = 0.99, judged_documents: int = 4_000) -> tuple[dict[str, bytes], float]:
-    """Dictionaries from four fifths of ``docs``, and the least lead for ``identify`` from the others.
+def learn(docs: DataFrame, keep: float = 0.99) -> tuple[dict[str, bytes], float]:
+    """Dictionaries from four fifths of ``docs``, and the least lead for ``identify`` from all others.
 
-    About a share of ``keep`` of the texts in learnt languages reach that lead. It is measured
-    on about ``judged_documents`` documents.
+    About a share of ``keep`` of the texts in learnt languages reach that lead.
     """
     apart = F.pmod(F.xxhash64(F.lit("lead"), "doc_id", "text"), F.lit(5)) == 0
     dictionaries = learn_dictionaries(docs.where(~apart))
     labelled = docs.where(apart & F.col("text").isNotNull() & F.col("lang").isin(list(dictionaries)))
-    draw = F.pmod(F.xxhash64(F.lit("judged"), "doc_id", "text"), F.lit(1_000_000_007)) / 1_000_000_007.0
-    some = labelled.where(draw <= judged_documents / max(1, labelled.count()))
-    right = some.select("lang", identify(F.col("text"), dictionaries).alias("found")).where("found.lang = lang")
+    right = labelled.select("lang", identify(F.col("text"), dictionaries).alias("found")).where("found.lang = lang")
     rows, lead = right.agg(F.count(F.lit(1)), F.percentile_approx("found.lead", 1 - keep, 100_000)).first()
     # the least lead of a few documents is no measure of the rare ones, so it counts for less
     return dictionaries, (lead or 0.0) * min(1.0, rows * (1 - keep))
