@@ -1,8 +1,10 @@
 """Warehouse storage: snapshots switch readers only when committed; appended batches are added once."""
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from platewise.plans.store import TableStore
+from platewise.session import READ_BYTES, small_reads, write_parquet
 
 
 def test_snapshots_and_batches(spark, tmp_path):
@@ -21,3 +23,17 @@ def test_snapshots_and_batches(spark, tmp_path):
     again = TableStore(spark, root)
     assert again.committed_batches("b") == {"batch-1", "batch-2"}
     assert sorted(r["v"] for r in again.read("t").collect()) == ["b", "b"]
+
+
+def test_tasks_that_write_read_little_at_a_time(spark, tmp_path):
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    with small_reads(spark):
+        assert int(spark.conf.get(name)) == READ_BYTES
+        spark.conf.set(name, "1m")
+        with small_reads(spark):  # a smaller setting of the session is kept
+            assert spark.conf.get(name) == "1m"
+    assert spark.conf.get(name) == before
+    write_parquet(spark.range(6_000_000).select(F.xxhash64("id").alias("hash")).coalesce(1), str(tmp_path / "rows"))
+    (file,) = (tmp_path / "rows").glob("*.parquet")
+    assert pq.ParquetFile(file).metadata.num_row_groups >= 3
