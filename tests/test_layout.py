@@ -28,6 +28,18 @@ def test_fact_by_month_reads_back_each_month(spark, tmp_path):
     assert sorted(r["order_id"] for r in january) == ["O1", "O2"]
 
 
+def test_many_facts_are_sorted_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("platewise.plans.warehouse.SORTED_ROWS", 1)
+    wh = build_star(spark, golden_feed(spark), golden_seeds(spark))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        write_fact_by_month(spark, wh, str(tmp_path / "wh"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(list((tmp_path / "wh").rglob("order_month=*/*.parquet"))) == wh.fact_orders.count() == 4
+
+
 def test_blocks_are_narrow_for_each_lookup(spark):
     rows = spark.range(31 * 64 * 16).select(
         (F.col("id") % 31 + 1).alias("day"), (F.floor(F.col("id") / 31) % 64).alias("customer"), F.floor(F.col("id") / (31 * 64)).alias("restaurant")
