@@ -46,6 +46,26 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([(lang, *item) for lang, found in counts.items() for item in found.items()], columns=["lang", "word", "n"])
 
 
+def _most_frequent(size: int):
+    """Of the counted words of each language in a task, the most frequent ones that fit into ``size`` bytes."""
+
+    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, least = pd.DataFrame({"lang": [], "word": [], "n": []}), {}
+        for rows in batches:
+            rows = rows[rows["n"] >= rows["lang"].map(least).fillna(0)]
+            if len(rows):
+                held = pd.concat([held, rows]) if len(held) else rows
+                held = held.sort_values(["lang", "n", "word"], ascending=[True, False, True])
+                own = held["word"].str.encode("utf-8").str.len()
+                # the first one too many stays, so that none behind it takes its place
+                fits = own.groupby(held["lang"].to_numpy()).cumsum() - own <= size
+                least |= held[~fits].groupby("lang")["n"].max().to_dict()
+                held = held[fits]
+        yield held
+
+    return keep
+
+
 def learn_dictionaries(docs: DataFrame, dictionary_bytes: int = 65_536) -> dict[str, bytes]:
     """A dictionary of at most ``dictionary_bytes`` for each value of ``lang``.
 
@@ -55,12 +75,11 @@ def learn_dictionaries(docs: DataFrame, dictionary_bytes: int = 65_536) -> dict[
     """
     labelled = docs.where("text is not null and lang is not null").select("lang", "text")
     counts = labelled.mapInPandas(_count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-    size = F.sum(F.octet_length("word")).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    # a word has two bytes at least
-    most = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= dictionary_bytes // 2)
+    some = counts.mapInPandas(_most_frequent(dictionary_bytes), "lang string, word string, n long")
+    order = Window.partitionBy("lang").orderBy(F.desc("n"), "word").rowsBetween(Window.unboundedPreceding, 0)
+    most = some.withColumn("size", F.sum(F.octet_length("word")).over(order)).where(F.col("size") <= dictionary_bytes)
     out: dict[str, list[str]] = defaultdict(list)
-    for row in most.withColumn("size", size).where(F.col("size") <= dictionary_bytes).orderBy("lang", F.desc("rank")).collect():
+    for row in sorted(most.collect(), key=lambda r: -r["size"]):
         out[row["lang"]].append(row["word"])
     found = {lang: "".join(words).encode() for lang, words in out.items()}
     return {lang: held for lang, held in found.items() if len(held) >= 8}
