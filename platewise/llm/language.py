@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 LEVEL = 5
 BLOCK_BYTES = 2048
+#: Different words that a task counts before it hands their counts on.
+COUNTED_WORDS = 100_000
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _WORDS = re.compile(r"(?: ?[^ ]{1,16}){1,2}")
 
@@ -38,12 +40,27 @@ def letters_of(text: str | None) -> bytes:
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(lang, word, n) of each batch: words in pairs, with the spaces before them; very long ones are cut into pieces."""
+    """(lang, word, n) of some texts at a time: words in pairs, with the spaces before them; very long ones are cut into pieces.
+
+    Counts are handed on as soon as there are ``COUNTED_WORDS``, so a task's memory does not grow with its texts.
+    """
+
+    def table() -> pd.DataFrame:
+        return pd.DataFrame([(lang, *item) for lang, found in counts.items() for item in found.items()], columns=["lang", "word", "n"])
+
+    counts: dict[str, Counter] = defaultdict(Counter)
+    held = 0
     for docs in batches:
-        counts: dict[str, Counter] = defaultdict(Counter)
         for lang, text in zip(docs["lang"], docs["text"]):
-            counts[lang].update(_WORDS.findall(letters_of(text).decode()))
-        yield pd.DataFrame([(lang, *item) for lang, found in counts.items() for item in found.items()], columns=["lang", "word", "n"])
+            found = counts[lang]
+            held -= len(found)
+            found.update(_WORDS.findall(letters_of(text).decode()))
+            held += len(found)
+            if held >= COUNTED_WORDS:
+                yield table()
+                counts.clear()
+                held = 0
+    yield table()
 
 
 def _most_frequent(size: int):

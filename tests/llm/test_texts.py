@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -180,6 +181,16 @@ def test_every_labelled_text_teaches_its_words(spark):
     assert set(learnt) == {"common", *words}
 
 
+def test_words_are_counted_in_small_tables(monkeypatch):
+    monkeypatch.setattr(language, "COUNTED_WORDS", 50)
+    texts = [" ".join(f"{chr(97 + i % 26)}{chr(97 + j)} x" for j in range(20)) for i in range(200)]
+    docs = pd.DataFrame({"lang": ["aa", "bb"] * 100, "text": texts})
+    tables = list(language._count_words(iter([docs, docs])))
+    assert max(map(len, tables)) < 50 + 20
+    counted = pd.concat(tables).groupby(["lang", "word"])["n"].sum()
+    assert len(counted) == 26 * 20 and counted.sum() == 2 * 200 * 20
+
+
 def test_long_texts_in_other_languages_are_rejected(spark, monkeypatch):
     rng = random.Random(3)
     schema = "doc_id long, text string, lang string"
