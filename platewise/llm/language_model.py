@@ -37,8 +37,9 @@ FILE_BYTES = 64_000_000
 STEPS = 4096
 END = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
-#: Flipping it lets signed integers sort like the unsigned contexts.
-_SIGN = np.uint64(1 << 63)
+#: The contexts of a file are merged in 2 ** SLICE_BITS slices, one after the other.
+SLICE_BITS = 4
+_PACKED = np.dtype([("step", "<u8"), ("word", "<u4"), ("n", "<u4")])
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
@@ -207,23 +208,42 @@ def _chunks(batches: Iterator[pa.RecordBatch], tokens_each: int) -> Iterator[tup
         yield others, np.concatenate(held), np.array([len(h) for h in held])
 
 
-def _counts(order: int):
-    """(level, context, word, n): counts of a chunk's contexts (word null) and of what followed them."""
+def _summed(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each context and word once, in ascending order, with the sum of its counts."""
+    order = np.lexsort((words, contexts))
+    contexts, words = contexts[order], words[order]
+    first = np.flatnonzero(np.append(True, (np.diff(contexts) != 0) | (np.diff(words) != 0)))
+    return contexts[first], words[first], np.add.reduceat(counts[order], first)
+
+
+def pack_counts(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> bytes:
+    """Ascending contexts as steps, each with a word and its count, byte plane by byte plane."""
+    rows = np.empty(len(contexts), _PACKED)
+    rows["step"], rows["word"], rows["n"] = np.diff(contexts, prepend=np.uint64(0)), words, counts
+    planes = np.ascontiguousarray(rows.view(np.uint8).reshape(-1, _PACKED.itemsize).T)
+    return len(rows).to_bytes(4, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpack_counts(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    size = int.from_bytes(packed[:4], "little") * _PACKED.itemsize
+    planes = np.frombuffer(pa.decompress(packed[4:], size, "zstd", asbytes=True), np.uint8)
+    rows = np.ascontiguousarray(planes.reshape(_PACKED.itemsize, -1).T).reshape(-1).view(_PACKED)
+    return np.cumsum(rows["step"], dtype=np.uint64), rows["word"], rows["n"].astype(np.int64)
+
+
+def _counts(order: int, bits: int):
+    """(level, slice, file, counts): what followed the contexts of a chunk, packed for each slice of a file."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, hashes, lengths in _chunks(batches, COUNTED_TOKENS):
             for level, contexts in enumerate(contexts_of(hashes, lengths, order), 1):
-                both = (contexts * _MIX ^ hashes) * _MIX
-                first, n = np.unique(both, return_index=True, return_counts=True)[1:]
-                own, total = np.unique(contexts, return_counts=True)
-                words = np.concatenate([hashes[first] & np.uint64(0xFFFFFFFF), np.zeros(len(own), np.uint64)])
-                columns = [
-                    pa.array(np.full(len(words), level, np.int8)),
-                    pa.array((np.concatenate([contexts[first], own]) ^ _SIGN).view(np.int64)),
-                    pa.array(words.view(np.int64), mask=np.arange(len(words)) >= len(first)),
-                    pa.array(np.concatenate([n, total])),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["level", "context", "word", "n"])
+                found = _summed(contexts, hashes.astype(np.uint32), np.ones(len(hashes), np.int64))
+                slices = (found[0] >> np.uint64(64 - bits - SLICE_BITS)).astype(np.int64)
+                starts = np.flatnonzero(np.diff(slices, prepend=-1))
+                packed = [pack_counts(*(f[a:b] for f in found)) for a, b in zip(starts, [*starts[1:], len(slices)])]
+                own = slices[starts]
+                columns = [np.full(len(own), level), own, own >> SLICE_BITS, packed]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["level", "slice", "file", "counts"])
 
     return count
 
@@ -245,20 +265,35 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _merged(packed: pa.ChunkedArray, level: int) -> tuple[np.ndarray, ...]:
+    """Contexts of a slice, their totals, how many frequent successors each has, and these with their counts."""
+    contexts, words, n = _summed(*map(np.concatenate, zip(*(unpack_counts(p.as_py()) for p in packed))))
+    first = np.flatnonzero(np.append(True, np.diff(contexts) != 0))
+    frequent = n >= MIN_COUNT
+    totals, sizes = np.add.reduceat(n, first), np.add.reduceat(frequent.astype(np.int64), first)
+    # without successors, only the totals of single tokens are of use
+    kept = (sizes > 0) | (level == 1)
+    return contexts[first][kept], totals[kept], sizes[kept], words[frequent], n[frequent]
+
+
 def _trie_files(folder: str, bits: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices, key = [], None
         for rows in _runs(batches):
             level, file = rows["level"][0].as_py(), rows["file"][0].as_py()
-            contexts, n = rows["context"].to_numpy().view(np.uint64) ^ _SIGN, rows["n"].to_numpy()
-            total = rows["word"].is_null().to_numpy()
-            sizes = np.bincount(np.cumsum(total)[~total] - 1, minlength=total.sum())
-            # without successors, only the totals of single tokens are of use
-            kept = (sizes > 0) | (level == 1)
-            own = contexts[total][kept] - np.uint64(file << 64 - bits)
-            words = rows["word"].drop_null().to_numpy()
-            address = write_nodes(folder, own, n[total][kept], sizes[kept], words, n[~total], 1 << 64 - bits)
-            found = [[level], [file], [address], [int(kept.sum())], [int(n[total].sum())]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["level", "file", "address", "contexts", "tokens"])
+            if slices and key != (level, file):
+                yield node_file(*key, slices)
+                slices = []
+            key = level, file
+            slices.append(_merged(rows["counts"], level))
+        if slices:
+            yield node_file(*key, slices)
+
+    def node_file(level: int, file: int, slices: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        contexts, totals, *successors = map(np.concatenate, zip(*slices))
+        address = write_nodes(folder, contexts - np.uint64(file << 64 - bits), totals, *successors, 1 << 64 - bits)
+        found = [[level], [file], [address], [len(contexts)], [int(totals.sum())]]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["level", "file", "address", "contexts", "tokens"])
 
     return write
 
@@ -282,17 +317,11 @@ def learn(docs: DataFrame, order: int = ORDER) -> Model:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(1, math.ceil(math.log2(size / FILE_BYTES + 1)))
     texts = docs.select(F.lit(None).cast("int").alias("none"), "text")
-    counts = (
-        texts.mapInArrow(_counts(order), "level byte, context long, word long, n long")
-        .groupBy("level", "context", "word")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("word").isNull() | (F.col("n") >= MIN_COUNT))
-    )
-    file = (F.shiftright("context", 64 - bits) + (1 << bits - 1)).cast("long")
-    # a context has at most as many rows as there are distinct words
-    dealt = counts.select("level", file.alias("file"), "context", "word", "n").repartition(shuffle_partitions(spark), "level", "file")
+    # counts cross one shuffle, packed: most successors are met once, so single rows would outgrow the texts
+    counts = texts.mapInArrow(_counts(order, bits), "level long, slice long, file long, counts binary")
+    dealt = counts.repartition(shuffle_partitions(spark), "level", "file")
     files = materialize(
-        dealt.sortWithinPartitions("level", "file", "context", F.asc_nulls_first("word")).mapInArrow(
+        dealt.sortWithinPartitions("level", "slice").mapInArrow(
             _trie_files(work_folder(spark, "trie"), bits), "level long, file long, address string, contexts long, tokens long"
         )
     )

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from platewise.llm import language_model, queries
@@ -85,6 +86,16 @@ def test_scores_equal_plain_counting(spark, monkeypatch, order):
         assert got[i][2] == pytest.approx(base, rel=1e-12) and got[i][3] == pytest.approx(score, rel=1e-3, abs=1e-3)
 
 
+def test_counts_are_dealt_in_few_bytes():
+    rng = random.Random(5)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.5)) % 50_000}" for _ in range(500)) for _ in range(400)]
+    batch = pa.RecordBatch.from_arrays([pa.nulls(len(texts), pa.int32()), pa.array(texts)], ["none", "text"])
+    packed = [p for rows in language_model._counts(3, 2)(iter([batch])) for p in rows["counts"].to_pylist()]
+    tokens = 501 * len(texts)
+    assert sum(map(len, packed)) < 2 * 10 * tokens
+    assert sum(int(language_model.unpack_counts(p)[2].sum()) for p in packed) == 2 * tokens
+
+
 def test_without_training_rows_or_documents(spark):
     docs = spark.createDataFrame([(1, "a b"), (None, None)], "doc_id long, text string")
     model = language_model.learn(docs.limit(0))
