@@ -37,3 +37,15 @@ def test_tasks_that_write_read_little_at_a_time(spark, tmp_path):
     write_parquet(spark.range(6_000_000).select(F.xxhash64("id").alias("hash")).coalesce(1), str(tmp_path / "rows"))
     (file,) = (tmp_path / "rows").glob("*.parquet")
     assert pq.ParquetFile(file).metadata.num_row_groups >= 3
+
+
+def test_a_written_table_leaves_no_shuffled_rows_on_disk(spark, tmp_path):
+    def shuffled():
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks().mkString(" ").split()
+        return {b for b in blocks if b.startswith("shuffle_")}
+
+    before = shuffled()
+    counts = spark.range(10_000).groupBy((F.col("id") % 100).alias("k")).agg(F.count("id").alias("n"))
+    write_parquet(counts.repartition(3, "n"), str(tmp_path / "rows"))
+    assert shuffled() <= before
+    assert spark.read.parquet(str(tmp_path / "rows")).count() == 100
