@@ -31,7 +31,7 @@ from platewise.plans.reporting import staging_quality_sql
 from platewise.plans.store import NAMESPACES, namespace_of
 from platewise.plans.warehouse import Warehouse, check_fact_batch
 from platewise.schema import COLUMN_DEFAULTS, FEED_NAMES, STAGING_TABLES, WAREHOUSE_TABLES
-from platewise.session import materialize
+from platewise.session import materialize, shuffles_removed
 from platewise.sources.feed import Seeds
 
 #: The tables that SQL users are told about; the quarantine lies beside them.
@@ -109,7 +109,8 @@ class CatalogWarehouse:
             placed = placed.repartition(self.buckets, "order_id")
         elif table in PARTITIONS:  # few files a partition; a large one is split
             placed = placed.hint("rebalance", PARTITIONS[table])
-        placed.write.insertInto(self.name(table))
+        with shuffles_removed(self.spark):
+            placed.write.insertInto(self.name(table))
 
     @contextmanager
     def _only_given_partitions(self) -> Iterator[None]:
@@ -127,7 +128,7 @@ class CatalogWarehouse:
         placed = materialize(self._placed(table, rows, load_time))
         held = {r[0] for r in placed.select(column).distinct().collect()}
         ready = placed.repartition(self.buckets, "order_id") if table == "fact_orders" else placed.hint("rebalance", column)
-        with self._only_given_partitions():
+        with self._only_given_partitions(), shuffles_removed(self.spark):
             ready.write.mode("overwrite").insertInto(self.name(table))
         for left in set(partitions) - held:
             self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({column} = {left})")

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platewise import jobs
+from platewise.operators.staging import stage_order_feed
 from platewise.operators.star_sql import FACT_ORDERS_SQL
 from platewise.plans.catalog import PARTITIONS, CatalogWarehouse
 from platewise.sources.feed import read_order_feed, read_seeds
@@ -145,3 +146,17 @@ def test_a_withdrawal_leaves_the_tables_of_a_load_without_the_file(spark, data_d
         assert len(set(left.values())) == len(left) and all(keys[table].get(k, v) == v for k, v in left.items())
     assert whole.withdraw_file(file, NOW).count() == 0
     assert set(PARTITIONS) == {"stg_orders", "dim_customer", "fact_orders"}
+
+
+def test_filled_tables_leave_no_shuffled_rows_on_disk(spark, tmp_path):
+    def shuffled():
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks().mkString(" ").split()
+        return {b for b in blocks if b.startswith("shuffle_")}
+
+    warehouse = _warehouse(spark, tmp_path, buckets=4)
+    warehouse.create_tables(golden_seeds(spark), NOW)
+    staged = stage_order_feed(golden_feed(spark))
+    before = shuffled()
+    warehouse._add("stg_orders", staged, NOW)
+    assert shuffled() <= before
+    assert warehouse.read("stg_orders").count() == golden_feed(spark).count()
