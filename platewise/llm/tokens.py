@@ -69,16 +69,25 @@ class WordIds(WordCache):
     def __init__(self, tokenizer: Tokenizer, limit: int = CACHE_BYTES):
         super().__init__(limit)
         self.tokenizer = tokenizer
+        self.tokenize = tokenizer.model.tokenize
+        split = tokenizer.pre_tokenizer
+        #: Lower-case letters behind ASCII as the model spells them, such as two characters for the two bytes of one.
+        self.spelt = {
+            ord(c): "".join(piece for piece, _ in split.pre_tokenize_str(c))
+            for c in map(chr, range(0x80, 0x130))
+            if split is not None and c.isalpha() and c.islower()
+        }
 
     def library(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def make(self, word: str) -> bytes:
         stem = word.rstrip(_CLOSING)
-        if not (stem.isascii() and stem.isalpha() and stem.islower()):
+        if not (stem.isalpha() and stem.islower() and (stem.isascii() or not _PLAIN.search(stem))):
             return self.library(word)
         if stem == word:
-            return array("I", [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes()
+            spelt = word if word.isascii() else word.translate(self.spelt)
+            return array("I", [t.id for t in self.tokenize(spelt)]).tobytes()
         return self[stem] + self[word[len(stem) :]]  # letters and the marks behind them are separate pieces
 
 

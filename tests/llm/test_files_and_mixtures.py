@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from platewise.llm import mixing, packing, queries, token_files, warc
 from platewise.llm.near_vectors import near_vectors
 from platewise.llm.support import workers_import_package
-from platewise.llm.tokens import default_tokenizer, encode
+from platewise.llm.tokens import WordIds, default_tokenizer, encode
 from platewise.llm.url_rules import judge_urls
 
 DOCS = "doc_id long, text string"
@@ -129,6 +129,18 @@ def test_packing_keeps_every_token_once(spark):
     assert packing.pack(packing.token_pieces(docs.limit(0), default_tokenizer())).count() == 0
 
 
+def test_words_with_accents_skip_the_slow_part_of_the_library(monkeypatch):
+    library = Tokenizer.from_file(default_tokenizer())
+    words = WordIds(library)
+    letters = [c for c in map(chr, range(0x80, 0x130)) if c.isalpha() and c.islower()]
+    # invented words, one with each letter, alone and before a mark
+    invented = [f"{a}{c}{b}" for c in letters for a, b in (("", ""), ("st", "ro"), ("", "."))]
+    right = [np.array(library.encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in invented]
+    asked = []
+    monkeypatch.setattr(words, "library", lambda word: asked.append(word) or np.array(library.encode(word, add_special_tokens=False).ids, "<u4").tobytes())
+    assert [words[w] for w in invented] == right and asked == ["."]
+
+
 def test_packing_of_equal_rows_and_null_lengths(spark):
     pieces = spark.createDataFrame([(1, 5)] * 50 + [(2, None)], "doc_id long, length long")
     rows = packing.pack(pieces, capacity=10, group_rows=20).collect()
