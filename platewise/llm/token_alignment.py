@@ -31,7 +31,7 @@ from pyspark.sql.window import Window
 
 from platewise.llm.files import create, mapped
 from platewise.llm.support import shuffle_partitions
-from platewise.llm.tokens import CACHE_BYTES, WordCache
+from platewise.llm.tokens import WordCache
 from platewise.session import materialize, work_folder
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -64,7 +64,7 @@ class TwoTokenizers(WordCache):
     """
 
     def __init__(self, byte_ranks: str, piece_model: str):
-        super().__init__(CACHE_BYTES // 2)  # an entry holds two lists of ids
+        super().__init__()
         with open(byte_ranks, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self.bytes_ = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from platewise.llm import token_alignment
 from platewise.llm.support import workers_import_package
-from platewise.llm.tokens import WordCache
+from platewise.llm.tokens import CACHE_BYTES, WordCache
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 
@@ -103,3 +103,7 @@ def test_remembered_words_stay_within_their_bytes():
         assert cache[f"word{i}"] == b"word%d" % i * 2 and cache["often"] == b"often" * 2
     assert len(cache) + len(cache.older) < 400 and made.count("often") == 1
     assert cache["long" * 1000] and "long" * 1000 not in cache
+
+
+def test_both_ids_of_a_word_are_remembered_as_long_as_one():
+    assert token_alignment.TwoTokenizers(*token_alignment.default_vocabularies()).limit == CACHE_BYTES
