@@ -93,12 +93,20 @@ class CatalogWarehouse:
     def _placed(self, table: str, rows: DataFrame, load_time: dt.datetime) -> DataFrame:
         """``rows`` with the table's columns in order, and its partition column last."""
         out = conform(rows, table, load_time)
-        place: dict[str, Column] = {
+        return out.withColumn(PARTITIONS[table], self._place(table)) if table in PARTITIONS else out
+
+    def _place(self, table: str) -> Column:
+        """The partition of a row."""
+        return {
             "stg_orders": F.year("loaded_at") * 100 + F.month("loaded_at"),
             "dim_customer": self._bucket(),
             "fact_orders": F.floor(F.col("date_sk") / 100).cast("int"),
-        }
-        return out.withColumn(PARTITIONS[table], place[table]) if table in place else out
+        }[table]
+
+    def _dealt(self, table: str, rows: DataFrame) -> DataFrame:
+        """``rows`` shuffled so that a partition gets few files; a large one is split."""
+        column = PARTITIONS[table]
+        return rows.withColumn(column, self._place(table)).hint("rebalance", column)
 
     def _bucket(self) -> Column:
         return F.pmod(F.hash("customer_id"), F.lit(self.buckets))
@@ -107,8 +115,6 @@ class CatalogWarehouse:
         placed = self._placed(table, rows, load_time)
         if table == "fact_orders":  # the tasks that write are the buckets
             placed = placed.repartition(self.buckets, "order_id")
-        elif table in PARTITIONS:  # few files a partition; a large one is split
-            placed = placed.hint("rebalance", PARTITIONS[table])
         with shuffles_removed(self.spark):
             placed.write.insertInto(self.name(table))
 
@@ -144,8 +150,13 @@ class CatalogWarehouse:
         return rows.join(known, "source_file", "left_anti")
 
     def stage(self, feed: DataFrame, load_time: dt.datetime) -> None:
-        """Append the rows of new files to ``stg_orders``, repeated rows included."""
-        self._add("stg_orders", self._new_files("stg_orders", stage_order_feed(feed)), load_time)
+        """Append the rows of new files to ``stg_orders``, repeated rows included.
+
+        Rows are dealt to partitions before they get their fingerprint, which takes more room than
+        the rest of a row once both are compressed.
+        """
+        rows = self._new_files("stg_orders", feed)
+        self._add("stg_orders", stage_order_feed(self._dealt("stg_orders", rows)), load_time)
 
     def load(self, feed: DataFrame, load_time: dt.datetime) -> DataFrame:
         """Load a batch of feed rows into products, customers and facts; returns the facts added.

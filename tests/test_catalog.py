@@ -160,3 +160,12 @@ def test_filled_tables_leave_no_shuffled_rows_on_disk(spark, tmp_path):
     warehouse._add("stg_orders", staged, NOW)
     assert shuffled() <= before
     assert warehouse.read("stg_orders").count() == golden_feed(spark).count()
+
+
+def test_rows_are_dealt_to_partitions_without_their_fingerprints(spark, golden, monkeypatch):
+    added = []
+    monkeypatch.setattr(golden, "_add", lambda table, rows, load_time: added.append(rows))
+    golden.stage(golden_feed(spark), NOW)
+    plan = added[0]._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("RebalancePartitions")
+    assert "md5(" in above and "md5(" not in below
