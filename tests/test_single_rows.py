@@ -4,7 +4,7 @@ import datetime as dt
 from decimal import Decimal
 from types import SimpleNamespace
 
-from platewise.operators import batch_checks
+from platewise.operators import batch_checks, dimensions
 from platewise.operators.arrivals import feed_rows, first_arrivals
 from platewise.operators.dimensions import customer_versions
 from platewise.schema import FEED_NAMES, FEED_SCHEMA
@@ -38,6 +38,14 @@ def test_customers_with_one_version_are_not_counted(spark):
     assert found == {"one": (None, "New", "day2.csv"), "two": (None, "x", "day2.csv")}
 
 
+def test_a_customer_takes_little_room_in_a_shuffle(spark, monkeypatch):
+    # one attribute set, the load time and a hash are enough to tell whether a customer has several versions
+    plans = []
+    monkeypatch.setattr(dimensions, "materialize", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or df)
+    customer_versions(_feed(spark, [{"customer_id": "one", "city": "New", "day": 2}]))
+    assert plans[0].count("min(") == plans[0].count("max(") == 1
+
+
 def test_only_repeated_orders_are_compared_with_stored_ones(spark, monkeypatch):
     known = {"customer_id": "C", "payment_method": "Card", "delivery_status": "Delivered", "dish_name": "Wrap", "restaurant_name": "R", "order_date": "1/5/24", "price": Decimal(1)}
     rows = [known | {"order_id": f"O{i}", "quantity": None if i == 7 else 1, "day": 1} for i in range(20)] + [known | {"order_id": "O3", "quantity": 1, "day": 2}] * 2
